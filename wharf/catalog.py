@@ -5,6 +5,7 @@ Used by the command line (``python -m wharf``) and the tests."""
 
 from __future__ import annotations
 
+from wharf.plans import changefeed_jobs as cj
 from wharf.plans import deploy_jobs as dj
 
 JOBS = {
@@ -27,6 +28,20 @@ JOBS = {
     "workspace_history_merge": dj.workspace_history_merge,
     "upsert_published_table": dj.upsert_published_table,
     "environment_promotion_gap": dj.environment_promotion_gap,
+    "dedupe_commit_events": cj.dedupe_commit_events,
+    "late_commit_events": cj.late_commit_events,
+    "latest_definitions_from_commits": cj.latest_definitions_from_commits,
+    "snapshot_as_of_time": cj.snapshot_as_of_time,
+    "item_version_history": cj.item_version_history,
+    "change_activity_daily": cj.change_activity_daily,
+    "change_activity_cube": cj.change_activity_cube,
+    "item_change_intervals": cj.item_change_intervals,
+    "running_item_count": cj.running_item_count,
+    "top_changed_items": cj.top_changed_items,
+    "author_sessions": cj.author_sessions,
+    "change_volume_outliers": cj.change_volume_outliers,
+    "approx_distinct_authors": cj.approx_distinct_authors,
+    "approx_top_changed_items": cj.approx_top_changed_items,
 }
 
 REFERENCE_SQL = {
@@ -48,4 +63,16 @@ REFERENCE_SQL = {
     "release_payload_diff": dj.RELEASE_PAYLOAD_DIFF_SQL,
     "workspace_history_merge": dj.WORKSPACE_HISTORY_MERGE_SQL,
     "upsert_published_table": dj.UPSERT_PUBLISHED_TABLE_SQL,
+    "dedupe_commit_events": cj.DEDUPE_COMMIT_EVENTS_SQL,
+    "late_commit_events": cj.LATE_COMMIT_EVENTS_SQL,
+    "latest_definitions_from_commits": cj.LATEST_DEFINITIONS_FROM_COMMITS_SQL,
+    "snapshot_as_of_time": cj.SNAPSHOT_AS_OF_TIME_SQL,
+    "item_version_history": cj.ITEM_VERSION_HISTORY_SQL,
+    "change_activity_daily": cj.CHANGE_ACTIVITY_DAILY_SQL,
+    "change_activity_cube": cj.CHANGE_ACTIVITY_CUBE_SQL,
+    "item_change_intervals": cj.ITEM_CHANGE_INTERVALS_SQL,
+    "running_item_count": cj.RUNNING_ITEM_COUNT_SQL,
+    "top_changed_items": cj.TOP_CHANGED_ITEMS_SQL,
+    "author_sessions": cj.AUTHOR_SESSIONS_SQL,
+    "change_volume_outliers": cj.CHANGE_VOLUME_OUTLIERS_SQL,
 }
