@@ -7,6 +7,7 @@ from __future__ import annotations
 
 from wharf.plans import changefeed_jobs as cj
 from wharf.plans import deploy_jobs as dj
+from wharf.plans import runs_jobs as rj
 
 JOBS = {
     "resolve_environment_settings": dj.resolve_environment_settings_job,
@@ -42,6 +43,18 @@ JOBS = {
     "change_volume_outliers": cj.change_volume_outliers,
     "approx_distinct_authors": cj.approx_distinct_authors,
     "approx_top_changed_items": cj.approx_top_changed_items,
+    "run_duration_stats": rj.run_duration_stats,
+    "run_failure_rate_weekly": rj.run_failure_rate_weekly,
+    "agent_failure_rates": rj.agent_failure_rates,
+    "runs_per_weekday_hour": rj.runs_per_weekday_hour,
+    "unknown_environment_runs": rj.unknown_environment_runs,
+    "runs_without_known_commit": rj.runs_without_known_commit,
+    "approx_run_duration_percentiles": rj.approx_run_duration_percentiles,
+    "failure_streaks": rj.failure_streaks,
+    "overlapping_runs": rj.overlapping_runs,
+    "commit_to_deploy_latency": rj.commit_to_deploy_latency,
+    "stale_environments": rj.stale_environments,
+    "incremental_changes_since_last_deploy": rj.incremental_changes_since_last_deploy,
 }
 
 REFERENCE_SQL = {
@@ -75,4 +88,15 @@ REFERENCE_SQL = {
     "top_changed_items": cj.TOP_CHANGED_ITEMS_SQL,
     "author_sessions": cj.AUTHOR_SESSIONS_SQL,
     "change_volume_outliers": cj.CHANGE_VOLUME_OUTLIERS_SQL,
+    "run_duration_stats": rj.RUN_DURATION_STATS_SQL,
+    "run_failure_rate_weekly": rj.RUN_FAILURE_RATE_WEEKLY_SQL,
+    "agent_failure_rates": rj.AGENT_FAILURE_RATES_SQL,
+    "runs_per_weekday_hour": rj.RUNS_PER_WEEKDAY_HOUR_SQL,
+    "unknown_environment_runs": rj.UNKNOWN_ENVIRONMENT_RUNS_SQL,
+    "runs_without_known_commit": rj.RUNS_WITHOUT_KNOWN_COMMIT_SQL,
+    "failure_streaks": rj.FAILURE_STREAKS_SQL,
+    "overlapping_runs": rj.OVERLAPPING_RUNS_SQL,
+    "commit_to_deploy_latency": rj.COMMIT_TO_DEPLOY_LATENCY_SQL,
+    "stale_environments": rj.STALE_ENVIRONMENTS_SQL,
+    "incremental_changes_since_last_deploy": rj.INCREMENTAL_CHANGES_SINCE_LAST_DEPLOY_SQL,
 }
