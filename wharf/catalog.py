@@ -8,6 +8,7 @@ from __future__ import annotations
 from wharf.plans import changefeed_jobs as cj
 from wharf.plans import deploy_jobs as dj
 from wharf.plans import runs_jobs as rj
+from wharf.plans import snapshot_jobs as sj
 
 JOBS = {
     "resolve_environment_settings": dj.resolve_environment_settings_job,
@@ -55,6 +56,21 @@ JOBS = {
     "commit_to_deploy_latency": rj.commit_to_deploy_latency,
     "stale_environments": rj.stale_environments,
     "incremental_changes_since_last_deploy": rj.incremental_changes_since_last_deploy,
+    "latest_source_revision": sj.latest_source_revision,
+    "source_duplicate_identities": sj.source_duplicate_identities,
+    "current_duplicate_identities": sj.current_duplicate_identities,
+    "definition_size_by_type": sj.definition_size_by_type,
+    "approx_definition_size_percentiles": sj.approx_definition_size_percentiles,
+    "item_environment_spread": sj.item_environment_spread,
+    "workspace_inventory_rollup": sj.workspace_inventory_rollup,
+    "unmanaged_workspace_items": sj.unmanaged_workspace_items,
+    "items_unknown_to_source_control": sj.items_unknown_to_source_control,
+    "display_name_conflicts": sj.display_name_conflicts,
+    "malformed_definitions": sj.malformed_definitions,
+    "definition_parts": sj.definition_parts,
+    "definition_field_mismatch": sj.definition_field_mismatch,
+    "embedded_secret_scan": sj.embedded_secret_scan,
+    "quarantine_bad_source_rows": sj.quarantine_bad_source_rows,
 }
 
 REFERENCE_SQL = {
@@ -99,4 +115,18 @@ REFERENCE_SQL = {
     "commit_to_deploy_latency": rj.COMMIT_TO_DEPLOY_LATENCY_SQL,
     "stale_environments": rj.STALE_ENVIRONMENTS_SQL,
     "incremental_changes_since_last_deploy": rj.INCREMENTAL_CHANGES_SINCE_LAST_DEPLOY_SQL,
+    "latest_source_revision": sj.LATEST_SOURCE_REVISION_SQL,
+    "source_duplicate_identities": sj.SOURCE_DUPLICATE_IDENTITIES_SQL,
+    "current_duplicate_identities": sj.CURRENT_DUPLICATE_IDENTITIES_SQL,
+    "definition_size_by_type": sj.DEFINITION_SIZE_BY_TYPE_SQL,
+    "item_environment_spread": sj.ITEM_ENVIRONMENT_SPREAD_SQL,
+    "workspace_inventory_rollup": sj.WORKSPACE_INVENTORY_ROLLUP_SQL,
+    "unmanaged_workspace_items": sj.UNMANAGED_WORKSPACE_ITEMS_SQL,
+    "items_unknown_to_source_control": sj.ITEMS_UNKNOWN_TO_SOURCE_CONTROL_SQL,
+    "display_name_conflicts": sj.DISPLAY_NAME_CONFLICTS_SQL,
+    "malformed_definitions": sj.MALFORMED_DEFINITIONS_SQL,
+    "embedded_secret_scan": sj.EMBEDDED_SECRET_SCAN_SQL,
+    "definition_parts": sj.DEFINITION_PARTS_SQL,
+    "definition_field_mismatch": sj.DEFINITION_FIELD_MISMATCH_SQL,
+    "quarantine_bad_source_rows": sj.QUARANTINE_BAD_SOURCE_ROWS_SQL,
 }
