@@ -7,6 +7,7 @@ from __future__ import annotations
 
 from wharf.plans import changefeed_jobs as cj
 from wharf.plans import deploy_jobs as dj
+from wharf.plans import graph_jobs as gj
 from wharf.plans import runs_jobs as rj
 from wharf.plans import snapshot_jobs as sj
 
@@ -71,6 +72,9 @@ JOBS = {
     "definition_field_mismatch": sj.definition_field_mismatch,
     "embedded_secret_scan": sj.embedded_secret_scan,
     "quarantine_bad_source_rows": sj.quarantine_bad_source_rows,
+    "dependency_levels": gj.dependency_levels,
+    "dependency_cycles": gj.dependency_cycles,
+    "transitive_dependents": gj.transitive_dependents,
 }
 
 REFERENCE_SQL = {
