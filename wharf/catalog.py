@@ -75,6 +75,7 @@ JOBS = {
     "dependency_levels": gj.dependency_levels,
     "dependency_cycles": gj.dependency_cycles,
     "transitive_dependents": gj.transitive_dependents,
+    "near_duplicate_definitions": sj.near_duplicate_definitions,
 }
 
 REFERENCE_SQL = {

@@ -369,3 +369,19 @@ SELECT repository_directory, item_type, item_key, logical_id, display_name, defi
        coalesce(first_reason, 'repeated_row') AS reason
 FROM n WHERE first_reason IS NOT NULL OR copy > 1
 """
+
+
+def near_duplicate_definitions(spark: SparkSession, base_dir: str, threshold: float = 0.8) -> DataFrame:
+    """Pairs of distinct items of one type whose definitions are nearly
+    identical (Jaccard similarity of word 3-shingles >= ``threshold``)."""
+    from wharf.operators.similarity import near_duplicate_pairs
+
+    (repo,) = load(spark, base_dir, "repo_items")
+    latest = (
+        repo.where(F.col("item_key").isNotNull())
+        .groupBy("item_key")
+        .agg(F.max(F.struct("revision", "committed_at", "commit_id", "item_type", "definition")).alias("t"))
+        .select("item_key", F.col("t.item_type").alias("item_type"), F.col("t.definition").alias("definition"))
+        .where(F.col("item_type").isNotNull() & F.col("definition").isNotNull())
+    )
+    return near_duplicate_pairs(latest, "item_key", "item_type", "definition", threshold=threshold)
