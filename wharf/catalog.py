@@ -76,6 +76,7 @@ JOBS = {
     "dependency_cycles": gj.dependency_cycles,
     "transitive_dependents": gj.transitive_dependents,
     "near_duplicate_definitions": sj.near_duplicate_definitions,
+    "predict_run_failure": rj.predict_run_failure,
 }
 
 REFERENCE_SQL = {

@@ -348,3 +348,17 @@ x AS (SELECT d.environment, e.item_type, e.item_key, e.change_kind, e.committed_
         AND (ls.cutoff IS NULL OR e.committed_at > ls.cutoff))
 SELECT environment, item_type, item_key, change_kind, committed_at FROM x WHERE rn = 1
 """
+
+
+# Runs queued before this instant train the failure model; later ones are scored.
+FAILURE_MODEL_CUTOFF = "2026-05-01 00:00:00"
+
+
+def predict_run_failure(spark: SparkSession, base_dir: str, cutoff: str = FAILURE_MODEL_CUTOFF) -> DataFrame:
+    """Failure probability of later runs from a model of earlier ones."""
+    from wharf.operators.failure_model import train_and_score
+
+    (r,) = load(spark, base_dir, "deploy_runs")
+    done = r.where(F.col("status").isin(FINISHED))
+    at = F.to_timestamp(F.lit(cutoff))
+    return train_and_score(done.where(F.col("queued_at") < at), done.where(F.col("queued_at") >= at))
