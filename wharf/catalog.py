@@ -10,6 +10,7 @@ from wharf.plans import deploy_jobs as dj
 from wharf.plans import graph_jobs as gj
 from wharf.plans import runs_jobs as rj
 from wharf.plans import snapshot_jobs as sj
+from wharf.streaming import jobs as st
 
 JOBS = {
     "resolve_environment_settings": dj.resolve_environment_settings_job,
@@ -77,6 +78,10 @@ JOBS = {
     "transitive_dependents": gj.transitive_dependents,
     "near_duplicate_definitions": sj.near_duplicate_definitions,
     "predict_run_failure": rj.predict_run_failure,
+    "stream_latest_definitions": st.stream_latest_definitions,
+    "stream_hourly_change_counts": st.stream_hourly_change_counts,
+    "stream_run_status_latest": st.stream_run_status_latest,
+    "stream_commit_run_matches": st.stream_commit_run_matches,
 }
 
 REFERENCE_SQL = {
@@ -135,4 +140,8 @@ REFERENCE_SQL = {
     "definition_parts": sj.DEFINITION_PARTS_SQL,
     "definition_field_mismatch": sj.DEFINITION_FIELD_MISMATCH_SQL,
     "quarantine_bad_source_rows": sj.QUARANTINE_BAD_SOURCE_ROWS_SQL,
+    "stream_latest_definitions": cj.LATEST_DEFINITIONS_FROM_COMMITS_SQL,
+    "stream_hourly_change_counts": st.STREAM_HOURLY_CHANGE_COUNTS_SQL,
+    "stream_run_status_latest": st.STREAM_RUN_STATUS_LATEST_SQL,
+    "stream_commit_run_matches": st.STREAM_COMMIT_RUN_MATCHES_SQL,
 }
