@@ -82,6 +82,7 @@ JOBS = {
     "stream_hourly_change_counts": st.stream_hourly_change_counts,
     "stream_run_status_latest": st.stream_run_status_latest,
     "stream_commit_run_matches": st.stream_commit_run_matches,
+    "deploy_on_run_stream": st.deploy_on_run_stream,
 }
 
 REFERENCE_SQL = {
@@ -144,4 +145,5 @@ REFERENCE_SQL = {
     "stream_hourly_change_counts": st.STREAM_HOURLY_CHANGE_COUNTS_SQL,
     "stream_run_status_latest": st.STREAM_RUN_STATUS_LATEST_SQL,
     "stream_commit_run_matches": st.STREAM_COMMIT_RUN_MATCHES_SQL,
+    "deploy_on_run_stream": st.DEPLOY_ON_RUN_STREAM_SQL,
 }

@@ -188,3 +188,66 @@ def summarize(responses: DataFrame) -> DataFrame:
     counts = action_counts(responses)
     # A global aggregate always yields one row, zeros for empty input.
     return summary_columns(counts)
+
+
+def read_source(spark, settings, fmt: str = "parquet", schema=None) -> DataFrame:
+    """Load an environment's source snapshot from its repository directory.
+
+    A missing path raises (it is never read as an empty source)."""
+    if settings.repository_directory is None:
+        raise ValueError(f"environment {settings.environment!r} has no repository directory")
+    reader = spark.read.format(fmt)
+    if schema is not None:
+        reader = reader.schema(schema)
+    return reader.load(settings.repository_directory)
+
+
+def _require_same_columns(source: DataFrame, current: DataFrame) -> None:
+    got = [(f.name, f.dataType.simpleString()) for f in source.schema.fields]
+    want = [(f.name, f.dataType.simpleString()) for f in current.schema.fields]
+    if got != want:
+        raise ValueError(f"source columns {got} differ from target columns {want}")
+
+
+def _require_unique_identities(df: DataFrame, keys, types, side: str) -> None:
+    ids = ["item_type", *keys]
+    scoped = df.where(in_scope(types))
+    any_null = F.lit(False)
+    for k in keys:
+        any_null = any_null | F.col(k).isNull()
+    null_keys = scoped.where(any_null).limit(1).count()
+    repeated = scoped.groupBy(*ids).count().where(F.col("count") > 1).limit(1).count()
+    if null_keys:
+        raise ValueError(f"{side} has in-scope rows with a null key")
+    if repeated:
+        raise ValueError(f"{side} has an in-scope identity more than once")
+
+
+def deploy(spark, config, environment: str, target: DataFrame, keys=("item_key",), source: DataFrame | None = None, fmt: str = "parquet"):
+    """Deploy one environment from a parsed config mapping.
+
+    Picks the environment's settings (unknown environment or missing
+    settings raise), reads its source unless one is given, checks that the
+    source and the workspace's current rows have the same columns and that
+    neither holds a null key or a repeated identity in scope, and returns
+    ``(state, responses, summary)``; ``state`` keeps ``workspace_id`` so it
+    can be the next deploy's target.  Nothing is written.
+    """
+    from wharf.operators.settings import Settings
+
+    settings = Settings.from_config(config, environment).require_complete()
+    types = list(settings.item_types_in_scope)
+    current = select_workspace(target, settings.workspace_id)
+    if source is None:
+        source = read_source(spark, settings, fmt=fmt, schema=current.schema)
+    _require_same_columns(source, current)
+    _require_unique_identities(source, keys, types, "source")
+    _require_unique_identities(current, keys, types, "target")
+    merged = merge_for_deploy(
+        source, current, keys, types, publish=not settings.publish_skip, unpublish=not settings.unpublish_skip
+    )
+    state = state_from_merge(merged, current.columns).select(
+        F.lit(settings.workspace_id).alias("workspace_id"), *current.columns
+    )
+    responses = responses_from_merge(merged, keys)
+    return state, responses, summarize(responses)

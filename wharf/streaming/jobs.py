@@ -210,3 +210,74 @@ SELECT r.run_id, r.commit_id, r.environment, (epoch_us(r.queued_at) - epoch_us(c
 FROM deploy_runs r JOIN c ON c.commit_id = r.commit_id
 WHERE r.queued_at >= c.t AND r.queued_at <= c.t + INTERVAL 24 HOUR
 """
+
+
+def deploy_on_run_stream(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Each succeeded run read from the run stream deploys its environment
+    onto the state earlier deploys left; returns every deployed environment's
+    final state.
+
+    Validity is judged once from the tables.  Every micro-batch deploys the
+    valid environments it names in one plan (keyed by environment), reading
+    as current state the latest release of an environment already deployed,
+    else the published table, and writes the releases to
+    ``releases/batch=<id>/environment=<name>``.  Runs naming an unknown or
+    invalid environment are counted in ``rejected/batch=<id>``.  Offsets are
+    checkpointed, so a restart neither repeats nor loses a run.
+    """
+    from wharf.operators.fleet import environment_checks, fleet_from_settings, validity
+    from wharf.operators.settings import resolve_settings
+    from wharf.sources.release import publish_once
+
+    cfg, repo, pub = load(spark, base_dir, "deploy_config", "repo_items", "published_items")
+    tables = ["deploy_runs", "deploy_config", "repo_items", "published_items"]
+    out = run_dir(spark, "deploy_on_run_stream", base_dir, tables)
+    checks_path = f"{out}/checks"
+    publish_once(validity(environment_checks(cfg, repo, pub)), checks_path)
+    checks = spark.read.parquet(checks_path)
+    settings_cols = resolve_settings(cfg).columns
+    valid = checks.where("valid").select(*settings_cols)
+    known = checks.select("environment", "valid")
+    releases = f"{out}/releases"
+    state_cols = ["environment", *SCHEMAS["published_items"].fieldNames()]
+
+    def deploy_batch(batch: DataFrame, batch_id: int) -> None:
+        ok = batch.where(F.col("status") == "succeeded").select("environment", "run_id")
+        judged = ok.join(known, "environment", "left")
+        rejected = judged.where(~F.coalesce(F.col("valid"), F.lit(False))).groupBy("environment").agg(
+            F.count(F.lit(1)).alias("runs"), F.first(F.col("valid").isNull()).alias("unknown")
+        )
+        rejected.write.mode("overwrite").parquet(f"{out}/rejected/batch={batch_id}")
+        hit = valid.join(ok.select("environment").distinct(), "environment")
+        if hit.isEmpty():
+            return
+        if path_exists(spark, releases):
+            earlier = spark.read.parquet(releases).where(F.col("batch") < batch_id)
+            last = earlier.groupBy("environment").agg(F.max("batch").alias("batch"))
+            previous = earlier.join(last, ["environment", "batch"]).select(*SCHEMAS["published_items"].fieldNames())
+            fresh = pub.join(previous.select("workspace_id").distinct(), "workspace_id", "left_anti")
+            current = fresh.unionByName(previous)
+        else:
+            current = pub
+        state = fleet_from_settings(hit, repo, current).state()
+        state.write.mode("overwrite").partitionBy("environment").parquet(f"{releases}/batch={batch_id}")
+
+    run_until_caught_up(read_stream(spark, base_dir, "deploy_runs"), deploy_batch, f"{out}/checkpoint", mode="append")
+    if not path_exists(spark, releases):
+        return spark.createDataFrame([], T.StructType([T.StructField("environment", T.StringType()), *SCHEMAS["published_items"].fields]))
+    every = spark.read.parquet(releases)
+    last = every.groupBy("environment").agg(F.max("batch").alias("batch"))
+    return every.join(last, ["environment", "batch"]).select(*state_cols)
+
+
+def _deploy_on_run_stream_sql() -> str:
+    from wharf.plans.deploy_jobs import DEPLOY_ALL_ENVIRONMENTS_SQL
+
+    return (
+        "SELECT * FROM (" + DEPLOY_ALL_ENVIRONMENTS_SQL + ") "
+        "WHERE environment IN (SELECT environment FROM deploy_runs WHERE status = 'succeeded')"
+    )
+
+
+# Every valid environment with a succeeded run ends in its deployed state.
+DEPLOY_ON_RUN_STREAM_SQL = _deploy_on_run_stream_sql()
