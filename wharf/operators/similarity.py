@@ -38,23 +38,12 @@ def _shingle_at(i, width: int):
     return F.array_join(F.slice(F.col("tokens"), i, width), " ")
 
 
-def shingle_sets(df: DataFrame, text: str, width: int = 3) -> DataFrame:
-    """Add ``tokens`` and ``shingles``: the sorted distinct runs of ``width``
-    consecutive tokens.  (Tokens are a column of their own: referenced inside
-    the lambda as an expression they would be re-extracted per shingle.)"""
-    tokened = with_tokens(df, text)
-    n = F.size("tokens") - (width - 1)
-    shingles = F.when(n > 0, F.transform(F.sequence(F.lit(1), n), lambda i: _shingle_at(i, width))).otherwise(
-        F.array().cast("array<string>")
-    )
-    return tokened.withColumn("shingles", F.array_sort(F.array_distinct(shingles)))
-
-
 def shingle_rows(df: DataFrame, keys: list, width: int = 3) -> DataFrame:
     """One row per (keys, shingle position) from a ``tokens`` column.
 
-    Exploding token positions and slicing the token column keeps the work
-    linear; exploding a computed shingle array would not be."""
+    Exploding token positions and slicing the materialised token column is
+    linear and stays in generated code; building shingle arrays with a
+    higher-order ``transform`` is interpreted and many times slower."""
     n = F.size("tokens") - (width - 1)
     return (
         df.where(n > 0)
@@ -63,6 +52,13 @@ def shingle_rows(df: DataFrame, keys: list, width: int = 3) -> DataFrame:
     )
 
 
+def shingle_sets(df: DataFrame, key: str, group: str, text: str, width: int = 3) -> DataFrame:
+    """``group, key, shingles``: the sorted distinct shingle set of each text
+    (texts with fewer than ``width`` tokens have none and are left out)."""
+    rows = shingle_rows(with_tokens(df.select(key, group, text), text), [group, key], width)
+    return rows.groupBy(group, key).agg(F.array_sort(F.collect_set("s")).alias("shingles"))
+
+
 def near_duplicate_pairs(
     items: DataFrame,
     key: str,
@@ -74,20 +70,21 @@ def near_duplicate_pairs(
 ) -> DataFrame:
     """Pairs ``key_a < key_b`` within one ``group`` whose shingle sets have
     Jaccard similarity >= ``threshold``; returns group, key_a, key_b, similarity."""
-    sets = shingle_sets(items.select(key, group, text), text).where(F.size("shingles") > 0)
+    sets = shingle_sets(items, key, group, text)
     sets = sets.withColumn("digest", F.sha2(F.array_join("shingles", "\u0001"), 256))
     clusters = sets.groupBy(group, "digest").agg(
         F.array_sort(F.collect_list(key)).alias("members"),
         F.first("shingles").alias("shingles"),
-        F.first("tokens").alias("tokens"),
     )
-    clusters = clusters.withColumn("rep", F.element_at("members", 1))
+    # Four consumers read the clusters (signatures, both sides of the
+    # candidates, pairs within clusters): materialise them once.
+    clusters = clusters.withColumn("rep", F.element_at("members", 1)).checkpoint(eager=True)
 
     # Double hashing: value i of a shingle is (h1 + i * h2) mod p with two
     # 32-bit hashes, so no 64-bit product can overflow.  Signatures are the
     # per-cluster minimum of each value: one exploded shingle table and one
     # hash aggregate with a column per value.
-    exploded = shingle_rows(clusters, [group, "rep"]).select(
+    exploded = clusters.select(group, "rep", F.explode("shingles").alias("s")).select(
         group, "rep", F.hash("s").cast("long").alias("h1"), F.xxhash64("s").bitwiseAND(F.lit(_LOW32)).alias("h2")
     )
     n_values = bands * rows
