@@ -8,6 +8,7 @@ from __future__ import annotations
 from wharf.plans import changefeed_jobs as cj
 from wharf.plans import deploy_jobs as dj
 from wharf.plans import graph_jobs as gj
+from wharf.plans import replay_jobs as rp
 from wharf.plans import runs_jobs as rj
 from wharf.plans import snapshot_jobs as sj
 from wharf.streaming import jobs as st
@@ -83,6 +84,7 @@ JOBS = {
     "stream_run_status_latest": st.stream_run_status_latest,
     "stream_commit_run_matches": st.stream_commit_run_matches,
     "deploy_on_run_stream": st.deploy_on_run_stream,
+    "replay_successful_runs": rp.replay_successful_runs,
 }
 
 REFERENCE_SQL = {
