@@ -11,7 +11,7 @@ defaults, about 0.05 at J = 0.3).
 
 Exact copies are collapsed first: texts with an identical shingle set form
 one group, LSH runs on one representative per group, and pairs are expanded
-back to the members at the end.  So a very common text (many copies of one
+back to the members at the end by joins (members stay rows, never arrays).  So a very common text (many copies of one
 definition) never fills an LSH bucket with copies of itself; the pairs it
 contributes are all genuine output.
 """
@@ -71,14 +71,12 @@ def near_duplicate_pairs(
     """Pairs ``key_a < key_b`` within one ``group`` whose shingle sets have
     Jaccard similarity >= ``threshold``; returns group, key_a, key_b, similarity."""
     sets = shingle_sets(items, key, group, text)
-    sets = sets.withColumn("digest", F.sha2(F.array_join("shingles", "\u0001"), 256))
-    clusters = sets.groupBy(group, "digest").agg(
-        F.array_sort(F.collect_list(key)).alias("members"),
-        F.first("shingles").alias("shingles"),
-    )
-    # Four consumers read the clusters (signatures, both sides of the
-    # candidates, pairs within clusters): materialise them once.
-    clusters = clusters.withColumn("rep", F.element_at("members", 1)).checkpoint(eager=True)
+    sets = sets.withColumn("digest", F.sha2(F.array_join("shingles", "\u0001"), 256)).checkpoint(eager=True)
+    members = sets.select(group, "digest", F.col(key).alias("member"))
+    # One representative (smallest key) per group of identical shingle sets;
+    # the members stay rows, so a huge group of copies is never one value.
+    clusters = sets.groupBy(group, "digest").agg(F.min(key).alias("rep"), F.first("shingles").alias("shingles"))
+    clusters = clusters.checkpoint(eager=True)
 
     # Double hashing: value i of a shingle is (h1 + i * h2) mod p with two
     # 32-bit hashes, so no 64-bit product can overflow.  Signatures are the
@@ -103,23 +101,27 @@ def near_duplicate_pairs(
         .select(F.col(f"a.{group}").alias(group), F.col("a.rep").alias("rep_a"), F.col("b.rep").alias("rep_b"))
         .distinct()
     )
-    ca = clusters.select(F.col(group).alias("_ga"), F.col("rep").alias("_ra"), F.col("members").alias("members_a"), F.col("shingles").alias("sa"))
-    cb = clusters.select(F.col(group).alias("_gb"), F.col("rep").alias("_rb"), F.col("members").alias("members_b"), F.col("shingles").alias("sb"))
+    ca = clusters.select(F.col(group).alias("_ga"), F.col("rep").alias("_ra"), F.col("digest").alias("digest_a"), F.col("shingles").alias("sa"))
+    cb = clusters.select(F.col(group).alias("_gb"), F.col("rep").alias("_rb"), F.col("digest").alias("digest_b"), F.col("shingles").alias("sb"))
     scored = (
         candidates.join(ca, (F.col(group) == F.col("_ga")) & (F.col("rep_a") == F.col("_ra")))
         .join(cb, (F.col(group) == F.col("_gb")) & (F.col("rep_b") == F.col("_rb")))
         .withColumn("similarity", F.size(F.array_intersect("sa", "sb")) / F.size(F.array_union("sa", "sb")))
         .where(F.col("similarity") >= threshold)
+        .select(group, "digest_a", "digest_b", "similarity")
     )
+    ma = members.select(F.col(group).alias("_g1"), F.col("digest").alias("_d1"), F.col("member").alias("x"))
+    mb = members.select(F.col(group).alias("_g2"), F.col("digest").alias("_d2"), F.col("member").alias("y"))
     across = (
-        scored.select(group, "similarity", F.explode("members_a").alias("x"), "members_b")
-        .select(group, "similarity", "x", F.explode("members_b").alias("y"))
+        scored.join(ma, (F.col(group) == F.col("_g1")) & (F.col("digest_a") == F.col("_d1")))
+        .join(mb, (F.col(group) == F.col("_g2")) & (F.col("digest_b") == F.col("_d2")))
+        .select(group, "x", "y", "similarity")
     )
+    # Copies of one text are all pairs of each other (similarity 1); adaptive
+    # execution splits the join of a very large group of copies.
     within = (
-        clusters.where(F.size("members") > 1)
-        .select(group, F.posexplode("members").alias("i", "x"), "members")
-        .select(group, "x", F.explode(F.slice("members", F.col("i") + 2, F.size("members"))).alias("y"))
-        .withColumn("similarity", F.lit(1.0))
+        ma.join(mb, (F.col("_g1") == F.col("_g2")) & (F.col("_d1") == F.col("_d2")) & (F.col("x") < F.col("y")))
+        .select(F.col("_g1").alias(group), "x", "y", F.lit(1.0).alias("similarity"))
     )
     pairs = across.unionByName(within)
     return pairs.select(
