@@ -148,4 +148,5 @@ REFERENCE_SQL = {
     "stream_run_status_latest": st.STREAM_RUN_STATUS_LATEST_SQL,
     "stream_commit_run_matches": st.STREAM_COMMIT_RUN_MATCHES_SQL,
     "deploy_on_run_stream": st.DEPLOY_ON_RUN_STREAM_SQL,
+    "environment_promotion_gap": dj.ENVIRONMENT_PROMOTION_GAP_SQL,
 }

@@ -33,7 +33,7 @@ def queue_time_features(runs: DataFrame) -> DataFrame:
     )
 
 
-def failure_pipeline(reg: float = 0.05) -> Pipeline:
+def failure_pipeline(reg: float = 0.2) -> Pipeline:
     indexers = [StringIndexer(inputCol=c, outputCol=f"{c}_ix", handleInvalid="keep") for c in CATEGORICAL]
     encoder = OneHotEncoder(inputCols=[f"{c}_ix" for c in CATEGORICAL], outputCols=[f"{c}_oh" for c in CATEGORICAL], handleInvalid="keep")
     assembler = VectorAssembler(inputCols=[f"{c}_oh" for c in CATEGORICAL], outputCol="features")

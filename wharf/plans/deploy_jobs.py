@@ -608,3 +608,34 @@ FROM deploy_config c LEFT JOIN per_type p ON p.repository_directory = c.reposito
 WHERE c.repository_directory IS NOT NULL AND c.item_types_in_scope IS NOT NULL
 GROUP BY c.environment
 """
+
+ENVIRONMENT_PROMOTION_GAP_SQL = """
+WITH a AS (SELECT workspace_id AS ws FROM deploy_config WHERE environment = 'test'),
+b AS (SELECT workspace_id AS ws, item_types_in_scope AS scope FROM deploy_config WHERE environment = 'prod'),
+rows_a AS (SELECT p.* FROM published_items p JOIN a ON p.workspace_id = a.ws CROSS JOIN b
+           WHERE list_contains(b.scope, p.item_type) AND p.item_key IS NOT NULL),
+rows_b AS (SELECT p.* FROM published_items p JOIN b ON p.workspace_id = b.ws
+           WHERE list_contains(b.scope, p.item_type) AND p.item_key IS NOT NULL),
+top_a AS (SELECT item_type, item_key, revision, definition FROM (
+            SELECT *, row_number() OVER (PARTITION BY item_type, item_key ORDER BY revision DESC NULLS LAST,
+                   committed_at DESC NULLS LAST, commit_id DESC NULLS LAST, definition DESC NULLS LAST) AS rn
+            FROM rows_a) WHERE rn = 1),
+top_b AS (SELECT item_type, item_key, revision, definition FROM (
+            SELECT *, row_number() OVER (PARTITION BY item_type, item_key ORDER BY revision DESC NULLS LAST,
+                   committed_at DESC NULLS LAST, commit_id DESC NULLS LAST, definition DESC NULLS LAST) AS rn
+            FROM rows_b) WHERE rn = 1),
+j AS (
+  SELECT coalesce(x.item_type, y.item_type) AS item_type, coalesce(x.item_key, y.item_key) AS item_key,
+         x.item_key IS NOT NULL AS in_a, y.item_key IS NOT NULL AS in_b,
+         x.revision AS revision_a, y.revision AS revision_b, x.definition AS def_a, y.definition AS def_b
+  FROM top_a x FULL OUTER JOIN top_b y ON x.item_type = y.item_type AND x.item_key = y.item_key),
+g AS (
+  SELECT item_type, item_key, revision_a, revision_b,
+         CASE WHEN NOT in_b THEN 'only_in_a'
+              WHEN NOT in_a THEN 'only_in_b'
+              WHEN coalesce(revision_a > revision_b, revision_a IS NOT NULL AND revision_b IS NULL) THEN 'newer_in_a'
+              WHEN coalesce(revision_b > revision_a, revision_b IS NOT NULL AND revision_a IS NULL) THEN 'newer_in_b'
+              WHEN def_a IS DISTINCT FROM def_b THEN 'same_revision_other_definition' END AS gap
+  FROM j)
+SELECT item_type, item_key, gap, revision_a, revision_b FROM g WHERE gap IS NOT NULL
+"""
