@@ -57,7 +57,8 @@ def replay_successful_runs(spark: SparkSession, base_dir: str) -> DataFrame:
     """
     checkpoint_dir(spark)
     cfg, commits, runs, pub = load(spark, base_dir, "deploy_config", "item_commits", "deploy_runs", "published_items")
-    envs = replayable_environments(cfg, commits, pub)
+    # Small (one row per environment) and read four times: compute it once.
+    envs = replayable_environments(cfg, commits, pub).checkpoint(eager=True)
     commit_time = commits.groupBy("commit_id").agg(F.min("committed_at").alias("t"))
     replayed = (
         runs.where(F.col("status") == "succeeded")
