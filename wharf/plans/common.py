@@ -2,6 +2,10 @@
 
 from __future__ import annotations
 
+import functools
+import hashlib
+import pathlib
+
 from pyspark.sql import DataFrame, SparkSession
 
 from wharf.session import apply_core_conf, work_path
@@ -15,7 +19,20 @@ def load(spark: SparkSession, base_dir: str, *names: str) -> list[DataFrame]:
     return [read_table(spark, base_dir, n) for n in names]
 
 
+@functools.lru_cache(maxsize=1)
+def code_digest() -> str:
+    """Digest of this library's source: outputs written by other code are
+    never mistaken for this code's (and streaming progress never resumes a
+    query that has changed)."""
+    digest = hashlib.sha1()
+    root = pathlib.Path(__file__).resolve().parent.parent
+    for path in sorted(root.rglob("*.py")):
+        digest.update(path.relative_to(root).as_posix().encode())
+        digest.update(path.read_bytes())
+    return digest.hexdigest()[:12]
+
+
 def run_dir(spark: SparkSession, job: str, base_dir: str, names, extra: str = "") -> str:
-    """Deterministic output folder of one job over the current inputs."""
-    fp = input_fingerprint(spark, [table_path(base_dir, n) for n in names], extra=f"{job}|{extra}")
+    """Deterministic output folder of one job over the current inputs and code."""
+    fp = input_fingerprint(spark, [table_path(base_dir, n) for n in names], extra=f"{job}|{extra}|{code_digest()}")
     return work_path(spark, job, fp)

@@ -46,16 +46,21 @@ def apply_core_conf(spark: SparkSession) -> None:
 def checkpoint_dir(spark: SparkSession) -> str:
     """The shared folder named by ``spark.checkpoint.dir``.
 
-    On a cluster this must be set by the operator (it has to be visible to
-    every executor).  Only a local-mode session without one gets a fresh
-    private folder, so tests and single-machine runs work out of the box.
+    Job outputs (releases, tables, streaming progress) go below the
+    configured root itself, not below the per-application subfolder Spark
+    creates for RDD checkpoints, so a rerun in a new application finds the
+    outputs of the run it repeats.  On a cluster the setting must name a
+    folder every executor can reach; only a local-mode session without one
+    gets a fresh private folder, so tests and single-machine runs work.
     """
     sc = spark.sparkContext
-    found = sc.getCheckpointDir() or spark.conf.get("spark.checkpoint.dir", None)
-    if found:
+    root = spark.conf.get("spark.checkpoint.dir", None)
+    if root:
         if not sc.getCheckpointDir():
-            sc.setCheckpointDir(found)
-        return found.rstrip("/")
+            sc.setCheckpointDir(root)
+        return root.rstrip("/")
+    if sc.getCheckpointDir():
+        return sc.getCheckpointDir().rstrip("/")
     if not sc.master.startswith("local"):
         raise RuntimeError("spark.checkpoint.dir must name a shared folder on a cluster")
     local = tempfile.mkdtemp(prefix="wharf-ckpt-")
