@@ -5,8 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wharf.functions.columns import is_listed, main_branch, seconds_between, utc_day
-from wharf.operators.changefeed import ITEM, dedupe_events, latest_per_item, main_events
+from wharf.functions.columns import is_listed, seconds_between, utc_day
+from wharf.operators.changefeed import dedupe_events, latest_per_item, main_events
 from wharf.operators.sequence import ordered_sequence
 from wharf.plans.common import load
 
