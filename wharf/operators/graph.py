@@ -70,7 +70,7 @@ class Reach:
     rounds: int
 
 
-def resolve_levels(nodes: DataFrame, max_rounds: int = 64) -> Reach:
+def resolve_levels(nodes: DataFrame) -> Reach:
     state = nodes.select(
         LOC, "item_key", "item_type", "parent",
         F.col("parent").isNull().alias("resolved"),
@@ -81,7 +81,9 @@ def resolve_levels(nodes: DataFrame, max_rounds: int = 64) -> Reach:
     last = None
     step = 1
     rounds = 0
-    for _ in range(max_rounds):
+    # Both counters are monotone and bounded by the node count, so the loop
+    # ends; it stops at the first round that changes neither.
+    while True:
         j = _lookup(state, "ahead", ["resolved", "dist", "ahead"])
         took = ~F.col("resolved") & F.coalesce(F.col("t_resolved"), F.lit(False))
         state = _checkpoint(
@@ -126,7 +128,7 @@ def cycles(reach: Reach) -> DataFrame:
     return state.join(sizes, [LOC, "low"]).select(LOC, "item_key", "cycle_length", F.col("low").alias("cycle_id"))
 
 
-def upstream_counts(reach: Reach, cycle_nodes: DataFrame, max_rounds: int = 64) -> DataFrame:
+def upstream_counts(reach: Reach, cycle_nodes: DataFrame) -> DataFrame:
     """Per node: ``direct`` (other nodes pointing to it) and ``transitive``
     (other nodes whose walk reaches it)."""
     nodes = reach.nodes
@@ -145,7 +147,8 @@ def upstream_counts(reach: Reach, cycle_nodes: DataFrame, max_rounds: int = 64)
     children = off.where(F.col("ahead").isNotNull()).groupBy(LOC, F.col("ahead").alias("item_key")).agg(F.count(F.lit(1)).alias("c"))
     state = _checkpoint(off.join(children, [LOC, "item_key"], "left").select(LOC, "item_key", "ahead", F.coalesce("c", F.lit(0)).alias("n")))
     last = None
-    for _ in range(max_rounds):
+    # The total only grows and is bounded by the number of upstream pairs.
+    while True:
         add = state.where(F.col("ahead").isNotNull()).groupBy(LOC, F.col("ahead").alias("item_key")).agg(F.sum("n").alias("add"))
         j = _lookup(state, "ahead", ["ahead"]).join(add, [LOC, "item_key"], "left")
         state = _checkpoint(j.select(LOC, "item_key", F.col("t_ahead").alias("ahead"), (F.col("n") + F.coalesce("add", F.lit(0))).alias("n")))

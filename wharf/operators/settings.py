@@ -95,7 +95,7 @@ class Settings:
     @classmethod
     def from_table(cls, config: DataFrame, environment: str) -> "Settings":
         """From a ``deploy_config`` table (environment names are unique)."""
-        rows = resolve_settings(config).where(F.col("environment") == F.lit(environment)).limit(2).collect()
+        rows = resolve_settings(config).where(F.col("environment") == F.lit(environment)).collect()
         if not rows:
             raise DeployError(f"unknown environment {environment!r}")
         if len(rows) > 1:

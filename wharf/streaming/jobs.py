@@ -29,7 +29,7 @@ from wharf.sources.release import path_exists
 from wharf.sources.tables import SCHEMAS
 
 
-def read_stream(spark: SparkSession, base_dir: str, name: str, files_per_batch: int = 1) -> DataFrame:
+def read_stream(spark: SparkSession, base_dir: str, name: str, files_per_batch: int = 256) -> DataFrame:
     """Table ``name`` below ``base_dir`` as a file stream with its declared schema."""
     return (
         spark.readStream.schema(SCHEMAS[name])
