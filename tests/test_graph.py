@@ -64,3 +64,21 @@ def test_transitive_dependents(spark, case):
     base, (_, _, counts) = case
     got = {(r.repository_directory, r.item_key): (r.direct, r.transitive) for r in graph_jobs.transitive_dependents(spark, base).collect()}
     assert got == counts
+
+
+def test_publish_waves_follow_levels_and_actions(spark, case):
+    from wharf.plans import deploy_jobs
+
+    base, (levels, _, _) = case
+    waves = graph_jobs.publish_waves(spark, base).collect()
+    actions = {
+        (r.environment, r.item_type, r.item_key): r.action
+        for r in deploy_jobs.deploy_all_environment_actions(spark, base).collect()
+        if r.action in ("created", "replaced")
+    }
+    assert {(r.environment, r.item_type, r.item_key) for r in waves} == set(actions)
+    dirs = {r.environment: r.repository_directory for r in deploy_jobs.resolve_environment_settings_job(spark, base).collect()}
+    for r in waves:
+        assert r.action == actions[(r.environment, r.item_type, r.item_key)]
+        assert r.wave == levels.get((dirs[r.environment], r.item_key))
+        assert r.blocked == (r.wave is None)

@@ -85,6 +85,7 @@ JOBS = {
     "stream_commit_run_matches": st.stream_commit_run_matches,
     "deploy_on_run_stream": st.deploy_on_run_stream,
     "replay_successful_runs": rp.replay_successful_runs,
+    "publish_waves": gj.publish_waves,
 }
 
 REFERENCE_SQL = {

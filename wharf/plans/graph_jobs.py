@@ -30,3 +30,25 @@ def transitive_dependents(spark: SparkSession, base_dir: str) -> DataFrame:
     """Direct and transitive dependents of every item that has any."""
     reach = _reach(spark, base_dir)
     return upstream_counts(reach, cycles(reach))
+
+
+def publish_waves(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Publish order of every valid environment's deploy.
+
+    The items a deploy creates or replaces, each with its ``wave``: its
+    dependency level in the snapshot graph of the environment's directory,
+    so publishing wave 0, then 1, ... never publishes an item before the item
+    it binds to.  Items on or leading into a dependency cycle cannot be
+    ordered: their wave is null and ``blocked`` is true.
+    """
+    from pyspark.sql import functions as F
+
+    from wharf.plans.deploy_jobs import _fleet
+
+    fleet = _fleet(spark, base_dir)
+    moving = fleet.actions().where(F.col("action").isin("created", "replaced"))
+    located = moving.join(fleet.settings.select("environment", LOC), "environment")
+    levels = _reach(spark, base_dir).nodes.select(LOC, "item_key", F.col("level").alias("wave"))
+    return located.join(levels, [LOC, "item_key"], "left").select(
+        "environment", "item_type", "item_key", "action", "wave", F.col("wave").isNull().alias("blocked")
+    )
