@@ -54,16 +54,7 @@ def day_bucket(c: str = "committed_at") -> Column:
     return F.date_trunc("day", F.col(c))
 
 
-def item_sequence(events: DataFrame, prev=(), next_=(), cumulate=()) -> DataFrame:
-    """De-duplicated events of each item in event order (see ``ordered_sequence``)."""
-    return ordered_sequence(
-        dedupe_within_items(events), ITEM, EVENT_ORDER, day_bucket(), prev=prev, next_=next_, cumulate=cumulate
-    )
-
-
-def dedupe_within_items(events: DataFrame) -> DataFrame:
-    """Drop copies when the item key columns are about to be shuffled anyway.
-
-    Copies share the item and all order columns, so grouping by item plus
-    the event id keeps the partitioning compatible with the item sequence."""
-    return events.dropDuplicates([*ITEM, *EVENT_ID])
+def item_sequence(events: DataFrame, prev=(), next_=()) -> DataFrame:
+    """Events of each item in event order, copies dropped on the way
+    (within an item a commit id names one event; see ``ordered_sequence``)."""
+    return ordered_sequence(events, ITEM, EVENT_ORDER, day_bucket(), prev=prev, next_=next_, distinct_by="commit_id")
