@@ -42,3 +42,21 @@ def test_all_environment_deploy_writes_side_outputs(spark, data_root):
     invalid = spark.read.parquet(os.path.join(out, "invalid"))
     assert invalid.count() > 0
     assert {r.environment for r in invalid.collect()}.isdisjoint({r.environment for r in state.select("environment").distinct().collect()})
+
+
+def test_upsert_replaces_a_workspace_emptied_by_its_deploy(spark, tmp_path):
+    # Made-up tables: environment "e" mirrors a directory whose only rows are
+    # out of scope, so its workspace (only in-scope rows) ends up empty.
+    base = str(tmp_path / "tables")
+    from wharf.sources.tables import SCHEMAS
+
+    cfg = spark.createDataFrame([("e", "ws-e", "dir", ["Report"], False, False)], SCHEMAS["deploy_config"])
+    repo = spark.createDataFrame([("dir", "Other", 1, None, "x", None, None, 1, "c", None)], SCHEMAS["repo_items"])
+    pub = spark.createDataFrame(
+        [("ws-e", "Report", 2, None, "old", None, None, 1, "c", None), ("ws-other", "Report", 3, None, "keep", None, None, 1, "c", None)],
+        SCHEMAS["published_items"],
+    )
+    for name, df in (("deploy_config", cfg), ("repo_items", repo), ("published_items", pub)):
+        df.write.parquet(os.path.join(base, f"{name}.parquet"))
+    result = deploy_jobs.upsert_published_table(spark, base)
+    assert [(r.workspace_id, r.item_key) for r in result.collect()] == [("ws-other", 3)]

@@ -303,27 +303,34 @@ def upsert_published_table(spark: SparkSession, base_dir: str) -> DataFrame:
 
     The table is kept partitioned by ``workspace_id``; the merge overwrites
     only the partitions of the deployed workspaces (dynamic partition
-    overwrite) and leaves every other workspace's files untouched.  The new
-    states are materialised first, so the overwrite never reads the files it
-    replaces.  Deploys are idempotent, so a rerun after a stop (even one
-    that replaced only some partitions) ends with the same table.
+    overwrite) and leaves every other workspace's files untouched.  A
+    deployed workspace whose new state is empty gets a single tombstone row
+    (``_live`` false, hidden on read), so its partition is replaced too.  The
+    new states are materialised first, so the overwrite never reads the
+    files it replaces.  Deploys are idempotent, so a rerun after a stop (even
+    one that replaced only some partitions) ends with the same table.
     """
     cfg, repo, pub = load(spark, base_dir, *DEPLOY_TABLES)
     out = run_dir(spark, "upsert_published_table", base_dir, DEPLOY_TABLES)
     table = f"{out}/table"
-    publish_once(pub, table, partition_by=["workspace_id"])
     cols = STATE_SCHEMA.fieldNames()
-    current = spark.read.schema(STATE_SCHEMA).parquet(table).select(*cols)
+    stored = T.StructType([*STATE_SCHEMA.fields, T.StructField("_live", T.BooleanType())])
+    publish_once(pub.withColumn("_live", F.lit(True)), table, partition_by=["workspace_id"])
+    current = spark.read.schema(stored).parquet(table).where("_live").select(*cols)
     fleet = plan_fleet(cfg, repo, current)
-    staged_path = f"{out}/staged"
-    staged = _materialize(fleet.state().drop("environment"), staged_path)
+    state = fleet.state().drop("environment").withColumn("_live", F.lit(True))
+    emptied = fleet.settings.select("workspace_id").join(state.select("workspace_id").distinct(), "workspace_id", "left_anti")
+    tombstones = emptied.select(
+        "workspace_id", *[F.lit(None).cast(f.dataType).alias(f.name) for f in STATE_SCHEMA.fields[1:]], F.lit(False).alias("_live")
+    )
+    staged = _materialize(state.unionByName(tombstones), f"{out}/staged")
     (
         staged.write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy("workspace_id")
         .parquet(table)
     )
-    return spark.read.schema(STATE_SCHEMA).parquet(table).select(*cols)
+    return spark.read.schema(stored).parquet(table).where("_live").select(*cols)
 
 
 # ---------------------------------------------------- between environments
