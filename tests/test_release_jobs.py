@@ -35,7 +35,7 @@ def test_all_environment_deploy_writes_side_outputs(spark, data_root):
     base = os.path.join(data_root, "odd")
     state = deploy_jobs.deploy_all_environments(spark, base)
     out = local(run_dir(spark, "deploy_all_environments", base, deploy_jobs.DEPLOY_TABLES))
-    for part in ("invalid", "actions", "summaries", "releases", "checks", "merged"):
+    for part in ("invalid", "actions", "summaries", "releases", "manifest", "checks", "merged"):
         assert os.path.isdir(os.path.join(out, part)), part
     folders = {os.path.basename(p).split("=", 1)[1] for p in glob.glob(os.path.join(out, "releases", "workspace_id=*"))}
     assert folders == {r.workspace_id for r in state.select("workspace_id").distinct().collect()}

@@ -168,7 +168,8 @@ def deploy_all_environments(spark: SparkSession, base_dir: str) -> DataFrame:
 
     Writes, below a run folder named after the inputs: the invalid
     environments with their reasons, one release folder per workspace
-    (``releases/workspace_id=...``), the per-item actions and the
+    (``releases/workspace_id=...``) with a manifest of every deployed
+    workspace and its row count, the per-item actions and the
     per-environment summaries.
     """
     cfg, repo, pub = load(spark, base_dir, *DEPLOY_TABLES)
@@ -181,9 +182,16 @@ def deploy_all_environments(spark: SparkSession, base_dir: str) -> DataFrame:
     fleet = FleetDeploy(settings=valid, merged=_materialize(fleet.merged, f"{out}/merged"))
     releases = f"{out}/releases"
     publish_once(fleet.state(), releases, partition_by=["workspace_id"])
+    # Every deployed workspace with its row count, zero included (an empty
+    # state has no partition folder of its own).
+    back = spark.read.schema(FLEET_STATE_SCHEMA).parquet(releases)
+    counts = back.groupBy("workspace_id").agg(F.count(F.lit(1)).alias("rows"))
+    manifest = valid.select("environment", "workspace_id").join(counts, "workspace_id", "left").select(
+        "environment", "workspace_id", F.coalesce("rows", F.lit(0)).alias("rows")
+    )
+    publish_once(manifest, f"{out}/manifest")
     publish_once(fleet.actions(), f"{out}/actions")
     publish_once(fleet.summaries(), f"{out}/summaries")
-    back = spark.read.schema(FLEET_STATE_SCHEMA).parquet(releases)
     return back.select(*FLEET_STATE_SCHEMA.fieldNames())
 
 
