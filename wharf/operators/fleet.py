@@ -53,7 +53,7 @@ REASONS = [
 ]
 
 
-def _identity_profile(ids: DataFrame, settings: DataFrame, location: str, suffix: str) -> DataFrame:
+def identity_profile(ids: DataFrame, settings: DataFrame, location: str, suffix: str) -> DataFrame:
     """Per environment: in-scope rows with a null key, and repeated identities.
 
     ``ids`` holds one row per (location, item_type, item_key) with count ``n``.
@@ -87,8 +87,8 @@ def environment_checks(config: DataFrame, repo_items: DataFrame, published_items
         .groupBy("workspace_id")
         .agg((F.count(F.lit(1)) - 1).alias("shared_with"))
     )
-    src = _identity_profile(identity_counts(repo_items, "repository_directory"), settings, "repository_directory", "source")
-    cur = _identity_profile(identity_counts(published_items, "workspace_id"), settings, "workspace_id", "current")
+    src = identity_profile(identity_counts(repo_items, "repository_directory"), settings, "repository_directory", "source")
+    cur = identity_profile(identity_counts(published_items, "workspace_id"), settings, "workspace_id", "current")
     joined = (
         settings.join(dirs, "repository_directory", "left")
         .join(sharing, "workspace_id", "left")

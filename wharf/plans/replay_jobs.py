@@ -8,7 +8,7 @@ from pyspark.sql import types as T
 
 from wharf.functions.columns import is_listed, utc_day
 from wharf.operators.changefeed import item_sequence, main_events
-from wharf.operators.fleet import _identity_profile, identity_counts
+from wharf.operators.fleet import identity_profile, identity_counts
 from wharf.operators.replay import block_max, lookup_rank, rank_intervals, run_positions, sparse_table
 from wharf.operators.settings import resolve_settings
 from wharf.plans.common import load
@@ -25,7 +25,7 @@ def replayable_environments(cfg: DataFrame, commits: DataFrame, published: DataF
     repeated identity among their current in-scope rows."""
     settings = resolve_settings(cfg)
     sharing = settings.where(F.col("workspace_id").isNotNull()).groupBy("workspace_id").agg((F.count(F.lit(1)) - 1).alias("shared_with"))
-    current = _identity_profile(identity_counts(published, "workspace_id"), settings, "workspace_id", "current")
+    current = identity_profile(identity_counts(published, "workspace_id"), settings, "workspace_id", "current")
     dirs = main_events(commits).select("repository_directory").distinct().withColumn("has_history", F.lit(True))
     j = (
         settings.join(sharing, "workspace_id", "left")
