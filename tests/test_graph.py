@@ -82,3 +82,39 @@ def test_publish_waves_follow_levels_and_actions(spark, case):
         assert r.action == actions[(r.environment, r.item_type, r.item_key)]
         assert r.wave == levels.get((dirs[r.environment], r.item_key))
         assert r.blocked == (r.wave is None)
+
+
+def test_deep_chains_and_long_cycles(spark, tmp_path):
+    # Made-up snapshot: a 300-item chain, a 70-item cycle with a 40-item tail
+    # and a tree of 30 items hanging off it, a self-loop, and a dangling
+    # pointer, in two directories.
+    import datetime as dt
+
+    from wharf.sources.tables import SCHEMAS
+
+    edges = {}
+    for i in range(1, 300):
+        edges[("d1", i)] = i - 1 if i > 0 else None
+    edges[("d1", 0)] = None
+    ring = list(range(1000, 1070))
+    for a, b in zip(ring, ring[1:] + ring[:1]):
+        edges[("d2", a)] = b
+    tail = list(range(2000, 2040))
+    for a, b in zip(tail, tail[1:] + [1005]):
+        edges[("d2", a)] = b
+    for i in range(3000, 3030):
+        edges[("d2", i)] = 2000 + (i % 7)
+    edges[("d2", 4000)] = 4000
+    edges[("d2", 4001)] = 999999
+    t = dt.datetime(2026, 1, 1, tzinfo=dt.timezone.utc)
+    rows = [(d, "Report", k, None, None, None, p, 1, "c", t) for (d, k), p in edges.items()]
+    base = str(tmp_path / "tables")
+    spark.createDataFrame(rows, SCHEMAS["repo_items"]).write.parquet(os.path.join(base, "repo_items.parquet"))
+    levels, cycles, counts = brute_force(base)
+    assert max(v for v in levels.values() if v is not None) == 299
+    got_levels = {(r.repository_directory, r.item_key): r.level for r in graph_jobs.dependency_levels(spark, base).collect()}
+    assert got_levels == levels
+    got_cycles = {(r.repository_directory, r.item_key): (r.cycle_length, r.cycle_id) for r in graph_jobs.dependency_cycles(spark, base).collect()}
+    assert got_cycles == cycles
+    got_counts = {(r.repository_directory, r.item_key): (r.direct, r.transitive) for r in graph_jobs.transitive_dependents(spark, base).collect()}
+    assert got_counts == counts

@@ -199,13 +199,13 @@ def plan_fleet(
     ``switches`` = (publish_skip, unpublish_skip) overrides the configured
     switches for every environment.
     """
-    from wharf.session import checkpoint_dir
+    from wharf.session import checkpoint_dir, stage
 
     cfg = config if environments is None else config.where(F.col("environment").isin(list(environments)))
     checkpoint_dir(config.sparkSession)
     # One row per environment: small, but read by every output of the deploy,
     # so it is computed once and its lineage cut.
-    checks = validity(environment_checks(cfg, repo_items, published_items), require_unshared).checkpoint(eager=True)
+    checks, _ = stage(validity(environment_checks(cfg, repo_items, published_items), require_unshared), "checks")
     valid = checks.where("valid").select(*resolve_settings(cfg).columns)
     return fleet_from_settings(valid, repo_items, published_items, switches)
 

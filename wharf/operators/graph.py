@@ -6,7 +6,8 @@ pointers one hop per Spark job would take as many jobs as the longest chain,
 so the operators here double instead: after round ``k`` each node knows the
 node ``2**k`` hops ahead, so chains of length ``n`` resolve in ``log2(n)``
 rounds, each one self-join of the node table.  Every round's table is
-checkpointed (lineage stays short, a lost executor recomputes one round).
+written to the shared folder and read back (lineage stays short, a lost
+executor re-reads one round, and the size estimates stay those of the files).
 
 Facts used:
 
@@ -32,11 +33,24 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from wharf.session import stage, unstage
+
 LOC = "repository_directory"
 
 
-def _checkpoint(df: DataFrame) -> DataFrame:
-    return df.checkpoint(eager=True)
+class _Rounds:
+    """Materialises successive rounds of a loop, keeping only the latest."""
+
+    def __init__(self, label: str):
+        self.label = label
+        self.path = None
+
+    def __call__(self, df: DataFrame) -> DataFrame:
+        staged, path = stage(df, self.label)
+        if self.path is not None:
+            unstage(df.sparkSession, self.path)
+        self.path = path
+        return staged
 
 
 def graph_nodes(repo_items: DataFrame) -> DataFrame:
@@ -71,6 +85,7 @@ class Reach:
 
 
 def resolve_levels(nodes: DataFrame) -> Reach:
+    _checkpoint = _Rounds("levels")
     state = nodes.select(
         LOC, "item_key", "item_type", "parent",
         F.col("parent").isNull().alias("resolved"),
@@ -114,6 +129,7 @@ def resolve_levels(nodes: DataFrame) -> Reach:
 
 def cycles(reach: Reach) -> DataFrame:
     """Nodes on a cycle: LOC, item_key, cycle_length, cycle_id (smallest key)."""
+    _checkpoint = _Rounds("cycles")
     unresolved = reach.nodes.where(~F.col("resolved"))
     on_cycle = unresolved.select(F.col(LOC), F.col("ahead").alias("item_key")).distinct()
     ring = on_cycle.join(reach.nodes.select(LOC, "item_key", "parent"), [LOC, "item_key"])
@@ -131,6 +147,7 @@ def cycles(reach: Reach) -> DataFrame:
 def upstream_counts(reach: Reach, cycle_nodes: DataFrame) -> DataFrame:
     """Per node: ``direct`` (other nodes pointing to it) and ``transitive``
     (other nodes whose walk reaches it)."""
+    _checkpoint = _Rounds("upstream")
     nodes = reach.nodes
     direct = (
         nodes.where(F.col("parent").isNotNull() & (F.col("parent") != F.col("item_key")))

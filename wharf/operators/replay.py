@@ -30,6 +30,7 @@ from pyspark.sql import functions as F
 
 from wharf.functions.columns import utc_day
 from wharf.operators.sequence import ordered_sequence
+from wharf.session import stage
 
 ENV = "environment"
 
@@ -71,15 +72,16 @@ def lookup_rank(df: DataFrame, x: str, intervals: DataFrame, totals: DataFrame,
 
 def sparse_table(positions: DataFrame, max_n: int) -> DataFrame:
     """environment, j, p, m = max queue index over positions [p, p + 2**j - 1]."""
-    level = positions.select(ENV, F.lit(0).alias("j"), "p", F.col("q").alias("m")).checkpoint(eager=True)
+    level, _ = stage(positions.select(ENV, F.lit(0).alias("j"), "p", F.col("q").alias("m")), "sparse")
     levels = [level]
     width = 1
     while 2 * width <= max_n:
         right = level.select(F.col(ENV).alias("_e"), (F.col("p") - width).alias("_p"), F.col("m").alias("_m"))
-        level = (
-            level.join(right, (level[ENV] == right["_e"]) & (level["p"] == right["_p"]))
-            .select(ENV, (F.col("j") + 1).alias("j"), "p", F.greatest("m", "_m").alias("m"))
-            .checkpoint(eager=True)
+        level, _ = stage(
+            level.join(right, (level[ENV] == right["_e"]) & (level["p"] == right["_p"])).select(
+                ENV, (F.col("j") + 1).alias("j"), "p", F.greatest("m", "_m").alias("m")
+            ),
+            "sparse",
         )
         levels.append(level)
         width *= 2

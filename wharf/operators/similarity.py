@@ -21,6 +21,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from wharf.session import stage
+
 # Modulus of the hash family: the Mersenne prime 2**31 - 1.
 _PRIME = (1 << 31) - 1
 _LOW32 = (1 << 32) - 1
@@ -71,12 +73,12 @@ def near_duplicate_pairs(
     """Pairs ``key_a < key_b`` within one ``group`` whose shingle sets have
     Jaccard similarity >= ``threshold``; returns group, key_a, key_b, similarity."""
     sets = shingle_sets(items, key, group, text)
-    sets = sets.withColumn("digest", F.sha2(F.array_join("shingles", "\u0001"), 256)).checkpoint(eager=True)
+    sets, _ = stage(sets.withColumn("digest", F.sha2(F.array_join("shingles", "\u0001"), 256)), "shingles")
     members = sets.select(group, "digest", F.col(key).alias("member"))
     # One representative (smallest key) per group of identical shingle sets;
     # the members stay rows, so a huge group of copies is never one value.
     clusters = sets.groupBy(group, "digest").agg(F.min(key).alias("rep"), F.first("shingles").alias("shingles"))
-    clusters = clusters.checkpoint(eager=True)
+    clusters, _ = stage(clusters, "clusters")
 
     # Double hashing: value i of a shingle is (h1 + i * h2) mod p with two
     # 32-bit hashes, so no 64-bit product can overflow.  Signatures are the

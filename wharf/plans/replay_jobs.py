@@ -12,7 +12,7 @@ from wharf.operators.fleet import identity_profile, identity_counts
 from wharf.operators.replay import block_max, lookup_rank, rank_intervals, run_positions, sparse_table
 from wharf.operators.settings import resolve_settings
 from wharf.plans.common import load
-from wharf.session import checkpoint_dir
+from wharf.session import checkpoint_dir, stage
 from wharf.sources.tables import ITEM_COLUMNS, SCHEMAS
 
 REPLAY_SCHEMA = T.StructType([T.StructField("environment", T.StringType()), *SCHEMAS["published_items"].fields])
@@ -58,7 +58,7 @@ def replay_successful_runs(spark: SparkSession, base_dir: str) -> DataFrame:
     checkpoint_dir(spark)
     cfg, commits, runs, pub = load(spark, base_dir, "deploy_config", "item_commits", "deploy_runs", "published_items")
     # Small (one row per environment) and read four times: compute it once.
-    envs = replayable_environments(cfg, commits, pub).checkpoint(eager=True)
+    envs, _ = stage(replayable_environments(cfg, commits, pub), "replay-envs")
     commit_time = commits.groupBy("commit_id").agg(F.min("committed_at").alias("t"))
     replayed = (
         runs.where(F.col("status") == "succeeded")
@@ -67,7 +67,7 @@ def replay_successful_runs(spark: SparkSession, base_dir: str) -> DataFrame:
         .join(commit_time, "commit_id")
         .select("environment", "run_id", "queued_at", "t")
     )
-    positions = run_positions(replayed).checkpoint(eager=True)
+    positions, _ = stage(run_positions(replayed), "replay-runs")
     totals = positions.groupBy("environment").agg(F.count(F.lit(1)).alias("n"))
     max_n = totals.agg(F.max("n")).first()[0]
     if not max_n:

@@ -76,3 +76,27 @@ def work_path(spark: SparkSession, *parts: str) -> str:
 def fresh_work_path(spark: SparkSession, *parts: str) -> str:
     """A new, unused path below the shared checkpoint folder."""
     return work_path(spark, *parts, uuid.uuid4().hex)
+
+
+
+def stage(df, label: str = "stage"):
+    """Write ``df`` as Parquet to a fresh folder below the shared checkpoint
+    root and read it back; returns ``(frame, path)``.
+
+    Like a reliable checkpoint this cuts the lineage (a lost executor
+    re-reads files), but the frame read back is sized by its files: a
+    checkpointed frame keeps the size estimate of the plan it came from, and
+    in "join, then checkpoint, then join again" loops that estimate is
+    squared every round until planning itself stalls.
+    """
+    spark = df.sparkSession
+    path = fresh_work_path(spark, "staged", label)
+    df.write.parquet(path)
+    return spark.read.parquet(path), path
+
+
+def unstage(spark: SparkSession, path: str) -> None:
+    """Remove a folder made by ``stage`` in this run once nothing reads it."""
+    jvm = spark.sparkContext._jvm
+    jpath = jvm.org.apache.hadoop.fs.Path(path)
+    jpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(jpath, True)
