@@ -40,7 +40,9 @@ PERCENT = 75
 WORDS = 48
 BAND = 160
 TINY = 32
-PARITY = 8
+PARITY = 16
+#: Bands whose parity bits cover every shingle; later ones are thinned, too.
+FULL_BANDS = 2
 
 _SKETCH = "doc_id long, own boolean, n_shingles long, content binary, band int, members int, words array<long>, " + ", ".join(
     f"p{i} long" for i in range(PARITY)
@@ -61,18 +63,23 @@ def _bands(size: int) -> list[int]:
 
 
 def sketch(shingles: np.ndarray, band: int) -> tuple[int, np.ndarray, np.ndarray]:
-    """``(members, words, parity)`` of a sorted set of shingle hashes: how many
-    of them the band uses, its sketch words as join keys, and the parity bits."""
-    used = shingles[: np.searchsorted(shingles, np.uint64(1 << (64 - band)))] if band > 0 else shingles
-    codes = mix(used ^ np.uint64(0x5DEECE66D))
-    parity = np.zeros(PARITY, np.uint64)
+    """``(members, words, parity)`` of a sorted set of shingle hashes: its
+    parity bits, how many shingles they cover, and the sketch words of the band
+    as join keys."""
+
+    def thinned(halvings: int) -> np.ndarray:
+        used = shingles[: np.searchsorted(shingles, np.uint64(1 << (64 - halvings)))] if halvings > 0 else shingles
+        return mix(used ^ np.uint64(0x5DEECE66D))
+
+    codes = thinned(band - FULL_BANDS)
+    members, parity = len(codes), np.zeros(PARITY, np.uint64)
     np.bitwise_xor.at(parity, (codes >> np.uint64(6)) % np.uint64(PARITY), np.uint64(1) << (codes % np.uint64(64)))
     if band < 0:
-        return len(used), codes, parity
-    words = np.zeros(WORDS, np.uint64)
+        return members, codes, parity
+    codes, words = thinned(band), np.zeros(WORDS, np.uint64)
     np.bitwise_xor.at(words, (codes >> np.uint64(32)) % np.uint64(WORDS), codes)
     filled = np.flatnonzero(words)
-    return len(used), mix(words[filled] + np.uint64(1000 * (band + 1)) + filled.astype(np.uint64)), parity
+    return members, mix(words[filled] + np.uint64(1000 * (band + 1)) + filled.astype(np.uint64)), parity
 
 
 def sketches(docs: DataFrame) -> DataFrame:
@@ -102,7 +109,7 @@ def _may_link(a: str, b: str) -> Column:
     summed sizes are over five standard deviations."""
     distance = sum((F.bit_count(F.col(f"{a}.p{i}").bitwiseXOR(F.col(f"{b}.p{i}"))) for i in range(PARITY)), F.lit(0))
     both = F.col(f"{a}.members") + F.col(f"{b}.members")
-    most = both * (100 - PERCENT) / (100 + PERCENT) + F.when(F.col(f"{a}.band") > 0, 2 * F.sqrt(both)).otherwise(0)
+    most = both * (100 - PERCENT) / (100 + PERCENT) + F.when(F.col(f"{a}.band") > FULL_BANDS, 2 * F.sqrt(both)).otherwise(0)
     sizes = [F.col(f"{x}.n_shingles") for x in (a, b)]
     return (F.least(*sizes) * 100 >= F.greatest(*sizes) * PERCENT) & (distance <= most)
 
