@@ -207,3 +207,22 @@ def test_source_read_from_directory(spark, source, target, tmp_path):
     config = {**CONFIG, "core": {**CONFIG["core"], "repository_directory": {"prod": folder}}}
     state, _, _ = D.deploy(spark, config, "prod", target)
     assert labels(state) == sorted(EXPECTED["upsert"][0])
+
+
+@pytest.mark.parametrize("change", ["renamed", "missing", "retyped"])
+def test_deploy_notices_changed_columns_of_a_source_path(spark, source, target, tmp_path, change):
+    altered = {
+        "renamed": source.withColumnRenamed("amount", "amounts"),
+        "missing": source.drop("amount"),
+        "retyped": source.withColumn("amount", F.col("amount").cast("string")),
+    }[change]
+    altered.write.parquet(str(tmp_path / "source"))
+    config = {
+        "core": {
+            "workspace_id": {"prod": "ws-prod"},
+            "repository_directory": {"prod": str(tmp_path / "source")},
+            "item_types_in_scope": {"prod": TYPES},
+        }
+    }
+    with pytest.raises(ValueError, match="differ from target columns"):
+        D.deploy(spark, config, "prod", target)

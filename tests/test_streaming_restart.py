@@ -4,6 +4,7 @@ same input processes nothing new and returns the same table."""
 import os
 
 from wharf.compare import spark_rows
+from wharf.plans.common import stream_dir
 from wharf.streaming import jobs
 
 
@@ -24,3 +25,25 @@ def test_replayed_batch_overwrites_its_own_output(spark, tmp_path):
     handle(df.limit(1), 1)
     back = jobs.read_batches(spark, folder, df.schema)
     assert sorted((r.x, r.batch) for r in back.collect()) == [(1, 0), (1, 1), (2, 0)]
+
+
+def test_appended_files_are_processed_alone(spark, data_root, tmp_path):
+    """Tables are folders here; files that arrive between two runs are read
+    from saved progress, and the results equal those over the whole table."""
+    base = os.path.join(data_root, "sf0.001")
+    tables = {n: spark.read.parquet(f"{base}/{n}.parquet") for n in ("item_commits", "deploy_runs")}
+    for name, column in (("item_commits", "commit_id"), ("deploy_runs", "run_id")):
+        tables[name].where(f"xxhash64({column}) % 2 = 0").coalesce(1).write.parquet(f"{tmp_path}/{name}.parquet")
+    every = (jobs.stream_run_status_latest, jobs.stream_hourly_change_counts, jobs.stream_latest_definitions, jobs.stream_commit_run_matches)
+    half = [spark_rows(job(spark, str(tmp_path))) for job in every]
+    for name, column in (("item_commits", "commit_id"), ("deploy_runs", "run_id")):
+        tables[name].where(f"xxhash64({column}) % 2 != 0").coalesce(1).write.mode("append").parquet(f"{tmp_path}/{name}.parquet")
+    for job, before in zip(every, half):
+        after = spark_rows(job(spark, str(tmp_path)))
+        assert sum(before.values()) > 0 and after != before
+        assert after == spark_rows(job(spark, base))
+    out = stream_dir(spark, f"stream_hourly_change_counts_{jobs.LATENESS_HOURS}", str(tmp_path), 2)
+    stored = spark.read.parquet(f"{out}/events")
+    assert {r.batch for r in stored.select("batch").distinct().collect()} == {0, 1}
+    late = tables["item_commits"].where("received_at > date_trunc('hour', committed_at) + interval 3 hours").distinct().count()
+    assert spark.read.parquet(f"{out}/dropped/through_batch_1").groupBy().sum("dropped").first()[0] == late

@@ -101,3 +101,13 @@ def test_near_duplicates_against_brute_force(spark):
     assert len(must & set(got)) >= 0.9 * len(must)
     for p, s in got.items():
         assert p in truth and abs(s - truth[p]) < 1e-12
+
+
+def test_json_objects_beyond_the_parser_limits(spark):
+    # Deliberately extreme texts, made up for this test.
+    deep = '{"a": ' + "[" * 100_000 + "]" * 100_000 + ', "key": 7}'
+    texts = ['{"key": ' + "9" * 5000 + "}", deep, deep[:-2], '{"displayName": "\\ud800"}', '{"a": ' + "[" * 100_000 + "}"]
+    facts = spark.createDataFrame([(i, t) for i, t in enumerate(texts)], "i int, t string").select("i", definition_facts("t").alias("f"))
+    got = [r.f for r in facts.orderBy("i").collect()]
+    assert [f.is_object for f in got] == [True, True, False, True, False]
+    assert got[0].key_is_int and got[0].key is None and got[1].key == 7 and got[3].name_is_str

@@ -11,6 +11,7 @@ plan never parses the same text twice.
 from __future__ import annotations
 
 import json
+import re
 import unicodedata
 
 import pandas as pd
@@ -37,17 +38,67 @@ def _reject_constant(name):
     raise ValueError(f"not JSON: {name}")
 
 
+def _parse_int(digits: str) -> int:
+    """An integer; one with more digits than 64 bits hold is only known to be
+    out of that range, so its length costs nothing."""
+    return int(digits) if len(digits) <= 20 else 1 << 64
+
+
+def _loads(text: str):
+    return json.loads(text, parse_constant=_reject_constant, parse_int=_parse_int)
+
+
+_STRING_OR_BRACKET = re.compile(r'"(?:[^"\\]|\\.)*"|[\[\]{}]', re.S)
+_DEEPEST = 50
+
+
+def _fold_nested(text: str) -> str:
+    """The text with every array and object below level ``_DEEPEST`` checked
+    on its own and replaced by 0, for nesting beyond the parser's limit."""
+    open_parts, done = [[]], 0
+    for found in _STRING_OR_BRACKET.finditer(text):
+        mark = found[0]
+        if mark[0] == '"':
+            continue
+        open_parts[-1].append(text[done : found.start()])
+        done = found.end()
+        if mark in "[{":
+            open_parts.append([mark])
+        elif len(open_parts) == 1:
+            raise ValueError("closing bracket without an opening one")
+        else:
+            inner = "".join(open_parts.pop()) + mark
+            if len(open_parts) > _DEEPEST:
+                _loads(inner)
+                inner = "0"
+            open_parts[-1].append(inner)
+    if len(open_parts) > 1:
+        raise ValueError("unclosed bracket")
+    return "".join(open_parts[0]) + text[done:]
+
+
 def parse_object(text):
-    """The parsed object when ``text`` is exactly one JSON object, else None."""
+    """The parsed object when ``text`` is exactly one JSON object, else None.
+
+    Integers of any length and any depth of nesting are valid."""
     if text is None:
         return None
     try:
-        value = json.loads(text, parse_constant=_reject_constant)
-    except (ValueError, RecursionError):
+        try:
+            value = _loads(text)
+        except RecursionError:
+            value = _loads(_fold_nested(text))
+    except ValueError:
         return None
     return value if isinstance(value, dict) else None
 
 
+def _storable(value: str) -> str:
+    """A string as a column can hold it: half of a surrogate pair, which JSON
+    allows, is shown as its escape."""
+    return value.encode("utf-8", "backslashreplace").decode()
+
+
 def _is_int(v) -> bool:
     return isinstance(v, int) and not isinstance(v, bool)
 
@@ -67,10 +118,10 @@ def _facts(text):
         for part in parts:
             p = part.get("path") if isinstance(part, dict) else None
             b = part.get("bytes") if isinstance(part, dict) else None
-            paths.append(p if isinstance(p, str) else None)
+            paths.append(_storable(p) if isinstance(p, str) else None)
             sizes.append(b if _is_int(b) and INT64_MIN <= b <= INT64_MAX else None)
-        return (True, key_is_int, key_value, name_is_str, name if name_is_str else None, True, paths, sizes)
-    return (True, key_is_int, key_value, name_is_str, name if name_is_str else None, False, None, None)
+        return (True, key_is_int, key_value, name_is_str, _storable(name) if name_is_str else None, True, paths, sizes)
+    return (True, key_is_int, key_value, name_is_str, _storable(name) if name_is_str else None, False, None, None)
 
 
 @pandas_udf(DEFINITION_FACTS)

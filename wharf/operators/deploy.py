@@ -85,6 +85,7 @@ def merge_for_deploy(
         *[F.col(c).alias(f"s__{c}") for c in carried],
         pub_col.alias("s__pub"),
         unpub_col.alias("s__unpub"),
+        F.lit(True).alias("s__here"),
         F.struct(*payload).alias("src"),
     )
     cur = current.select(
@@ -93,13 +94,14 @@ def merge_for_deploy(
         pub_col.alias("c__pub"),
         unpub_col.alias("c__unpub"),
         in_scope(scope_arg).alias("c__in"),
+        F.lit(True).alias("c__here"),
         F.struct(*payload).alias("cur"),
     )
     j = src.join(cur, ids, "full_outer")
     pub = F.coalesce(F.col("s__pub"), F.col("c__pub"))
     unpub = F.coalesce(F.col("s__unpub"), F.col("c__unpub"))
-    has_src = F.col("src").isNotNull()
-    has_cur = F.col("cur").isNotNull()
+    has_src = F.col("s__here").isNotNull()
+    has_cur = F.col("c__here").isNotNull()
     scoped = has_src | F.coalesce(F.col("c__in"), F.lit(False))
     action = (
         F.when(has_src & has_cur, F.when(pub, "replaced").otherwise("skipped"))
@@ -227,7 +229,8 @@ def deploy(spark, config, environment: str, target: DataFrame, keys=("item_key",
     """Deploy one environment from a parsed config mapping.
 
     Picks the environment's settings (unknown environment or missing
-    settings raise), reads its source unless one is given, checks that the
+    settings raise), reads its source unless one is given (with the files' own
+    columns, so that a renamed or retyped one is noticed), checks that the
     source and the workspace's current rows have the same columns and that
     neither holds a null key or a repeated identity in scope, and returns
     ``(state, responses, summary)``; ``state`` keeps ``workspace_id`` so it
@@ -239,7 +242,7 @@ def deploy(spark, config, environment: str, target: DataFrame, keys=("item_key",
     types = list(settings.item_types_in_scope)
     current = select_workspace(target, settings.workspace_id)
     if source is None:
-        source = read_source(spark, settings, fmt=fmt, schema=current.schema)
+        source = read_source(spark, settings, fmt=fmt)
     _require_same_columns(source, current)
     _require_unique_identities(source, keys, types, "source")
     _require_unique_identities(current, keys, types, "target")

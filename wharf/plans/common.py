@@ -36,3 +36,12 @@ def run_dir(spark: SparkSession, job: str, base_dir: str, names, extra: str = ""
     """Deterministic output folder of one job over the current inputs and code."""
     fp = input_fingerprint(spark, [table_path(base_dir, n) for n in names], extra=f"{job}|{extra}|{code_digest()}")
     return work_path(spark, job, fp)
+
+
+def stream_dir(spark: SparkSession, job: str, base_dir: str, version: int) -> str:
+    """Folder of a streaming job's progress and output over one base folder.
+
+    New files in the tables do not change it, so a later run goes on where the
+    last one stopped.  Raise ``version`` when a job stores something else."""
+    place = hashlib.sha1(base_dir.rstrip("/").encode()).hexdigest()[:20]
+    return work_path(spark, job, f"v{version}", place)

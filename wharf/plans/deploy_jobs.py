@@ -47,9 +47,12 @@ def resolve_environment_settings_job(spark: SparkSession, base_dir: str) -> Data
 
 
 def deploy_validation_report(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Every reason each environment cannot be deployed, with offending counts."""
+    """Every reason each environment cannot be deployed, with offending counts.
+
+    The report is a table below the run folder before any deploy starts."""
     cfg, repo, pub = load(spark, base_dir, *DEPLOY_TABLES)
-    return validation_report(environment_checks(cfg, repo, pub))
+    out = run_dir(spark, "deploy_validation_report", base_dir, DEPLOY_TABLES)
+    return spark.read.parquet(publish_once(validation_report(environment_checks(cfg, repo, pub)), f"{out}/report"))
 
 
 def missing_source_directories(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -26,6 +26,11 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(jpath))
 
 
+def is_folder(spark: SparkSession, path: str) -> bool:
+    fs, jpath = _fs_and_path(spark, path)
+    return bool(fs.exists(jpath) and fs.getFileStatus(jpath).isDirectory())
+
+
 def publish_folder(df: DataFrame, out_dir: str, partition_by: list[str] | None = None) -> str:
     """Write ``df`` as Parquet to ``out_dir`` atomically; raise if it exists."""
     spark = df.sparkSession

@@ -24,19 +24,18 @@ from pyspark.sql import types as T
 
 from wharf.functions.columns import main_branch, seconds_between
 from wharf.operators.changefeed import EVENT_ORDER, ITEM
-from wharf.plans.common import load, run_dir
-from wharf.sources.release import path_exists
-from wharf.sources.tables import SCHEMAS
+from wharf.plans.common import load, run_dir, stream_dir
+from wharf.sources.release import is_folder, path_exists, publish_once
+from wharf.sources.tables import SCHEMAS, table_path
 
 
 def read_stream(spark: SparkSession, base_dir: str, name: str, files_per_batch: int = 256) -> DataFrame:
-    """Table ``name`` below ``base_dir`` as a file stream with its declared schema."""
-    return (
-        spark.readStream.schema(SCHEMAS[name])
-        .option("maxFilesPerTrigger", files_per_batch)
-        .option("pathGlobFilter", f"{name}.parquet")
-        .parquet(base_dir)
-    )
+    """Table ``name`` below ``base_dir`` as a file stream with its declared
+    schema, whether it is a folder of part files or a single file."""
+    reader = spark.readStream.schema(SCHEMAS[name]).option("maxFilesPerTrigger", files_per_batch)
+    if is_folder(spark, table_path(base_dir, name)):
+        return reader.parquet(table_path(base_dir, name))
+    return reader.option("pathGlobFilter", f"{name}.parquet").parquet(base_dir)
 
 
 def run_until_caught_up(df: DataFrame, handle: Callable[[DataFrame, int], None], checkpoint: str, mode: str = "update") -> None:
@@ -69,12 +68,6 @@ def read_batches(spark: SparkSession, folder: str, schema) -> DataFrame:
     return spark.read.schema(with_batch).parquet(folder)
 
 
-def latest_by_key(changes: DataFrame, keys: list[str]) -> DataFrame:
-    """Keep each key's row from the newest batch (update mode re-emits whole rows)."""
-    top = changes.groupBy(*keys).agg(F.max_by(F.struct(*[c for c in changes.columns if c not in keys]), "batch").alias("t"))
-    return top.select(*keys, "t.*").drop("batch")
-
-
 # --------------------------------------------------------------- jobs
 
 def stream_latest_definitions(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -86,7 +79,7 @@ def stream_latest_definitions(spark: SparkSession, base_dir: str) -> DataFrame:
     nothing.  Each micro-batch's updated items are merged into a keyed change
     table; a winning delete stays as a tombstone there and removes the item
     from the final table."""
-    out = run_dir(spark, "stream_latest_definitions", base_dir, ["item_commits"])
+    out = stream_dir(spark, "stream_latest_definitions", base_dir, version=1)
     payload = ["change_kind", "display_name", "definition"]
     events = read_stream(spark, base_dir, "item_commits").where(main_branch())
     latest = events.groupBy(*ITEM).agg(F.max(F.struct(*EVENT_ORDER, *payload)).alias("top"))
@@ -107,44 +100,35 @@ LATENESS_HOURS = 2
 
 
 def stream_hourly_change_counts(spark: SparkSession, base_dir: str, lateness_hours: int = LATENESS_HOURS) -> DataFrame:
-    """Hourly change counts per directory; events arriving later than the
+    """Hourly change counts per directory; events that arrive later than the
     window end plus the allowed lateness are dropped and counted apart.
 
-    The rule is deterministic (received_at against the window start), so it
-    is applied as a filter; the watermark on committed_at only bounds the
-    state, with a margin that keeps it from dropping an event the rule
-    counts.  Copies of an event collapse in the per-window sets.  Dropped
-    events per window go to a side folder of the run."""
-    out = run_dir(spark, "stream_hourly_change_counts", base_dir, ["item_commits"], extra=str(lateness_hours))
-    deadline_s = (1 + lateness_hours) * 3600
-    events = read_stream(spark, base_dir, "item_commits").withWatermark("committed_at", f"{deadline_s + 3 * 3600} seconds")
+    Whether an event is late follows from its own times, so batches only store
+    the narrow event keys with that mark.  No watermark can drop an event before
+    it is counted, and no state grows with a directory.  Copies that arrive in
+    different batches collapse when the keys are counted.  The dropped events
+    per window are written below ``dropped``, a folder for each state of
+    progress."""
+    out = stream_dir(spark, f"stream_hourly_change_counts_{lateness_hours}", base_dir, version=2)
     start = F.date_trunc("hour", "committed_at")
-    kept = F.col("received_at") <= start + F.expr(f"INTERVAL {deadline_s} SECONDS")
-    event = F.struct("commit_id", "item_key")
-    counts = events.groupBy("repository_directory", F.window("committed_at", "1 hour").alias("w")).agg(
-        F.size(F.collect_set(F.when(kept, event))).alias("events"),
-        F.size(F.collect_set(F.when(kept, F.col("item_key")))).alias("items"),
-        F.size(F.collect_set(F.when(~kept, event))).alias("dropped"),
-    )
-
-    def flat(b: DataFrame) -> DataFrame:
-        return b.select("repository_directory", F.col("w.start").alias("window_start"), "events", "items", "dropped")
-
-    run_until_caught_up(counts, batch_writer(f"{out}/changes", flat), f"{out}/checkpoint")
-    schema = counts.select("repository_directory", F.col("w.start").alias("window_start"), "events", "items", "dropped").schema
-    final = latest_by_key(read_batches(spark, f"{out}/changes", schema), ["repository_directory", "window_start"])
-    side = f"{out}/dropped"
-    if not path_exists(spark, side):
-        final.where(F.col("dropped") > 0).select("repository_directory", "window_start", "dropped").write.parquet(side)
-    return final.where(F.col("events") > 0).select(
-        "repository_directory", "window_start", F.col("events").cast("long"), F.col("items").cast("long")
+    late = F.col("received_at") > start + F.expr(f"INTERVAL {1 + lateness_hours} HOURS")
+    events = read_stream(spark, base_dir, "item_commits").select(
+        "repository_directory", start.alias("window_start"), "commit_id", "item_key", late.alias("late")
     )
+    run_until_caught_up(events, batch_writer(f"{out}/events", lambda b: b.distinct()), f"{out}/checkpoint", mode="append")
+    stored = read_batches(spark, f"{out}/events", events.schema)
+    window = ["repository_directory", "window_start"]
+    per_item = stored.drop("batch").distinct().groupBy(*window, "late", "item_key").agg(F.count("*").alias("n"))
+    counts = per_item.groupBy(*window, "late").agg(F.sum("n").alias("events"), F.count("*").alias("items"))
+    progress = stored.agg(F.max("batch")).first()[0]
+    publish_once(counts.where("late").select(*window, F.col("events").alias("dropped")), f"{out}/dropped/through_batch_{progress}")
+    return counts.where("not late").select(*window, "events", "items")
 
 
 def stream_run_status_latest(spark: SparkSession, base_dir: str) -> DataFrame:
     """Latest run (greatest queued_at, then run_id) of every environment, kept
     as a keyed table updated while runs arrive."""
-    out = run_dir(spark, "stream_run_status_latest", base_dir, ["deploy_runs"])
+    out = stream_dir(spark, "stream_run_status_latest", base_dir, version=1)
     runs = read_stream(spark, base_dir, "deploy_runs")
     latest = runs.groupBy("environment").agg(F.max(F.struct("queued_at", "run_id", "status", "finished_at")).alias("top"))
     run_until_caught_up(latest, batch_writer(f"{out}/changes", lambda b: b.select("environment", "top.*")), f"{out}/checkpoint")
@@ -159,33 +143,24 @@ MATCH_WINDOW_HOURS = 24
 def stream_commit_run_matches(spark: SparkSession, base_dir: str, hours: int = MATCH_WINDOW_HOURS) -> DataFrame:
     """Runs queued within ``hours`` after the commit they deploy.
 
-    A stream-stream join of change-feed rows with runs on the commit id and
-    the time range ``committed_at <= queued_at <= committed_at + hours``;
-    watermarks on both sides let Spark drop unmatched rows once the range
-    has passed, so the join state is bounded by the time limit.  A commit's
-    time is its earliest row, kept per commit by a streaming min-aggregation;
-    the final step checks each matched run against that time."""
-    out = run_dir(spark, "stream_commit_run_matches", base_dir, ["item_commits", "deploy_runs"], extra=str(hours))
-    rows = read_stream(spark, base_dir, "item_commits").select("commit_id", "committed_at").withWatermark("committed_at", f"{hours} hours")
-    runs = (
-        read_stream(spark, base_dir, "deploy_runs")
-        .where(F.col("commit_id").isNotNull())
-        .select("run_id", "environment", F.col("commit_id").alias("run_commit"), "queued_at")
-        .withWatermark("queued_at", f"{hours} hours")
-    )
-    joined = rows.join(
-        runs,
-        F.expr(f"commit_id = run_commit AND queued_at >= committed_at AND queued_at <= committed_at + INTERVAL {hours} HOURS"),
-    ).select("run_id", "commit_id", "environment", "queued_at")
-    run_until_caught_up(joined, batch_writer(f"{out}/matches"), f"{out}/checkpoint-join", mode="append")
-    first_seen = read_stream(spark, base_dir, "item_commits").groupBy("commit_id").agg(F.min("committed_at").alias("t"))
-    run_until_caught_up(first_seen, batch_writer(f"{out}/commit_times"), f"{out}/checkpoint-times")
-    matches = read_batches(spark, f"{out}/matches", joined.schema).drop("batch").distinct()
-    times = read_batches(spark, f"{out}/commit_times", first_seen.schema).groupBy("commit_id").agg(F.min("t").alias("t"))
-    checked = matches.join(times, "commit_id").where(
-        (F.col("queued_at") >= F.col("t")) & (F.col("queued_at") <= F.col("t") + F.expr(f"INTERVAL {hours} HOURS"))
-    )
-    return checked.select("run_id", "commit_id", "environment", seconds_between("t", "queued_at").alias("delay_seconds"))
+    Both feeds are read as streams that keep no state: each batch stores its
+    commits' earliest times and its runs as narrow tables.  A commit may reach
+    the feed days after the run that deployed it, so the two are matched over
+    what has been stored, where a late commit still finds its run."""
+    out = stream_dir(spark, "stream_commit_run_matches", base_dir, version=2)
+    rows = read_stream(spark, base_dir, "item_commits").select("commit_id", F.col("committed_at").alias("t"))
+    runs = read_stream(spark, base_dir, "deploy_runs").where("commit_id is not null").select("run_id", "commit_id", "environment", "queued_at")
+
+    def earliest(commits: DataFrame) -> DataFrame:
+        return commits.groupBy("commit_id").agg(F.min("t").alias("t"))
+
+    run_until_caught_up(rows, batch_writer(f"{out}/commits", earliest), f"{out}/checkpoint-commits", mode="append")
+    run_until_caught_up(runs, batch_writer(f"{out}/runs"), f"{out}/checkpoint-runs", mode="append")
+    times = earliest(read_batches(spark, f"{out}/commits", rows.schema))
+    stored = read_batches(spark, f"{out}/runs", runs.schema)
+    within = (F.col("queued_at") >= F.col("t")) & (F.col("queued_at") <= F.col("t") + F.expr(f"INTERVAL {hours} HOURS"))
+    matched = stored.join(times, "commit_id").where(within)
+    return matched.select("run_id", "commit_id", "environment", seconds_between("t", "queued_at").alias("delay_seconds"))
 
 
 # ------------------------------------------------------------ reference SQL
@@ -227,10 +202,9 @@ def deploy_on_run_stream(spark: SparkSession, base_dir: str) -> DataFrame:
     """
     from wharf.operators.fleet import environment_checks, fleet_from_settings, validity
     from wharf.operators.settings import resolve_settings
-    from wharf.sources.release import publish_once
 
     cfg, repo, pub = load(spark, base_dir, "deploy_config", "repo_items", "published_items")
-    tables = ["deploy_runs", "deploy_config", "repo_items", "published_items"]
+    tables = ["deploy_config", "repo_items", "published_items"]
     out = run_dir(spark, "deploy_on_run_stream", base_dir, tables)
     checks_path = f"{out}/checks"
     publish_once(validity(environment_checks(cfg, repo, pub)), checks_path)
