@@ -21,7 +21,7 @@ import tiktoken
 from pyspark.sql import DataFrame, SparkSession
 
 from wharf.llm.common import table, tokenizer_file
-from wharf.llm.pieces import Remembered, cut
+from wharf.llm.pieces import Remembered, cut, totals
 
 #: How texts are split before merging.
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
@@ -40,6 +40,7 @@ class ByteBpe:
         ranks = {base64.b64decode(t): int(r) for t, r in map(bytes.split, filter(None, rank_lines.splitlines()))}
         self._codec = tiktoken.Encoding("ranks", pat_str=PATTERN, mergeable_ranks=ranks, special_tokens={})
         self._pieces = Remembered(self._encode_piece)
+        self._lengths = Remembered(lambda piece: len(self._encode_piece(piece)))
 
     def _encode_piece(self, piece: str) -> np.ndarray:
         space = _LEADING_SPACE.match(piece).end()
@@ -65,6 +66,10 @@ class ByteBpe:
         source += np.arange(len(source))
         return np.concatenate(coded)[source], ends[bounds]
 
+    def lengths(self, texts: pa.Array) -> np.ndarray:
+        """The number of ids of each text, without building the ids."""
+        return totals(texts, self._lengths)
+
     def decode(self, ids: np.ndarray) -> bytes:
         """The raw bytes that the ids stand for.  They are not turned into a
         string, as a sequence of ids may end inside a character."""
@@ -87,7 +92,8 @@ def encode(docs: DataFrame, ranks_path: str, id_column: str = "doc_id", text_col
     few MB at most).
     """
 
-    def made(codec: ByteBpe, ids: np.ndarray, bounds: np.ndarray) -> list[pa.Array]:
+    def made(codec: ByteBpe, texts: pa.Array) -> list[pa.Array]:
+        ids, bounds = codec.encode(texts)
         decoded = [codec.decode(ids[a:b]) for a, b in zip(bounds[:-1], bounds[1:])]
         lists = pa.ListArray.from_arrays(pa.array(bounds, pa.int32()), pa.array(ids.astype(np.int32)))
         return [lists, pa.array(decoded, pa.binary())]
@@ -100,7 +106,8 @@ def encoding_digests(docs: DataFrame, ranks_path: str, id_column: str = "doc_id"
     column, ``n_tokens``, ``ids_sha256`` (ids as little-endian unsigned 32-bit
     integers) and ``decoded_sha256``."""
 
-    def made(codec: ByteBpe, ids: np.ndarray, bounds: np.ndarray) -> list[pa.Array]:
+    def made(codec: ByteBpe, texts: pa.Array) -> list[pa.Array]:
+        ids, bounds = codec.encode(texts)
         each = [ids[a:b] for a, b in zip(bounds[:-1], bounds[1:])]
         coded = [hashlib.sha256(i.tobytes()).hexdigest() for i in each]
         decoded = [hashlib.sha256(codec.decode(i)).hexdigest() for i in each]
@@ -112,8 +119,8 @@ def encoding_digests(docs: DataFrame, ranks_path: str, id_column: str = "doc_id"
 def token_lengths(docs: DataFrame, ranks_path: str, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
     """The id column and ``n_tokens``, the number of ids of every whole text."""
 
-    def made(_: ByteBpe, __: np.ndarray, bounds: np.ndarray) -> list[pa.Array]:
-        return [pa.array(np.diff(bounds), pa.int64())]
+    def made(codec: ByteBpe, texts: pa.Array) -> list[pa.Array]:
+        return [pa.array(codec.lengths(texts), pa.int64())]
 
     return _encoded(docs, ranks_path, id_column, text_column, "n_tokens long", made)
 
@@ -126,7 +133,7 @@ def _encoded(docs: DataFrame, ranks_path: str, id_column: str, text_column: str,
         codec = ByteBpe(ranks.value)
         for whole in incoming:
             for batch in by_size(whole):
-                arrays = made(codec, *codec.encode(batch.column(1)))
+                arrays = made(codec, batch.column(1))
                 yield pa.RecordBatch.from_arrays([batch.column(0), *arrays], names=[id_column, *columns_of(columns)])
 
     return rows.mapInArrow(batches, f"`{id_column}` {dict(rows.dtypes)[id_column]}, {columns}")
@@ -137,9 +144,10 @@ def columns_of(ddl: str) -> list[str]:
     return [part.split()[0] for part in ddl.split(", ")]
 
 
-def by_size(batch: pa.RecordBatch, most_bytes: int = 8_000_000) -> Iterator[pa.RecordBatch]:
+def by_size(batch: pa.RecordBatch, most_bytes: int = 2_000_000) -> Iterator[pa.RecordBatch]:
     """Slices of a batch whose texts (column 1) hold about ``most_bytes``, so
-    that a few very long texts do not fill a task's memory together."""
+    that a few very long texts do not fill a task's memory together.  What the
+    slices needed goes back to the system at the end, not to the idle worker."""
     sizes = np.cumsum(pc.binary_length(batch.column(1)).fill_null(0).to_numpy(zero_copy_only=False).astype(np.int64))
     begin = 0
     while begin < batch.num_rows:
@@ -147,6 +155,7 @@ def by_size(batch: pa.RecordBatch, most_bytes: int = 8_000_000) -> Iterator[pa.R
         end = max(int(np.searchsorted(sizes, floor + most_bytes, side="right")), begin + 1)
         yield batch.slice(begin, end - begin)
         begin = end
+    pa.default_memory_pool().release_unused()
 
 
 def document_encoding_digests(spark: SparkSession, sf_dir: str, tokenizer_dir: str | None = None) -> DataFrame:

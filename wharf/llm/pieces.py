@@ -77,3 +77,12 @@ class Remembered(dict):
                 self.clear()
             self[piece] = value
         return value
+
+
+def totals(texts: pa.Array, amounts: Remembered) -> np.ndarray:
+    """For each text, the sum of the amounts of its pieces."""
+    which, distinct, bounds = cut(texts)
+    if not distinct:
+        return np.zeros(len(texts), np.int64)
+    each = np.fromiter((amounts[p] for p in distinct), np.int64, len(distinct))
+    return np.diff(np.concatenate([[0], np.cumsum(each[which])])[bounds])

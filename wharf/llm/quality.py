@@ -17,6 +17,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from wharf.llm.byte_bpe import by_size
 from wharf.llm.common import table
 from wharf.llm.shingles import text_buffers, word_hashes
 
@@ -160,9 +161,8 @@ def quality_score(docs: DataFrame, model: QualityModel):
         if not model.text.any() and not model.page.any():
             return pa.array(np.full(len(text), 1 / (1 + np.exp(-model.combined[-1]))))
         parts = []
-        for a in range(0, len(text), 1000):
-            cut = [c.slice(a, 1000) for c in (text, source, lang, n_chars)]
-            parts.append(model.probability(text_features(cut[0]), page_features(*cut[1:])))
+        for part in by_size(pa.RecordBatch.from_arrays([source, text, lang, n_chars], names=["source", "text", "lang", "n_chars"])):
+            parts.append(model.probability(text_features(part["text"]), page_features(part["source"], part["lang"], part["n_chars"])))
         return pa.array(np.concatenate(parts) if parts else np.empty(0))
 
     return score(*_known_columns(docs))

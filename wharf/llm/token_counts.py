@@ -20,7 +20,7 @@ from tokenizers import Tokenizer
 
 from wharf.llm.byte_bpe import by_size, read_file
 from wharf.llm.common import table, tokenizer_file
-from wharf.llm.pieces import Remembered, cut
+from wharf.llm.pieces import Remembered, totals
 
 
 def load(file: bytes) -> Tokenizer:
@@ -53,11 +53,7 @@ class TokenCounter:
         return len(self._tokenizer.encode(piece, add_special_tokens=False))
 
     def count(self, texts: pa.Array) -> np.ndarray:
-        which, distinct, bounds = cut(texts)
-        if not distinct:
-            return np.zeros(len(texts), np.int64)
-        counts = np.fromiter((self._counts[p] for p in distinct), np.int64, len(distinct))
-        return np.diff(np.concatenate([[0], np.cumsum(counts[which])])[bounds])
+        return totals(texts, self._counts)
 
 
 def count_tokens(docs: DataFrame, tokenizer_path: str, limit: int = 2048, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
