@@ -2,7 +2,8 @@
 
 Features: environment, build agent, trigger, branch class (main or not),
 whether a commit is named, and the UTC hour and weekday of queueing, all
-one-hot encoded; a regularised logistic regression (Spark MLlib) learns the
+one-hot encoded; environments and agents are hashed into a fixed number of
+buckets first, so the model does not widen with them.  A regularised logistic regression (Spark MLlib) learns the
 failure probability.  Categories unseen in training fall into an extra
 bucket instead of failing the scoring.
 """
@@ -16,14 +17,21 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+#: Buckets for names whose number grows with the data.
+NAME_BUCKETS = 1024
+
 CATEGORICAL = ["environment", "agent", "trigger", "branch_class", "has_commit", "hour", "weekday"]
 
 
+def _name_bucket(name: str):
+    return F.pmod(F.xxhash64(name), F.lit(NAME_BUCKETS)).cast("string").alias(name)
+
+
 def queue_time_features(runs: DataFrame) -> DataFrame:
     return runs.select(
         "run_id",
-        "environment",
-        "agent",
+        _name_bucket("environment"),
+        _name_bucket("agent"),
         "trigger",
         F.when(F.col("branch") == "main", "main").otherwise("other").alias("branch_class"),
         F.col("commit_id").isNotNull().cast("string").alias("has_commit"),

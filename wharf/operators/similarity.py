@@ -6,8 +6,8 @@ Everything runs as column expressions: tokens come from
 and the MinHash values from double hashing ``h1 + i*h2 (mod p)`` of two
 32-bit hashes per shingle, minimised by one hash aggregate.  With ``bands`` bands
 of ``rows`` values a pair of similarity ``J`` becomes a candidate with
-probability ``1 - (1 - J**rows)**bands`` (about 0.9996 at J = 0.8 for the
-defaults, about 0.05 at J = 0.3).
+probability ``1 - (1 - J**rows)**bands`` (about 0.991 at J = 0.8 for the
+defaults, about 0.004 at J = 0.3, so that unrelated texts seldom meet).
 
 Exact copies are collapsed first: texts with an identical shingle set form
 one group, LSH runs on one representative per group, and pairs are expanded
@@ -68,7 +68,7 @@ def near_duplicate_pairs(
     text: str,
     threshold: float = 0.8,
     bands: int = 20,
-    rows: int = 5,
+    rows: int = 7,
 ) -> DataFrame:
     """Pairs ``key_a < key_b`` within one ``group`` whose shingle sets have
     Jaccard similarity >= ``threshold``; returns group, key_a, key_b, similarity."""

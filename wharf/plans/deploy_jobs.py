@@ -144,8 +144,7 @@ def deploy_environment_release(spark: SparkSession, base_dir: str, environment:
     out = run_dir(spark, "deploy_environment_release", base_dir, DEPLOY_TABLES, extra=environment)
     merged = _materialize(fleet.merged, f"{out}/merged")
     fleet = FleetDeploy(settings=fleet.settings, merged=merged)
-    release = f"{out}/release"
-    publish_once(fleet.state().drop("environment"), release)
+    release = publish_once(fleet.state().drop("environment"), f"{out}/release")
     publish_once(fleet.actions(), f"{out}/actions")
     publish_once(fleet.summaries(), f"{out}/summary")
     return spark.read.schema(STATE_SCHEMA).parquet(release)
@@ -155,8 +154,7 @@ def _materialize(df: DataFrame, path: str) -> DataFrame:
     """Write an intermediate result once into the shared folder and read it
     back: later outputs reuse it instead of recomputing the join, and the
     lineage is cut (a lost executor re-reads files, not the whole plan)."""
-    publish_once(df, path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(publish_once(df, path))
 
 
 # ------------------------------------------------------- all environments
@@ -183,8 +181,7 @@ def deploy_all_environments(spark: SparkSession, base_dir: str) -> DataFrame:
     valid = checks.where("valid").select(*resolve_settings(cfg).columns)
     fleet = fleet_from_settings(valid, repo, pub)
     fleet = FleetDeploy(settings=valid, merged=_materialize(fleet.merged, f"{out}/merged"))
-    releases = f"{out}/releases"
-    publish_once(fleet.state(), releases, partition_by=["workspace_id"])
+    releases = publish_once(fleet.state(), f"{out}/releases", partition_by=["workspace_id"])
     # Every deployed workspace with its row count, zero included (an empty
     # state has no partition folder of its own).
     back = spark.read.schema(FLEET_STATE_SCHEMA).parquet(releases)
@@ -323,10 +320,9 @@ def upsert_published_table(spark: SparkSession, base_dir: str) -> DataFrame:
     """
     cfg, repo, pub = load(spark, base_dir, *DEPLOY_TABLES)
     out = run_dir(spark, "upsert_published_table", base_dir, DEPLOY_TABLES)
-    table = f"{out}/table"
     cols = STATE_SCHEMA.fieldNames()
     stored = T.StructType([*STATE_SCHEMA.fields, T.StructField("_live", T.BooleanType())])
-    publish_once(pub.withColumn("_live", F.lit(True)), table, partition_by=["workspace_id"])
+    table = publish_once(pub.withColumn("_live", F.lit(True)), f"{out}/table", partition_by=["workspace_id"])
     current = spark.read.schema(stored).parquet(table).where("_live").select(*cols)
     fleet = plan_fleet(cfg, repo, current)
     state = fleet.state().drop("environment").withColumn("_live", F.lit(True))

@@ -241,12 +241,10 @@ def quarantine_bad_source_rows(spark: SparkSession, base_dir: str) -> DataFrame:
     )
     every = tagged.where(F.col("reason").isNotNull()).select(*REPO_COLUMNS, "reason").unionByName(judged)
     out = run_dir(spark, "quarantine_bad_source_rows", base_dir, ["repo_items"])
-    every_path = f"{out}/judged"
-    publish_once(every, every_path)
-    judged_back = spark.read.parquet(every_path)
+    judged_back = spark.read.parquet(publish_once(every, f"{out}/judged"))
     publish_once(judged_back.where(F.col("reason").isNull()).drop("reason"), f"{out}/clean")
-    publish_once(judged_back.where(F.col("reason").isNotNull()), f"{out}/quarantine")
-    return spark.read.schema(judged_back.schema).parquet(f"{out}/quarantine")
+    quarantine = publish_once(judged_back.where(F.col("reason").isNotNull()), f"{out}/quarantine")
+    return spark.read.schema(judged_back.schema).parquet(quarantine)
 
 
 # ------------------------------------------------------------ reference SQL

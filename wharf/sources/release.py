@@ -1,14 +1,15 @@
 """Release sink: each release is a new Parquet folder that appears whole.
 
 A release is written into a private staging folder next to its final name
-and renamed into place when the write job has committed.  A job that stops
-half way leaves only an unused staging folder; the final name either does
-not exist or holds a complete release.  An existing release is never
-overwritten.
+and renamed into place when the write job has committed.  An object store
+renames by copying file after file, so a stop can leave a part of the release
+under its final name; a marker file, written last, tells a complete release
+from such a part.  An existing folder is never overwritten.
 """
 
 from __future__ import annotations
 
+import itertools
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -31,8 +32,18 @@ def is_folder(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(jpath) and fs.getFileStatus(jpath).isDirectory())
 
 
+#: Written last into a release; Spark's readers skip names that begin with "_".
+MARKER = "_COMPLETE"
+
+
+def is_complete(spark: SparkSession, path: str) -> bool:
+    """Whether a release folder holds all of its files."""
+    return path_exists(spark, f"{path.rstrip('/')}/{MARKER}")
+
+
 def publish_folder(df: DataFrame, out_dir: str, partition_by: list[str] | None = None) -> str:
-    """Write ``df`` as Parquet to ``out_dir`` atomically; raise if it exists."""
+    """Write ``df`` as Parquet to ``out_dir``, its marker last; raise if the
+    folder exists."""
     spark = df.sparkSession
     fs, final = _fs_and_path(spark, out_dir)
     if fs.exists(final):
@@ -48,6 +59,8 @@ def publish_folder(df: DataFrame, out_dir: str, partition_by: list[str] | None =
         fs.mkdirs(parent)
     if fs.exists(final) or not fs.rename(staged, final):
         raise FileExistsError(f"release folder appeared while writing: {out_dir}")
+    _, marker = _fs_and_path(spark, f"{out_dir.rstrip('/')}/{MARKER}")
+    fs.create(marker, False).close()
     return out_dir
 
 
@@ -57,6 +70,9 @@ def write_release(state: DataFrame, out_dir: str) -> str:
 
 
 def read_release(spark: SparkSession, out_dir: str, schema=None) -> DataFrame:
+    """The rows of a release; raise if it is not complete."""
+    if not is_complete(spark, out_dir):
+        raise FileNotFoundError(f"no complete release in {out_dir}")
     reader = spark.read
     if schema is not None:
         reader = reader.schema(schema)
@@ -82,9 +98,16 @@ def input_fingerprint(spark: SparkSession, paths, extra: str = "") -> str:
 
 
 def publish_once(df: DataFrame, out_dir: str, partition_by: list[str] | None = None) -> str:
-    """Publish a folder unless a complete one is already there (rerun safe).
+    """Publish a folder unless a complete one is already there (rerun safe),
+    and return where it is.
 
-    ``df`` is lazy: nothing runs when the folder exists already."""
-    if path_exists(df.sparkSession, out_dir):
-        return out_dir
-    return publish_folder(df, out_dir, partition_by)
+    A part that a stopped run left stays as it is, and the release goes to the
+    first free name ``out_dir-2``, ``out_dir-3`` and so on.  ``df`` is lazy:
+    nothing runs when the release exists already."""
+    spark = df.sparkSession
+    names = itertools.chain([out_dir], (f"{out_dir}-{n}" for n in itertools.count(2)))
+    for path in names:
+        if is_complete(spark, path):
+            return path
+        if not path_exists(spark, path):
+            return publish_folder(df, path, partition_by)

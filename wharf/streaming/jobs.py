@@ -206,9 +206,7 @@ def deploy_on_run_stream(spark: SparkSession, base_dir: str) -> DataFrame:
     cfg, repo, pub = load(spark, base_dir, "deploy_config", "repo_items", "published_items")
     tables = ["deploy_config", "repo_items", "published_items"]
     out = run_dir(spark, "deploy_on_run_stream", base_dir, tables)
-    checks_path = f"{out}/checks"
-    publish_once(validity(environment_checks(cfg, repo, pub)), checks_path)
-    checks = spark.read.parquet(checks_path)
+    checks = spark.read.parquet(publish_once(validity(environment_checks(cfg, repo, pub)), f"{out}/checks"))
     settings_cols = resolve_settings(cfg).columns
     valid = checks.where("valid").select(*settings_cols)
     known = checks.select("environment", "valid")
