@@ -15,8 +15,8 @@ each band, which keeps the number of words per document constant.  A pair at the
 threshold of 0.75 then shares no sketch word with a probability below 1e-7.
 
 Groups of similar documents are never expanded into pairs: within a bucket all
-members are first compared with one of them, and only members that are still in
-different components are compared with each other.
+members are first compared with one of them, then with a few others in turn, and
+only members that are still in different components are compared with each other.
 """
 
 from __future__ import annotations
@@ -43,6 +43,9 @@ TINY = 32
 PARITY = 16
 #: Bands whose parity bits cover every shingle; later ones are thinned, too.
 FULL_BANDS = 2
+#: Further members of a bucket that all others are compared with, one by one,
+#: before those that are still apart are compared with each other.
+HUB_ROUNDS = 1
 
 _SKETCH = "doc_id long, own boolean, n_shingles long, content binary, band int, members int, words array<long>, " + ", ".join(
     f"p{i} long" for i in range(PARITY)
@@ -135,6 +138,15 @@ def verify(pairs: DataFrame, docs: DataFrame) -> DataFrame:
     return links
 
 
+def _still_apart(members: DataFrame, links: DataFrame) -> tuple[DataFrame, str]:
+    """``members(word, doc_id, s)`` of the buckets that hold more than one
+    component of ``links``, with their components; staged."""
+    found = connected_components(links).withColumnRenamed("node", "doc_id")
+    placed = members.select("word", "doc_id", "s").join(found, "doc_id", "left").withColumn("component", F.coalesce("component", "doc_id"))
+    mixed = placed.groupBy("word").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low < high").select("word")
+    return stage(placed.join(mixed, "word").select("word", "doc_id", "component", "s"), "near_duplicates")
+
+
 def near_duplicate_groups(docs: DataFrame) -> DataFrame:
     """The group of similar documents that each document belongs to.
 
@@ -163,18 +175,23 @@ def near_duplicate_groups(docs: DataFrame) -> DataFrame:
     spokes = spokes.join(b, ["b", "in_band"]).join(a, ["a", "in_band"]).where(_may_link("x", "y")).select("a", "b").distinct()
     links = verify(stage(spokes, "near_duplicates")[0], docs)
 
-    # Members of one bucket that the hubs have not joined meet each other.
-    found = connected_components(links)
-    placed = shared.join(found.withColumnRenamed("node", "doc_id"), "doc_id", "left").withColumn("component", F.coalesce("component", "doc_id"))
-    mixed = placed.groupBy("word").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low < high").select("word")
-    open_members = placed.join(mixed, "word").join(bits, ["doc_id", "band"])
-    members, members_path = stage(open_members.select("word", "doc_id", "component", F.struct(*fields).alias("s")), "near_duplicates")
+    # Members that their hub has not joined meet other hubs, then each other.
+    members, members_path = _still_apart(shared.join(bits.select("doc_id", "band", F.struct(*fields).alias("s")), ["doc_id", "band"]), links)
+    unstage(spark, shared_path)
+    for turn in range(HUB_ROUNDS):
+        hub = F.min_by(F.struct("doc_id", "component", "s"), F.xxhash64("doc_id", "word", F.lit(turn)))
+        hubs = members.groupBy("word").agg(hub.alias("h")).select("word", F.col("h.doc_id").alias("b"), F.col("h.component").alias("cb"), F.col("h.s").alias("y"))
+        met = members.withColumnRenamed("s", "x").join(hubs, "word").where((F.col("component") != F.col("cb")) & _may_link("x", "y"))
+        spokes = met.select(F.least("doc_id", "b").alias("a"), F.greatest("doc_id", "b").alias("b")).distinct()
+        links = links.union(verify(stage(spokes, "near_duplicates")[0], docs))
+        fewer, fewer_path = _still_apart(members, links)
+        unstage(spark, members_path)
+        members, members_path = fewer, fewer_path
     x = members.select("word", F.col("doc_id").alias("a"), F.col("component").alias("ca"), F.col("s").alias("x"))
     y = members.select("word", F.col("doc_id").alias("b"), F.col("component").alias("cb"), F.col("s").alias("y"))
     crossing = x.join(y, (x["word"] == y["word"]) & (F.col("a") < F.col("b")) & (F.col("ca") != F.col("cb")) & _may_link("x", "y"))
     more = verify(stage(crossing.select("a", "b").distinct(), "near_duplicates")[0], docs)
-    for path in (shared_path, members_path):
-        unstage(spark, path)
+    unstage(spark, members_path)
 
     # Rows of one doc_id with different texts belong together, too.
     repeated = own.join(nodes, "content").where("doc_id != node").select(F.col("node").alias("a"), F.col("doc_id").alias("b"))
