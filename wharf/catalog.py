@@ -55,6 +55,7 @@ JOBS = {
     "runs_without_known_commit": rj.runs_without_known_commit,
     "approx_run_duration_percentiles": rj.approx_run_duration_percentiles,
     "failure_streaks": rj.failure_streaks,
+    "failure_suspect_commits": rj.failure_suspect_commits,
     "overlapping_runs": rj.overlapping_runs,
     "commit_to_deploy_latency": rj.commit_to_deploy_latency,
     "stale_environments": rj.stale_environments,
@@ -126,6 +127,7 @@ REFERENCE_SQL = {
     "unknown_environment_runs": rj.UNKNOWN_ENVIRONMENT_RUNS_SQL,
     "runs_without_known_commit": rj.RUNS_WITHOUT_KNOWN_COMMIT_SQL,
     "failure_streaks": rj.FAILURE_STREAKS_SQL,
+    "failure_suspect_commits": rj.FAILURE_SUSPECT_COMMITS_SQL,
     "overlapping_runs": rj.OVERLAPPING_RUNS_SQL,
     "commit_to_deploy_latency": rj.COMMIT_TO_DEPLOY_LATENCY_SQL,
     "stale_environments": rj.STALE_ENVIRONMENTS_SQL,

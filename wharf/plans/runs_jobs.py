@@ -250,8 +250,55 @@ def incremental_changes_since_last_deploy(spark: SparkSession, base_dir: str) ->
     return j.where(keep).select("environment", "item_type", "item_key", "change_kind", "committed_at")
 
 
+def failure_suspect_commits(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Main-branch commits between a succeeded run and the failure right after
+    it, as suspects for that failure; a failure without any has one row with a
+    null commit.
+
+    Runs follow each other, so the spans of one environment do not overlap and
+    a commit meets one of them at most.  Spans are split by day and joined to
+    commits on (directory, day).
+    """
+    cfg, c, r = load(spark, base_dir, "deploy_config", "item_commits", "deploy_runs")
+    envs = cfg.where(F.col("repository_directory").isNotNull()).select("environment", "repository_directory")
+    done = r.where(F.col("status").isin(FINISHED)).select("environment", "run_id", "queued_at", "status").join(envs, "environment")
+    seq = ordered_sequence(done, ["environment"], RUN_ORDER, F.date_trunc("day", "queued_at"), prev=["run_id", "queued_at", "status"])
+    breaks = seq.where((F.col("status") == "failed") & (F.col("prev_status") == "succeeded")).select(
+        "environment", "repository_directory", F.col("run_id").alias("failed_run_id"), F.col("prev_run_id").alias("last_good_run_id"),
+        F.col("prev_queued_at").alias("lo"), F.col("queued_at").alias("hi"),
+    )
+    spans = breaks.select("failed_run_id", "repository_directory", "lo", "hi", F.explode(F.sequence(utc_day("lo"), utc_day("hi"))).alias("day"))
+    commits = main_events(c).where(F.col("commit_id").isNotNull()).groupBy("repository_directory", "commit_id").agg(
+        F.min("committed_at").alias("committed_at"), F.count_distinct("item_key").alias("items")
+    )
+    suspects = (
+        spans.join(commits.withColumn("day", utc_day("committed_at")), ["repository_directory", "day"])
+        .where((F.col("committed_at") > F.col("lo")) & (F.col("committed_at") <= F.col("hi")))
+        .select("failed_run_id", "commit_id", "committed_at", "items")
+    )
+    return breaks.join(suspects, "failed_run_id", "left").select(
+        "environment", "failed_run_id", "last_good_run_id", "commit_id", "committed_at", F.coalesce("items", F.lit(0)).cast("long").alias("items")
+    )
+
+
 # ------------------------------------------------------------ reference SQL
 
+FAILURE_SUSPECT_COMMITS_SQL = """
+WITH runs AS (
+  SELECT r.environment, c.repository_directory, r.run_id, r.queued_at, r.status,
+         lag(r.run_id) OVER w AS good_id, lag(r.queued_at) OVER w AS good_at, lag(r.status) OVER w AS before
+  FROM deploy_runs r JOIN deploy_config c ON c.environment = r.environment AND c.repository_directory IS NOT NULL
+  WHERE r.status IN ('succeeded', 'failed')
+  WINDOW w AS (PARTITION BY r.environment ORDER BY r.queued_at, r.run_id)),
+commits AS (
+  SELECT repository_directory, commit_id, min(committed_at) AS committed_at, count(DISTINCT item_key) AS items
+  FROM item_commits WHERE branch = 'main' AND commit_id IS NOT NULL GROUP BY 1, 2)
+SELECT r.environment, r.run_id AS failed_run_id, r.good_id AS last_good_run_id, c.commit_id, c.committed_at, coalesce(c.items, 0) AS items
+FROM runs r LEFT JOIN commits c
+  ON c.repository_directory = r.repository_directory AND c.committed_at > r.good_at AND c.committed_at <= r.queued_at
+WHERE r.status = 'failed' AND r.before = 'succeeded'
+"""
+
 DURATION_SQL = "(epoch_us(finished_at) - epoch_us(started_at)) / 1e6"
 
 RUN_DURATION_STATS_SQL = f"""
