@@ -37,6 +37,7 @@ JOBS = {
     "late_commit_events": cj.late_commit_events,
     "latest_definitions_from_commits": cj.latest_definitions_from_commits,
     "snapshot_as_of_time": cj.snapshot_as_of_time,
+    "refresh_source_snapshot": cj.refresh_source_snapshot,
     "item_version_history": cj.item_version_history,
     "change_activity_daily": cj.change_activity_daily,
     "change_activity_cube": cj.change_activity_cube,
@@ -112,6 +113,7 @@ REFERENCE_SQL = {
     "late_commit_events": cj.LATE_COMMIT_EVENTS_SQL,
     "latest_definitions_from_commits": cj.LATEST_DEFINITIONS_FROM_COMMITS_SQL,
     "snapshot_as_of_time": cj.SNAPSHOT_AS_OF_TIME_SQL,
+    "refresh_source_snapshot": cj.REFRESH_SOURCE_SNAPSHOT_SQL,
     "item_version_history": cj.ITEM_VERSION_HISTORY_SQL,
     "change_activity_daily": cj.CHANGE_ACTIVITY_DAILY_SQL,
     "change_activity_cube": cj.CHANGE_ACTIVITY_CUBE_SQL,

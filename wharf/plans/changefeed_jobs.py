@@ -14,6 +14,7 @@ from wharf.operators.changefeed import (
     current_items,
     dedupe_events,
     item_sequence,
+    latest_per_item,
     main_events,
 )
 from wharf.operators.sequence import ordered_sequence
@@ -58,6 +59,26 @@ def snapshot_as_of_time(spark: SparkSession, base_dir: str, at: dt.datetime = SN
     return current_items(known)
 
 
+def refresh_source_snapshot(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The repository snapshot after its main-branch change feed.
+
+    Only an item's last event counts, and only when it is newer than every
+    snapshot row of the item: a delete removes those rows, any other change
+    puts one row in their place.  Binding, revision and logical id come from
+    ``item_revisions``.  All other rows stay, repeats and null keys included;
+    applying the feed again changes nothing.
+    """
+    repo, c, revisions = load(spark, base_dir, "repo_items", "item_commits", "item_revisions")
+    newest = repo.groupBy(*ITEM).agg(F.max("committed_at").alias("newest"))
+    last = latest_per_item(main_events(c), ["change_kind", "display_name", "definition", "commit_id", "committed_at"])
+    known = F.coalesce(F.col("newest") >= F.col("committed_at"), F.lit(False))
+    changes = last.join(newest, ITEM, "left").where(~known).drop("newest")
+    # Redelivered events repeat their revision row.
+    extra = revisions.groupBy("commit_id", "item_key").agg(F.max(F.struct("logical_id", "depends_on", "revision")).alias("r"))
+    put = changes.where(~F.col("change_kind").eqNullSafe("deleted")).join(extra, ["commit_id", "item_key"], "left").select("*", "r.*")
+    return repo.join(changes.select(*ITEM), ITEM, "left_anti").select(*repo.columns).union(put.select(*repo.columns))
+
+
 def item_version_history(spark: SparkSession, base_dir: str) -> DataFrame:
     """Validity intervals of every main-branch item version."""
     (c,) = load(spark, base_dir, "item_commits")
@@ -222,6 +243,24 @@ SNAPSHOT_AS_OF_TIME_SQL = LATEST_MAIN_SQL.format(
     extra="AND committed_at <= TIMESTAMPTZ '2026-04-01 00:00:00+00' AND received_at <= TIMESTAMPTZ '2026-04-01 00:00:00+00'",
 )
 
+REFRESH_SOURCE_SNAPSHOT_SQL = """
+WITH last AS (
+  SELECT * FROM item_commits WHERE branch = 'main'
+  QUALIFY row_number() OVER (PARTITION BY repository_directory, item_type, item_key
+                             ORDER BY committed_at DESC, received_at DESC, commit_id DESC) = 1),
+changes AS (
+  SELECT * FROM last l WHERE NOT EXISTS (
+    SELECT 1 FROM repo_items r WHERE r.repository_directory = l.repository_directory AND r.item_type = l.item_type
+      AND r.item_key = l.item_key AND r.committed_at >= l.committed_at))
+SELECT * FROM repo_items r WHERE NOT EXISTS (
+  SELECT 1 FROM changes l WHERE r.repository_directory = l.repository_directory AND r.item_type = l.item_type AND r.item_key = l.item_key)
+UNION ALL
+SELECT l.repository_directory, l.item_type, l.item_key, v.logical_id, l.display_name, l.definition, v.depends_on, v.revision,
+       l.commit_id, l.committed_at
+FROM changes l LEFT JOIN (SELECT DISTINCT * FROM item_revisions) v ON v.commit_id = l.commit_id AND v.item_key = l.item_key
+WHERE l.change_kind IS DISTINCT FROM 'deleted'
+"""
+
 ITEM_VERSION_HISTORY_SQL = """
 WITH e AS (SELECT DISTINCT * FROM item_commits WHERE branch = 'main'),
 w AS (

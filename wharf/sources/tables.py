@@ -1,4 +1,4 @@
-"""Declared schemas of the five tables and a reader that enforces them.
+"""Declared schemas of the tables and a reader that enforces them.
 
 Every table is one Parquet dataset ``<base_dir>/<name>.parquet``.  Reading
 with the declared schema (instead of inferring it) keeps plans stable and
@@ -51,6 +51,13 @@ SCHEMAS: dict[str, T.StructType] = {
         T.StructField("committed_at", T.TimestampType()),
         T.StructField("received_at", T.TimestampType()),
     ]),
+    "item_revisions": T.StructType([
+        T.StructField("commit_id", T.StringType()),
+        T.StructField("item_key", T.LongType()),
+        T.StructField("logical_id", T.StringType()),
+        T.StructField("depends_on", T.LongType()),
+        T.StructField("revision", T.IntegerType()),
+    ]),
     "deploy_runs": T.StructType([
         T.StructField("run_id", T.LongType()),
         T.StructField("environment", T.StringType()),
