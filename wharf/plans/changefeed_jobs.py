@@ -110,7 +110,9 @@ def change_activity_cube(spark: SparkSession, base_dir: str) -> DataFrame:
     """Event counts over every grouping set of (item type, change kind, branch class)."""
     (c,) = load(spark, base_dir, "item_commits")
     ev = dedupe_events(c).withColumn("branch_class", F.when(main_branch(), "main").otherwise("feature"))
-    return ev.cube("item_type", "change_kind", "branch_class").agg(F.count(F.lit(1)).alias("events"))
+    # Counted first, so that the grouping sets multiply a few counts, not the events.
+    sides = ["item_type", "change_kind", "branch_class"]
+    return ev.groupBy(*sides).agg(F.count(F.lit(1)).alias("n")).cube(*sides).agg(F.sum("n").alias("events"))
 
 
 def item_change_intervals(spark: SparkSession, base_dir: str) -> DataFrame:
