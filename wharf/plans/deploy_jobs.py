@@ -157,6 +157,12 @@ def _materialize(df: DataFrame, path: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(publish_once(df, path))
 
 
+def _by_workspace(df: DataFrame) -> DataFrame:
+    """Rows of a workspace together before a write partitioned by workspace, so
+    that a task opens few folders; adaptive execution splits large workspaces."""
+    return df.hint("rebalance", "workspace_id")
+
+
 # ------------------------------------------------------- all environments
 
 def _fleet(spark: SparkSession, base_dir: str, switches=None) -> FleetDeploy:
@@ -181,7 +187,7 @@ def deploy_all_environments(spark: SparkSession, base_dir: str) -> DataFrame:
     valid = checks.where("valid").select(*resolve_settings(cfg).columns)
     fleet = fleet_from_settings(valid, repo, pub)
     fleet = FleetDeploy(settings=valid, merged=_materialize(fleet.merged, f"{out}/merged"))
-    releases = publish_once(fleet.state(), f"{out}/releases", partition_by=["workspace_id"])
+    releases = publish_once(_by_workspace(fleet.state()), f"{out}/releases", partition_by=["workspace_id"])
     # Every deployed workspace with its row count, zero included (an empty
     # state has no partition folder of its own).
     back = spark.read.schema(FLEET_STATE_SCHEMA).parquet(releases)
@@ -322,7 +328,7 @@ def upsert_published_table(spark: SparkSession, base_dir: str) -> DataFrame:
     out = run_dir(spark, "upsert_published_table", base_dir, DEPLOY_TABLES)
     cols = STATE_SCHEMA.fieldNames()
     stored = T.StructType([*STATE_SCHEMA.fields, T.StructField("_live", T.BooleanType())])
-    table = publish_once(pub.withColumn("_live", F.lit(True)), f"{out}/table", partition_by=["workspace_id"])
+    table = publish_once(_by_workspace(pub.withColumn("_live", F.lit(True))), f"{out}/table", partition_by=["workspace_id"])
     current = spark.read.schema(stored).parquet(table).where("_live").select(*cols)
     fleet = plan_fleet(cfg, repo, current)
     state = fleet.state().drop("environment").withColumn("_live", F.lit(True))
@@ -332,7 +338,7 @@ def upsert_published_table(spark: SparkSession, base_dir: str) -> DataFrame:
     )
     staged = _materialize(state.unionByName(tombstones), f"{out}/staged")
     (
-        staged.write.mode("overwrite")
+        _by_workspace(staged).write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy("workspace_id")
         .parquet(table)
