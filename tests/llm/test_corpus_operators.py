@@ -244,3 +244,47 @@ def test_license_notices(spark, no_docs):
     assert [(r.doc_id, r.license) for r in found] == [(0, "MIT"), (1, "MIT"), (2, "GPL-3.0")]
     assert texts[0][found[0].start : found[0].end] == notice
     assert licenses.scan_licenses(no_docs).count() == 0
+
+
+def test_sibling_licenses_are_told_apart(spark):
+    # Notices as projects use them, put together for this test.
+    header = "This program is free software; you can redistribute it and/or modify\n * it under the terms of the GNU {} Public License as published by\n * the Free Software Foundation; either version {} of the License, or\n * (at your option) any later version."
+    clauses = (
+        "Redistribution and use in source and binary forms, with or without modification, are permitted provided that the following conditions are met: "
+        "1. Redistributions of source code must retain the above copyright notice, this list of conditions and the following disclaimer. "
+        "2. Redistributions in binary form must reproduce the above copyright notice, this list of conditions and the following disclaimer in the documentation. "
+    )
+    third = "3. Neither the name of the copyright holder nor the names of its contributors may be used to endorse or promote products derived from this software. "
+    disclaimer = "THIS SOFTWARE IS PROVIDED BY THE COPYRIGHT HOLDERS AS IS. "
+    use = "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby granted"
+    mit = next(t for n, t in licenses.TEMPLATES if n == "MIT" and len(t) > 100) + ", and to permit persons to whom the Software is furnished to do so"
+    under = "you may not use this file except in compliance with the License. You may obtain a copy of the License at "
+    cases = [
+        (header.format("General", 2), {"GPL-2.0-or-later"}),
+        (header.format("General", 3), {"GPL-3.0-or-later"}),
+        (header.format("Lesser General", 2.1), {"LGPL-2.1-or-later"}),
+        (header.format("Lesser General", 3), {"LGPL-3.0-or-later"}),
+        (header.format("Affero General", 3), {"AGPL-3.0-or-later"}),
+        (header.format("General", 2) + "\n" + header.format("Lesser General", 2.1), {"GPL-2.0-or-later", "LGPL-2.1-or-later"}),
+        ("It is licensed under the GNU General Public License, version 2.", {"GPL-2.0"}),
+        ("It is licensed under the GNU General Public License, version 1.", {"GPL-1.0"}),
+        (clauses + disclaimer, {"BSD-2-Clause"}),
+        (clauses + third + disclaimer, {"BSD-3-Clause"}),
+        (clauses + disclaimer + "\n" + clauses + third + disclaimer, {"BSD-2-Clause", "BSD-3-Clause"}),
+        (clauses.partition("1.")[0], {"LicenseRef-BSD"}),
+        (use + ", provided that the above copyright notice and this permission notice appear in all copies.", {"ISC"}),
+        (use + ". THE SOFTWARE IS PROVIDED AS IS", {"0BSD"}),
+        (mit + ", subject to the following conditions:", {"MIT"}),
+        (mit + ". THE SOFTWARE IS PROVIDED AS IS", {"MIT-0"}),
+        ('Licensed under the Apache License, Version 2.0 (the "License"); ' + under + "http://www.apache.org/licenses/LICENSE-2.0", {"Apache-2.0"}),
+        ("The contents of this file are subject to the Mozilla Public License Version 1.1; " + under + "http://www.mozilla.org/MPL/", {"MPL-1.1"}),
+        ("Licensed under the Educational Community License, Version 2.0; " + under + "http://www.osedu.org/licenses/ECL-2.0", set()),
+        ("This work is licensed under a Creative Commons Attribution-ShareAlike 4.0 International License.", {"CC-BY-SA-4.0"}),
+        ("This work is licensed under the Creative Commons Attribution-NonCommercial-NoDerivs 3.0 Unported License.", {"CC-BY-NC-ND-3.0"}),
+        ("This work is licensed under a Creative Commons Attribution 4.0 International License.", {"CC-BY-4.0"}),
+        ("Licensed under CC BY-NC-SA 4.0.", {"CC-BY-NC-SA-4.0"}),
+        ("The author has waived all copyright and related or neighboring rights to this work.", {"CC0-1.0"}),
+    ]
+    rows = spark.createDataFrame([(i, t) for i, (t, _) in enumerate(cases)], "doc_id long, text string")
+    found = {(r.doc_id, r.license) for r in licenses.scan_licenses(rows).collect()}
+    assert found == {(i, name) for i, (_, names) in enumerate(cases) for name in names}

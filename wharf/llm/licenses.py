@@ -4,13 +4,18 @@ Overlapping windows of a text are compared with license templates by MinHash:
 a window that holds a template shares at least one of its minima with it, with
 a probability of at least ``CERTAINTY``.  The windows found are then checked for
 the share of the template's word shingles that they really contain.
+
+Licenses of one family share most of their notice.  The words that tell them
+apart (version, Affero, Lesser, further clauses) are read from the notice found
+and name the license; a notice without them is no match.
 """
 
 from __future__ import annotations
 
 import math
 import re
-from collections.abc import Iterator
+from collections import Counter
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -32,16 +37,102 @@ TEMPLATES = [
     ("MIT", "Licensed under the MIT License"),
     ("MIT", 'Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated documentation files (the "Software"), to deal in the Software without restriction, including without limitation the rights to use, copy, modify, merge, publish, distribute, sublicense, and/or sell copies of the Software'),
     ("ISC", "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby granted, provided that the above copyright notice and this permission notice appear in all copies"),
+    ("0BSD", "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby granted"),
     ("BSD-3-Clause", "Redistribution and use in source and binary forms, with or without modification, are permitted provided that the following conditions are met"),
-    ("GPL-3.0", "licensed under the GNU General Public License, version 3"),
-    ("GPL-3.0", "it under the terms of the GNU General Public License as published by the Free Software Foundation, either version 3 of the License, or (at your option) any later version"),
-    ("GPL-2.0", "licensed under the GNU General Public License, version 2"),
+    ("GPL-2.0", "it under the terms of the GNU General Public License version 2 as published by the Free Software Foundation"),
     ("MPL-2.0", "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0"),
+    ("MPL-1.1", "The contents of this file are subject to the Mozilla Public License Version 1.1"),
+    ("EPL-2.0", "made available under the terms of the Eclipse Public License 2.0"),
+    ("EPL-1.0", "made available under the terms of the Eclipse Public License v1.0"),
+    ("BSL-1.0", "Distributed under the Boost Software License, Version 1.0"),
+    ("Zlib", "Permission is granted to anyone to use this software for any purpose, including commercial applications, and to alter it and redistribute it freely"),
+    ("Unlicense", "This is free and unencumbered software released into the public domain"),
+    ("CC0-1.0", "Licensed under CC0 1.0 Universal"),
+    ("CC0-1.0", "dedicated all copyright and related and neighboring rights to this software to the public domain worldwide"),
+    ("CC0-1.0", "waived all copyright and related or neighboring rights to this work"),
     ("CC-BY-4.0", "licensed under a Creative Commons Attribution 4.0 International License"),
+    ("CC-BY-4.0", "licensed under a Creative Commons Attribution"),
+    ("CC-BY-4.0", "licensed under the Creative Commons Attribution"),
     ("CC-BY-NC-4.0", "Licensed under CC BY-NC 4.0"),
     ("CC-BY-SA-4.0", "Licensed under CC BY-SA 4.0"),
     ("CC-BY-4.0", "Licensed under CC BY 4.0"),
+    *((f"CC-BY-{more}", f"Licensed under CC BY-{more}") for more in ("NC", "SA", "ND", "4", "3", "2", "1")),
 ]
+for _name, _title, _version in [
+    ("GPL-3.0", "General", "3"),
+    ("GPL-2.0", "General", "2"),
+    ("LGPL-3.0", "Lesser General", "3"),
+    ("LGPL-2.1", "Lesser General", "2.1"),
+    ("LGPL-2.0", "Library General", "2"),
+    ("AGPL-3.0", "Affero General", "3"),
+]:
+    TEMPLATES += [
+        (_name, f"licensed under the GNU {_title} Public License, version {_version}"),
+        (f"{_name}-or-later", f"it under the terms of the GNU {_title} Public License as published by the Free Software Foundation, either version {_version} of the License, or (at your option) any later version"),
+    ]
+
+#: Words read before and after a notice for those that tell siblings apart;
+#: the clauses of the longest BSD license fit in.
+BEFORE, AFTER = 2, 250
+
+_GNU = re.compile(r"(?:\b(affero|lesser|library) )?\bgeneral public license(?: \S+){0,10}? v(?:ersion)? ?(\d)\b(?: (\d)\b)?(?P<later>(?: \S+){0,8}? (?:any later version|or later|or newer)\b)?")
+_CC = re.compile(r"\b(?:creative commons attribution|cc by)((?: (?:nc|non ?commercial|sa|share ?alike|nd|no ?deriv\w*))*)(?: license)?(?: version| v)? v?(\d) (\d)\b")
+_PUBLIC = re.compile(r"\b(mozilla|eclipse) public license(?: version| v)? v?(\d) (\d)\b")
+
+
+def _apache(words: str) -> str | None:
+    """Other licenses share the notice up to the address of their text."""
+    before, _, address = words.partition("license at ")
+    return "Apache-2.0" if "apache" in before + " ".join(address.split(" ")[:4]) else None
+
+
+def _gnu(words: str) -> str | None:
+    if not (found := _GNU.search(words)):
+        return None
+    kind = {None: "GPL", "affero": "AGPL"}.get(found[1], "LGPL")
+    minor = found[3] if kind == "LGPL" and found[2] == "2" and found[3] else "0"
+    return f"{kind}-{found[2]}.{minor}" + ("-or-later" if found["later"] else "")
+
+
+def _creative_commons(words: str) -> str | None:
+    if not (found := _CC.search(words)):
+        return None
+    terms = found[1].replace(" ", "")
+    more = [short for short, sign in (("NC", "nc|noncommercial"), ("ND", "nd|noderiv"), ("SA", "sa|sharealike")) if re.search(sign, terms)]
+    return "-".join(["CC-BY", *more, f"{found[2]}.{found[3]}"])
+
+
+def _public(words: str) -> str | None:
+    found = _PUBLIC.search(words)
+    return found and f"{found[1][0].upper()}PL-{found[2]}.{found[3]}"
+
+
+def _bsd(words: str) -> str:
+    clauses = words.split("software is provided")[0]
+    for name, sign in (
+        ("Apache-1.1", "end user documentation included with the redistribution"),
+        ("BSD-4-Clause", "advertising materials mentioning"),
+        ("BSD-3-Clause", "endorse or promote"),
+        ("BSD-2-Clause", "in binary form must reproduce"),
+    ):
+        if sign in clauses:
+            return name
+    # The text ends before the clauses; SPDX has no name for that.
+    return "LicenseRef-BSD"
+
+
+#: By the first part of a template's license: names the license from the words
+#: of a notice, or gives None where the telling words are missing.
+SIBLINGS: dict[str, Callable[[str], str | None]] = {
+    "Apache": _apache,
+    "MIT": lambda words: "MIT-0" if words.partition("furnished to do so ")[2].startswith("the software is") else "MIT",
+    "ISC": lambda words: "0BSD" if words.partition("hereby granted ")[2].startswith("the software is") else "ISC",
+    "GPL": _gnu,
+    "CC": _creative_commons,
+    "MPL": _public,
+    "BSD": _bsd,
+}
+SIBLINGS |= {"0BSD": SIBLINGS["ISC"], "LGPL": _gnu, "AGPL": _gnu, "EPL": _public}
 
 _WORD = re.compile(rb"[0-9A-Za-z\x80-\xff]+")
 _CODE = np.zeros(256, np.uint64)
@@ -83,6 +174,24 @@ def _shingles(words: np.ndarray) -> np.ndarray:
     return mix(out)
 
 
+def _tightest(found: list[tuple[int, tuple]]) -> tuple[int, int]:
+    """First and last place of the shortest run of ``(place, shingle)`` that
+    holds every shingle in ``found``; the first one of equals."""
+    missing, inside, first = len({s for _, s in found}), Counter(), 0
+    best = (found[0][0], found[-1][0])
+    for last, shingle in found:
+        inside[shingle] += 1
+        missing -= inside[shingle] == 1
+        while not missing:
+            place, dropped = found[first]
+            if last - place < best[1] - best[0]:
+                best = (place, last)
+            inside[dropped] -= 1
+            missing += not inside[dropped]
+            first += 1
+    return best
+
+
 class LicenseScanner:
     """Finds templates ``(license, text)`` of five words or more in texts."""
 
@@ -122,16 +231,26 @@ class LicenseScanner:
             end = min(end, offsets[text_no + 1])
             window = data[starts[at] : end].tobytes()
             found = word_list(window)
-            hits = [i for i in range(len(found) - WIDTH + 1) if tuple(found[i : i + WIDTH]) in wanted]
-            share = len({tuple(found[i : i + WIDTH]) for i in hits}) / len(wanted)
+            hits = [(i, s) for i in range(len(found) - WIDTH + 1) if (s := tuple(found[i : i + WIDTH])) in wanted]
+            share = len({s for _, s in hits}) / len(wanted)
+            if share < CONTAINMENT:
+                continue
+            first, last = _tightest(hits)
+            if tell := SIBLINGS.get(name.split("-")[0]):
+                around = max(at + first - BEFORE, bounds[text_no]), min(at + last + WIDTH + AFTER, bounds[text_no + 1])
+                stop = starts[around[1]] if around[1] < len(starts) else len(data)
+                notice = word_list(data[starts[around[0]] : min(stop, offsets[text_no + 1])].tobytes())
+                name = tell(b" ".join(notice).decode())
             key = (text_no, name)
-            if share >= CONTAINMENT and share > best.get(key, (0,))[0]:
+            # Of equally good matches the first one counts, then the longest template.
+            rank = (share, -int(at + first), len(wanted))
+            if name and (key not in best or rank > best[key][0]):
                 spans = [m.span() for m in _WORD.finditer(window)]
                 place = starts[at] - offsets[text_no]
-                best[key] = (share, place + spans[hits[0]][0], place + spans[hits[-1] + WIDTH - 1][1])
+                best[key] = (rank, place + spans[first][0], place + spans[last + WIDTH - 1][1])
         out = []
         taken: list[tuple[int, int, int]] = []
-        for (text_no, name), (share, begin, end) in sorted(best.items(), key=lambda match: (match[0][0], -match[1][0], match[0][1])):
+        for (text_no, name), ((share, *_), begin, end) in sorted(best.items(), key=lambda match: (match[0][0], -match[1][0][0], match[0][1])):
             if any(t == text_no and begin < e and b < end for t, b, e in taken):
                 continue
             taken = [x for x in taken if x[0] == text_no] + [(text_no, begin, end)]
