@@ -148,6 +148,16 @@ def test_packing_keeps_all_tokens_and_no_conflicts(docs, no_docs):
     assert packing.pack_documents(no_docs, path).count() == 0
 
 
+def test_packing_keeps_near_duplicates_apart(spark, tmp_path):
+    # Two similar texts of different sources, a third one, and blank copies.
+    texts = [" ".join(BASE), edited(BASE, 60), " ".join(WORDS[200:300]), " \n ", " \n "]
+    rows = [(i, t, f"s{i}") for i, t in enumerate(texts)]
+    spark.createDataFrame(rows, "doc_id long, text string, source string").write.parquet(str(tmp_path / "documents.parquet"))
+    bins = {r.doc_id: r.bin for r in packing.document_bins(spark, str(tmp_path)).collect()}
+    assert len(bins) == len(texts) and bins[0] != bins[1] and bins[3] != bins[4]
+    assert len(set(bins.values())) == 2
+
+
 def test_best_fit_takes_the_tightest_compatible_bin():
     # Rooms of 4 and 3 are open when the item of 3 comes; the tighter one conflicts.
     assert packing.best_fit([7, 6, 3], [1, 2, 1], [0, 0, 0], 10) == [0, 1, 1]

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from wharf.llm.byte_bpe import token_lengths
 from wharf.llm.common import ascii_lower, table, tokenizer_file
+from wharf.llm.near_duplicates import near_duplicate_groups
 from wharf.session import stage
 
 #: Documents that are packed together; memory of a task, not a limit on input.
@@ -96,17 +97,27 @@ def pack(items: DataFrame, capacity: int = 2048) -> DataFrame:
     return items.groupBy(shard.alias("shard")).applyInPandas(packed, schema)
 
 
-def pack_documents(docs: DataFrame, ranks_path: str, capacity: int = 2048) -> DataFrame:
+def pack_documents(docs: DataFrame, ranks_path: str, capacity: int = 2048, groups: DataFrame | None = None) -> DataFrame:
     """Pack whole documents by their byte-level BPE tokens; copies of one text
     (after lower-casing A to Z) form a duplicate cluster.  Only ids, lengths,
-    sources and digests are kept of the texts."""
+    sources and digests are kept of the texts.
+
+    With ``groups`` from ``near_duplicate_groups``, similar texts form a cluster
+    too.  Texts without words and rows without doc_id have no such group; of
+    them, copies still form clusters."""
     cluster = F.md5(ascii_lower(F.coalesce(docs["text"], F.lit(""))))
     named = docs.select(F.struct(docs["doc_id"], docs["source"], cluster.alias("cluster")).alias("item"), docs["text"])
     sized = token_lengths(named, ranks_path, id_column="item")
-    items, _ = stage(sized.select("item.*", "n_tokens"), "packing")
+    items = sized.select("item.*", "n_tokens")
+    if groups is not None:
+        similar = groups.where("n_shingles > 0").groupBy("doc_id").agg(F.min("component_id").cast("string").alias("similar"))
+        items = items.join(similar, "doc_id", "left").withColumn("cluster", F.coalesce("similar", "cluster"))
+    items, _ = stage(items.select("doc_id", "n_tokens", "source", "cluster"), "packing")
     return pack(items, capacity)
 
 
 def document_bins(spark: SparkSession, sf_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
-    """Training sequences of 2,048 tokens over all documents."""
-    return pack_documents(table(spark, sf_dir, "documents"), tokenizer_file("byte_bpe_50k.tiktoken", tokenizer_dir))
+    """Training sequences of 2,048 tokens over all documents; near duplicates
+    are kept apart."""
+    docs = table(spark, sf_dir, "documents")
+    return pack_documents(docs, tokenizer_file("byte_bpe_50k.tiktoken", tokenizer_dir), groups=near_duplicate_groups(docs))
