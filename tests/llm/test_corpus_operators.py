@@ -190,6 +190,9 @@ def test_url_verdicts_follow_rules_then_aliases(spark):
         (6, None, None, "x"),
         (7, "no url", "", "x"),
         (8, "http://e.org", None, "x"),
+        (10, "http://i.net/1?a=1&b=2", canonical.format("http://j.com/de/1?a=1&amp;b=2"), "x"),
+        (11, "http://k.net/1", canonical.format("http://i.net/1?a=1&amp;b=2"), "x"),
+        (12, "http://l.net/1", '<meta http-equiv="refresh" content="0; url=http://i.net/1?a=1&#38;b=2">', "x"),
         (9, "http://f.net/1", canonical.format("http://g.com/de/1") + '<meta http-equiv=refresh content="0;url=http://h.org/">', "x"),
     ]
     frame = spark.createDataFrame(pages, "page_id long, url string, html string, host string")
@@ -204,6 +207,9 @@ def test_url_verdicts_follow_rules_then_aliases(spark):
         7: ("", "", None, "allow"),
         8: ("e.org", "", None, "allow"),
         9: ("f.net", "/1", None, "allow"),
+        10: ("i.net", "/1", None, "block"),
+        11: ("k.net", "/1", None, "block"),
+        12: ("l.net", "/1", None, "block"),
     }
     assert url_filter.judge(frame.limit(0), url_filter.rule_table(spark)).count() == 0
 

@@ -27,6 +27,7 @@ _QUERY = r"(?s)^[^?#]*(\?[^#]*)"
 _TAG = r"(?is)<link\b[^>]*\brel\s*=\s*[\"']?canonical\b[^>]*>"
 _HREF = r"(?is)\bhref\s*=\s*[\"']?([^\"'\s>]+)"
 _REFRESH = r"(?is)<meta\b[^>]*\bhttp-equiv\s*=\s*[\"']?refresh\b[^>]*>"
+_AMPERSAND = r"&(?:amp|AMP|#0*38|#[xX]0*26);"
 _TARGET = r"(?is)\burl\s*=\s*[\"']?([^\"'\s>]+)"
 
 
@@ -67,11 +68,13 @@ def _absolute(link: Column, url: Column) -> Column:
 
 def page_links(pages: DataFrame) -> DataFrame:
     """Redirects and canonical links ``(a, b)`` between page addresses, from
-    the pages' own HTML (``link rel=canonical`` and ``meta refresh``)."""
+    the pages' own HTML (``link rel=canonical`` and ``meta refresh``), where
+    ``&`` may be written as a character reference."""
     links = F.array(
         F.regexp_extract(F.regexp_extract("html", _TAG, 0), _HREF, 1), F.regexp_extract(F.regexp_extract("html", _REFRESH, 0), _TARGET, 1)
     )
     found = pages.where("url is not null and html is not null").select("url", F.explode(links).alias("link")).where("link != ''")
+    found = found.withColumn("link", F.regexp_replace("link", _AMPERSAND, "&"))
     return found.select(_address(F.col("url")).alias("a"), _address(_absolute(F.col("link"), F.col("url"))).alias("b"))
 
 
