@@ -174,6 +174,14 @@ def test_quality_on_held_out_labels(spark, no_docs):
     assert quality.score_documents(no_docs, labels).count() == 0
 
 
+def test_quality_learns_from_every_document_without_label(spark, small_dir, monkeypatch):
+    every, labels = table(spark, small_dir, "documents"), table(spark, small_dir, "labels")
+    read, whole = [], quality.corpus_lessons
+    monkeypatch.setattr(quality, "corpus_lessons", lambda pool, *models: read.append(pool.count()) or whole(pool, *models))
+    quality.train(every, labels, sample_rows=40)
+    assert set(read) == {every.count() - 40}
+
+
 def test_quality_without_labels_keeps_everything(docs, spark):
     none = spark.createDataFrame([(1, None)], "doc_id long, quality int")
     assert quality.keep_good(docs, none).count() == len(TEXTS) + 1
