@@ -3,20 +3,20 @@
 Each document's shingles are XORed into a sketch of ``WORDS`` machine words:
 every shingle changes one word, so two sketches differ in at most as many words
 as the two sets have shingles that only one of them holds.  Similar documents
-therefore agree on some sketch word (pigeonhole), and an equality join on single
-words finds them.  A second sketch, one parity bit per shingle, has a Hamming
-distance that is a lower bound for the same difference and rejects most pairs
-before the texts are compared.  Pairs that are left are verified on their full
-shingle sets.
+therefore agree on many sketch words (pigeonhole), and an equality join on single
+words finds them.  Words that occur in many documents, as those of a passage that
+is quoted everywhere, are left out where the bound allows it: a document whose
+shared words are fewer than a link demands has no partner, and of the others only
+as many of the rarest words are joined as leave no link undiscovered.
+
+A second sketch, one parity bit per shingle, has a Hamming distance that is a
+lower bound for the same difference and rejects most pairs before the shingle
+sets are compared.  Pairs that are left are verified on their full sets.
 
 Sketches are made per size band.  Sets of up to 32 shingles use every shingle as
 a word of its own; sets over 160 are first thinned by shingle hash, by half for
-each band, which keeps the number of words per document constant.  A pair at the
-threshold of 0.75 then shares no sketch word with a probability below 1e-7.
-
-Groups of similar documents are never expanded into pairs: within a bucket all
-members are first compared with one of them, then with a few others in turn, and
-only members that are still in different components are compared with each other.
+each band, which keeps the number of words per document constant.  Bounds of
+thinned sets allow for four standard deviations.
 """
 
 from __future__ import annotations
@@ -26,28 +26,25 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from wharf.llm.buckets import bucket_links, equal_sets, joined_groups, similar_pairs
 from wharf.llm.byte_bpe import by_size
 from wharf.llm.common import table
-from wharf.llm.components import connected_components
-from wharf.llm.shingles import mix, shingle_sets
+from wharf.llm.shingles import WIDTH, mix, shingle_sets
 from wharf.session import stage, unstage
 
 #: Two documents link when 100 * intersection >= PERCENT * union.
 PERCENT = 75
-WORDS = 48
+WORDS = 96
 BAND = 160
 TINY = 32
 PARITY = 16
 #: Bands whose parity bits cover every shingle; later ones are thinned, too.
 FULL_BANDS = 2
-#: Further members of a bucket that all others are compared with, one by one,
-#: before those that are still apart are compared with each other.
-HUB_ROUNDS = 1
 
-_SKETCH = "doc_id long, own boolean, n_shingles long, content binary, band int, members int, words array<long>, " + ", ".join(
+_SKETCH = "doc_id long, own boolean, n_shingles long, content binary, band int, members int, least int, words array<long>, " + ", ".join(
     f"p{i} long" for i in range(PARITY)
 )
 
@@ -65,10 +62,10 @@ def _bands(size: int) -> list[int]:
     return sorted({own, larger} | ({-1} if smaller == -1 else set()))
 
 
-def sketch(shingles: np.ndarray, band: int) -> tuple[int, np.ndarray, np.ndarray]:
-    """``(members, words, parity)`` of a sorted set of shingle hashes: its
-    parity bits, how many shingles they cover, and the sketch words of the band
-    as join keys."""
+def sketch(shingles: np.ndarray, band: int) -> tuple[int, int, np.ndarray, np.ndarray]:
+    """``(members, least, words, parity)`` of a sorted set of shingle hashes: its
+    parity bits, how many shingles they cover, the sketch words of the band as
+    join keys, and how many of them any linked document shares."""
 
     def thinned(halvings: int) -> np.ndarray:
         used = shingles[: np.searchsorted(shingles, np.uint64(1 << (64 - halvings)))] if halvings > 0 else shingles
@@ -78,11 +75,19 @@ def sketch(shingles: np.ndarray, band: int) -> tuple[int, np.ndarray, np.ndarray
     members, parity = len(codes), np.zeros(PARITY, np.uint64)
     np.bitwise_xor.at(parity, (codes >> np.uint64(6)) % np.uint64(PARITY), np.uint64(1) << (codes % np.uint64(64)))
     if band < 0:
-        return members, codes, parity
+        return members, -(-len(codes) * PERCENT // 100), codes, parity
     codes, words = thinned(band), np.zeros(WORDS, np.uint64)
     np.bitwise_xor.at(words, (codes >> np.uint64(32)) % np.uint64(WORDS), codes)
     filled = np.flatnonzero(words)
-    return members, mix(words[filled] + np.uint64(1000 * (band + 1)) + filled.astype(np.uint64)), parity
+    # A linked set differs in at most a third as many shingles as this one has.
+    differ = len(codes) * (100 / PERCENT - 1)
+    if band > 0:
+        differ += 4 * differ**0.5
+        kept = WORDS * np.exp(-differ / WORDS) * (1 - np.exp(-max(len(codes) - differ, 0) / WORDS))
+        least = max(1, int(kept - 4 * kept**0.5), len(filled) - int(differ))
+    else:
+        least = max(1, len(filled) - int(differ))
+    return members, least, mix(words[filled] + np.uint64(1000 * (band + 1)) + filled.astype(np.uint64)), parity
 
 
 def sketches(docs: DataFrame) -> DataFrame:
@@ -95,12 +100,12 @@ def sketches(docs: DataFrame) -> DataFrame:
                 for doc_id, shingles in zip(batch.column(0).to_pylist(), shingle_sets(batch.column(1))):
                     content = hashlib.blake2b(shingles.tobytes(), digest_size=16).digest()
                     for i, band in enumerate(_bands(len(shingles)) if len(shingles) else [None]):
-                        size, words, parity = sketch(shingles, band) if band is not None else (0, shingles, np.zeros(PARITY, np.uint64))
-                        rows.append((doc_id, i == 0, len(shingles), content, band, size, words.view(np.int64), *parity.view(np.int64).tolist()))
+                        size, least, words, parity = sketch(shingles, band) if band is not None else (0, 0, shingles, np.zeros(PARITY, np.uint64))
+                        rows.append((doc_id, i == 0, len(shingles), content, band, size, least, words.view(np.int64), *parity.view(np.int64).tolist()))
                 yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*rows), types)], names=names)
 
     names = [part.split()[0] for part in _SKETCH.split(", ")]
-    types = [pa.int64(), pa.bool_(), pa.int64(), pa.binary(), pa.int32(), pa.int32(), pa.list_(pa.int64()), *[pa.int64()] * PARITY]
+    types = [pa.int64(), pa.bool_(), pa.int64(), pa.binary(), pa.int32(), pa.int32(), pa.int32(), pa.list_(pa.int64()), *[pa.int64()] * PARITY]
     return docs.select(docs["doc_id"].cast("long").alias("doc_id"), docs["text"]).mapInArrow(batches, _SKETCH)
 
 
@@ -117,34 +122,28 @@ def _may_link(a: str, b: str) -> Column:
     return (F.least(*sizes) * 100 >= F.greatest(*sizes) * PERCENT) & (distance <= most)
 
 
-def verify(pairs: DataFrame, docs: DataFrame) -> DataFrame:
-    """The pairs ``(a, b)`` whose full shingle sets are similar enough."""
-    ids, ids_path = stage(pairs.select("a").union(pairs.select("b")).distinct().toDF("id"), "near_duplicates")
+def shingles_of(docs: DataFrame, ids: DataFrame, width: int = WIDTH) -> DataFrame:
+    """``(id, shingles)`` of the documents whose doc_id is in ``ids(id)``."""
 
     def batches(incoming: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for whole in incoming:
             for batch in by_size(whole):
-                sets = pa.array([s.view(np.int64) for s in shingle_sets(batch.column(1))], pa.list_(pa.int64()))
+                sets = pa.array([s.view(np.int64) for s in shingle_sets(batch.column(1), width)], pa.list_(pa.int64()))
                 yield pa.RecordBatch.from_arrays([batch.column(0), sets], names=["id", "shingles"])
 
     texts = docs.select(docs["doc_id"].cast("long").alias("id"), docs["text"]).join(ids, "id", "left_semi")
-    sets, sets_path = stage(texts.mapInArrow(batches, "id long, shingles array<long>"), "near_duplicates")
-    left, right = sets.toDF("a", "left"), sets.toDF("b", "right")
-    shared = F.size(F.array_intersect("left", "right"))
-    total = F.size("left") + F.size("right") - shared
-    links, _ = stage(pairs.join(left, "a").join(right, "b").where(shared * 100 >= total * PERCENT).select("a", "b"), "near_duplicates")
-    unstage(docs.sparkSession, ids_path)
-    unstage(docs.sparkSession, sets_path)
-    return links
+    return texts.mapInArrow(batches, "id long, shingles array<long>")
 
 
-def _still_apart(members: DataFrame, links: DataFrame) -> tuple[DataFrame, str]:
-    """``members(word, doc_id, s)`` of the buckets that hold more than one
-    component of ``links``, with their components; staged."""
-    found = connected_components(links).withColumnRenamed("node", "doc_id")
-    placed = members.select("word", "doc_id", "s").join(found, "doc_id", "left").withColumn("component", F.coalesce("component", "doc_id"))
-    mixed = placed.groupBy("word").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low < high").select("word")
-    return stage(placed.join(mixed, "word").select("word", "doc_id", "component", "s"), "near_duplicates")
+def rare_words(sketched: DataFrame) -> DataFrame:
+    """``(doc_id, band, word)``: of each document's words that others have too,
+    the rarest ones, as many as no linked document can avoid."""
+    words = sketched.select("doc_id", "band", "least", F.explode("words").alias("word"))
+    common = words.groupBy("word").agg(F.count("*").alias("holders")).where("holders > 1")
+    shared = words.join(common, "word")
+    one = Window.partitionBy("doc_id", "band")
+    ranked = shared.withColumn("n", F.count("*").over(one)).withColumn("place", F.row_number().over(one.orderBy("holders", "word")))
+    return ranked.where("place <= n - least + 1").select("doc_id", "band", "word")
 
 
 def near_duplicate_groups(docs: DataFrame) -> DataFrame:
@@ -160,46 +159,17 @@ def near_duplicate_groups(docs: DataFrame) -> DataFrame:
     spark = docs.sparkSession
     made, _ = stage(sketches(docs), "near_duplicates")
     own = made.where("own").select("doc_id", "n_shingles", "content")
-    # Equal sets form one node, named by its smallest doc_id.
-    nodes = own.where("n_shingles > 0").groupBy("content").agg(F.min("doc_id").alias("node"))
+    nodes = equal_sets(own)
     fields = ["band", "members", "n_shingles", *[f"p{i}" for i in range(PARITY)]]
     first = made.where("band is not null").join(nodes, (made["doc_id"] == nodes["node"]) & (made["content"] == nodes["content"]), "left_semi")
-    words = first.select("doc_id", "band", F.explode("words").alias("word"))
-    buckets = words.groupBy("word").agg(F.min("doc_id").alias("hub"), F.max("doc_id").alias("last")).where("hub < last").select("word", "hub")
-    shared, shared_path = stage(words.join(buckets, "word"), "near_duplicates")
-    bits = first.select("doc_id", *fields).dropDuplicates(["doc_id", "band"])
-
-    a = bits.select(F.col("doc_id").alias("a"), F.col("band").alias("in_band"), F.struct(*fields).alias("x"))
-    b = bits.select(F.col("doc_id").alias("b"), F.col("band").alias("in_band"), F.struct(*fields).alias("y"))
-    spokes = shared.where("hub < doc_id").select(F.col("hub").alias("a"), F.col("doc_id").alias("b"), F.col("band").alias("in_band")).distinct()
-    spokes = spokes.join(b, ["b", "in_band"]).join(a, ["a", "in_band"]).where(_may_link("x", "y")).select("a", "b").distinct()
-    links = verify(stage(spokes, "near_duplicates")[0], docs)
-
-    # Members that their hub has not joined meet other hubs, then each other.
-    members, members_path = _still_apart(shared.join(bits.select("doc_id", "band", F.struct(*fields).alias("s")), ["doc_id", "band"]), links)
-    unstage(spark, shared_path)
-    for turn in range(HUB_ROUNDS):
-        hub = F.min_by(F.struct("doc_id", "component", "s"), F.xxhash64("doc_id", "word", F.lit(turn)))
-        hubs = members.groupBy("word").agg(hub.alias("h")).select("word", F.col("h.doc_id").alias("b"), F.col("h.component").alias("cb"), F.col("h.s").alias("y"))
-        met = members.withColumnRenamed("s", "x").join(hubs, "word").where((F.col("component") != F.col("cb")) & _may_link("x", "y"))
-        spokes = met.select(F.least("doc_id", "b").alias("a"), F.greatest("doc_id", "b").alias("b")).distinct()
-        links = links.union(verify(stage(spokes, "near_duplicates")[0], docs))
-        fewer, fewer_path = _still_apart(members, links)
-        unstage(spark, members_path)
-        members, members_path = fewer, fewer_path
-    x = members.select("word", F.col("doc_id").alias("a"), F.col("component").alias("ca"), F.col("s").alias("x"))
-    y = members.select("word", F.col("doc_id").alias("b"), F.col("component").alias("cb"), F.col("s").alias("y"))
-    crossing = x.join(y, (x["word"] == y["word"]) & (F.col("a") < F.col("b")) & (F.col("ca") != F.col("cb")) & _may_link("x", "y"))
-    more = verify(stage(crossing.select("a", "b").distinct(), "near_duplicates")[0], docs)
-    unstage(spark, members_path)
-
-    # Rows of one doc_id with different texts belong together, too.
-    repeated = own.join(nodes, "content").where("doc_id != node").select(F.col("node").alias("a"), F.col("doc_id").alias("b"))
-    several = own.where("n_shingles > 0").groupBy("doc_id").agg(F.min("content").alias("c1"), F.max("content").alias("c2")).where("c1 != c2")
-    joined = links.union(more).union(repeated.join(several.select(F.col("doc_id").alias("b")), "b", "left_semi").select("a", "b"))
-    groups = connected_components(joined).withColumnRenamed("component", "group")
-    placed = own.join(nodes, "content", "left").join(groups, "node", "left")
-    return placed.select("doc_id", "n_shingles", F.coalesce("group", "node", "doc_id").alias("component_id"))
+    words, words_path = stage(rare_words(first), "near_duplicates")
+    bits = first.select("doc_id", "band", F.struct(*fields).alias("s")).dropDuplicates(["doc_id", "band"])
+    sets, sets_path = stage(shingles_of(docs, words.select(F.col("doc_id").alias("id")).distinct()), "near_duplicates")
+    links = bucket_links(spark, words.join(bits, ["doc_id", "band"]).select("word", "doc_id", "s"), _may_link, lambda pairs: similar_pairs(pairs, sets, PERCENT))
+    unstage(spark, words_path)
+    unstage(spark, sets_path)
+
+    return joined_groups(own, nodes, links)
 
 
 def keep_one_of_each(docs: DataFrame) -> DataFrame:
