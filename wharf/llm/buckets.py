@@ -5,7 +5,7 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from wharf.llm.components import connected_components
@@ -24,40 +24,70 @@ def similar_pairs(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     return both.where(shared * 100 >= total * percent).select("a", "b")
 
 
-def bucket_links(spark: SparkSession, members: DataFrame, may_link: Callable[[str, str], Column], verify: Callable[[DataFrame], DataFrame]) -> DataFrame:
-    """Links ``(a, b)`` that join all members ``(word, doc_id, s)`` of one group.
+def rarest_words(words: DataFrame, document: list[str]) -> DataFrame:
+    """Of ``words(word, least, ...)`` the rows through which any two linked
+    documents still meet.
 
-    ``may_link`` compares the sketches ``s`` of two members, ``verify`` confirms
-    pairs.  In each round all members of a bucket meet one of them, picked by a
-    hash, so groups of copies fall together without being expanded into pairs;
-    buckets whose members are in one component are done.  Members that are
-    still apart after the last round meet each other.
+    A linked document shares at least ``least`` words with each partner.  So one
+    whose words are held by others fewer times has no partner, and of ``n`` such
+    words the rarest ``n - least + 1`` always hold one that is shared; words of a
+    passage quoted everywhere are the last to be used.  Words are no longer
+    counted as held by others where all holders have one ``component``.
+    ``common`` is the number of words that others hold, too.
+    """
+    common = words.groupBy("word").agg(F.count("*").alias("holders"), F.min("component").alias("low"), F.max("component").alias("high"))
+    shared = words.join(common.where("low < high").select("word", "holders"), "word")
+    one = Window.partitionBy(*document)
+    ranked = shared.withColumn("n", F.count("*").over(one)).withColumn("place", F.row_number().over(one.orderBy("holders", "word")))
+    return ranked.where("place <= n - least + 1").withColumnRenamed("n", "common").drop("place", "holders")
+
+
+def bucket_links(spark: SparkSession, members: DataFrame, may_link: Callable[[str, str], Column], sets: DataFrame, percent: int) -> DataFrame:
+    """Links ``(a, b)`` that join all members ``(word, doc_id, s, central)`` of
+    one group.
+
+    ``may_link`` compares the sketches ``s`` of two members; pairs are confirmed
+    on ``sets(id, shingles)``.  In each round all members of a bucket meet one of
+    them, first the most ``central`` one, which has the largest share of its words
+    in common with others, as the text has that the others are copied from, then
+    one picked by a hash.  So groups of copies fall together without being
+    expanded into pairs; buckets whose members are in one component are done.
+    Members that are still apart after the last round meet over the rarest of
+    their shingles.
     """
     members, path = stage(members.withColumn("component", F.col("doc_id")), "buckets")
     found = spark.createDataFrame([], "a long, b long")
-    for turn in range(HUB_ROUNDS + 1):
-        if members.isEmpty():
-            break
-        if turn < HUB_ROUNDS:
-            hub = F.min_by(F.struct("doc_id", "component", "s"), F.xxhash64("doc_id", F.lit(turn)))
-            other = members.groupBy("word").agg(hub.alias("h")).select("word", F.col("h.doc_id").alias("b"), F.col("h.component").alias("cb"), F.col("h.s").alias("y"))
-            ahead = F.lit(True)
-        else:
-            other = members.select("word", F.col("doc_id").alias("b"), F.col("component").alias("cb"), F.col("s").alias("y"))
-            ahead = F.col("doc_id") < F.col("b")
-        met = members.withColumnRenamed("s", "x").join(other, "word").where(ahead & (F.col("component") != F.col("cb")) & may_link("x", "y"))
-        pairs, pairs_path = stage(met.select(F.least("doc_id", "b").alias("a"), F.greatest("doc_id", "b").alias("b")).distinct(), "buckets")
-        links, _ = stage(verify(pairs), "buckets")
+
+    def confirm(pairs: DataFrame) -> DataFrame:
+        pairs, pairs_path = stage(pairs.distinct(), "buckets")
+        links, _ = stage(similar_pairs(pairs, sets, percent), "buckets")
         unstage(spark, pairs_path)
-        found = found.union(links)
-        if turn == HUB_ROUNDS:
-            break
+        return found.union(links)
+
+    for turn in range(HUB_ROUNDS):
+        if members.isEmpty():
+            return found
+        rank = F.struct("central" if turn == 0 else F.lit(0), F.xxhash64("doc_id", F.lit(turn)))
+        hub = F.max_by(F.struct("doc_id", "component", "s"), rank)
+        hubs = members.groupBy("word").agg(hub.alias("h")).select("word", F.col("h.doc_id").alias("b"), F.col("h.component").alias("cb"), F.col("h.s").alias("y"))
+        met = members.withColumnRenamed("s", "x").join(hubs, "word").where((F.col("component") != F.col("cb")) & may_link("x", "y"))
+        found = confirm(met.select(F.least("doc_id", "b").alias("a"), F.greatest("doc_id", "b").alias("b")))
         component = connected_components(found).select(F.col("node").alias("doc_id"), F.col("component").alias("joined"))
         placed = members.join(component, "doc_id", "left").withColumn("component", F.coalesce("joined", "doc_id")).drop("joined")
         mixed = placed.groupBy("word").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low < high").select("word")
         members, next_path = stage(placed.join(mixed, "word"), "buckets")
         unstage(spark, path)
         path = next_path
+    apart = members.groupBy("doc_id").agg(F.min("component").alias("component"), F.min("s").alias("s"))
+    size = F.size("shingles")
+    words = sets.join(apart, sets["id"] == apart["doc_id"]).select(
+        "doc_id", "component", "s", F.ceil(size * percent / 100).alias("least"), F.explode("shingles").alias("word")
+    )
+    left, rare_path = stage(rarest_words(words, ["doc_id"]), "buckets")
+    right = left.select("word", F.col("doc_id").alias("b"), F.col("component").alias("cb"), F.col("s").alias("y"))
+    met = left.withColumnRenamed("s", "x").join(right, "word").where((F.col("doc_id") < F.col("b")) & (F.col("component") != F.col("cb")) & may_link("x", "y"))
+    found = confirm(met.select(F.col("doc_id").alias("a"), "b"))
+    unstage(spark, rare_path)
     unstage(spark, path)
     return found
 

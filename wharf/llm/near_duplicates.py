@@ -26,10 +26,10 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wharf.llm.buckets import bucket_links, equal_sets, joined_groups, similar_pairs
+from wharf.llm.buckets import bucket_links, equal_sets, joined_groups, rarest_words
 from wharf.llm.byte_bpe import by_size
 from wharf.llm.common import table
 from wharf.llm.shingles import WIDTH, mix, shingle_sets
@@ -110,7 +110,8 @@ def sketches(docs: DataFrame) -> DataFrame:
 
 
 def _may_link(a: str, b: str) -> Column:
-    """Whether sizes and parity bits of two sketches of one band allow a link.
+    """Whether sizes and parity bits of two sketches allow a link.  Bits of sets
+    that were thinned for different bands tell nothing.
 
     Linked sets differ in at most (100 - p) / (100 + p) of their summed sizes.
     Thinned sets differ by chance from that share; two square roots of the
@@ -119,7 +120,9 @@ def _may_link(a: str, b: str) -> Column:
     both = F.col(f"{a}.members") + F.col(f"{b}.members")
     most = both * (100 - PERCENT) / (100 + PERCENT) + F.when(F.col(f"{a}.band") > FULL_BANDS, 2 * F.sqrt(both)).otherwise(0)
     sizes = [F.col(f"{x}.n_shingles") for x in (a, b)]
-    return (F.least(*sizes) * 100 >= F.greatest(*sizes) * PERCENT) & (distance <= most)
+    bands = [F.col(f"{x}.band") for x in (a, b)]
+    apart = (F.greatest(*bands) > FULL_BANDS) & (bands[0] != bands[1])
+    return (F.least(*sizes) * 100 >= F.greatest(*sizes) * PERCENT) & (apart | (distance <= most))
 
 
 def shingles_of(docs: DataFrame, ids: DataFrame, width: int = WIDTH) -> DataFrame:
@@ -135,17 +138,6 @@ def shingles_of(docs: DataFrame, ids: DataFrame, width: int = WIDTH) -> DataFram
     return texts.mapInArrow(batches, "id long, shingles array<long>")
 
 
-def rare_words(sketched: DataFrame) -> DataFrame:
-    """``(doc_id, band, word)``: of each document's words that others have too,
-    the rarest ones, as many as no linked document can avoid."""
-    words = sketched.select("doc_id", "band", "least", F.explode("words").alias("word"))
-    common = words.groupBy("word").agg(F.count("*").alias("holders")).where("holders > 1")
-    shared = words.join(common, "word")
-    one = Window.partitionBy("doc_id", "band")
-    ranked = shared.withColumn("n", F.count("*").over(one)).withColumn("place", F.row_number().over(one.orderBy("holders", "word")))
-    return ranked.where("place <= n - least + 1").select("doc_id", "band", "word")
-
-
 def near_duplicate_groups(docs: DataFrame) -> DataFrame:
     """The group of similar documents that each document belongs to.
 
@@ -162,10 +154,11 @@ def near_duplicate_groups(docs: DataFrame) -> DataFrame:
     nodes = equal_sets(own)
     fields = ["band", "members", "n_shingles", *[f"p{i}" for i in range(PARITY)]]
     first = made.where("band is not null").join(nodes, (made["doc_id"] == nodes["node"]) & (made["content"] == nodes["content"]), "left_semi")
-    words, words_path = stage(rare_words(first), "near_duplicates")
+    every = first.select("doc_id", F.col("doc_id").alias("component"), "band", "least", F.size("words").alias("total"), F.explode("words").alias("word"))
+    words, words_path = stage(rarest_words(every, ["doc_id", "band"]), "near_duplicates")
     bits = first.select("doc_id", "band", F.struct(*fields).alias("s")).dropDuplicates(["doc_id", "band"])
     sets, sets_path = stage(shingles_of(docs, words.select(F.col("doc_id").alias("id")).distinct()), "near_duplicates")
-    links = bucket_links(spark, words.join(bits, ["doc_id", "band"]).select("word", "doc_id", "s"), _may_link, lambda pairs: similar_pairs(pairs, sets, PERCENT))
+    links = bucket_links(spark, words.join(bits, ["doc_id", "band"]).select("word", "doc_id", "s", (F.col("common") / F.col("total")).alias("central")), _may_link, sets, PERCENT)
     unstage(spark, words_path)
     unstage(spark, sets_path)
 

@@ -187,6 +187,12 @@ def _known_columns(docs: DataFrame) -> list:
     return [docs["text"], docs["source"], docs["lang"], docs["n_chars"]]
 
 
+def _slices(text: pa.Array, source: pa.Array, lang: pa.Array, n_chars: pa.Array) -> Iterator[pa.RecordBatch]:
+    """A batch in slices of bounded text size, as features need many times the
+    memory of the text."""
+    return by_size(pa.RecordBatch.from_arrays([source, text, lang, n_chars], names=["source", "text", "lang", "n_chars"]))
+
+
 def train(docs: DataFrame, labels: DataFrame, sample_rows: int = SAMPLE_ROWS) -> QualityModel:
     """Co-train on at most ``sample_rows`` labelled documents, picked by a hash
     of their id, and on all other documents without their labels.  Labels
@@ -197,7 +203,8 @@ def train(docs: DataFrame, labels: DataFrame, sample_rows: int = SAMPLE_ROWS) ->
 
     @F.arrow_udf("array<float>")
     def features(text: pa.Array, source: pa.Array, lang: pa.Array, n_chars: pa.Array) -> pa.Array:
-        rows = np.hstack([text_features(text), page_features(source, lang, n_chars)])
+        parts = [np.hstack([text_features(p["text"]), page_features(p["source"], p["lang"], p["n_chars"])]) for p in _slices(text, source, lang, n_chars)]
+        rows = np.concatenate(parts) if parts else np.empty((0, 1), np.float32)
         return pa.ListArray.from_arrays(np.arange(len(rows) + 1, dtype=np.int32) * rows.shape[1], rows.ravel())
 
     # At most sample_rows ids, whatever the corpus holds.
@@ -226,7 +233,7 @@ def quality_score(docs: DataFrame, model: QualityModel):
         if not model.text.any() and not model.page.any():
             return pa.array(np.full(len(text), 1 / (1 + np.exp(-model.combined[-1]))))
         parts = []
-        for part in by_size(pa.RecordBatch.from_arrays([source, text, lang, n_chars], names=["source", "text", "lang", "n_chars"])):
+        for part in _slices(text, source, lang, n_chars):
             parts.append(model.probability(text_features(part["text"]), page_features(part["source"], part["lang"], part["n_chars"])))
         return pa.array(np.concatenate(parts) if parts else np.empty(0))
 

@@ -23,7 +23,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wharf.llm.buckets import bucket_links, equal_sets, joined_groups, similar_pairs
+from wharf.llm.buckets import bucket_links, equal_sets, joined_groups, rarest_words
 from wharf.llm.byte_bpe import by_size
 from wharf.llm.common import table
 from wharf.llm.near_duplicates import shingles_of
@@ -146,11 +146,10 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     own = made.select("doc_id", "n_shingles", "content")
     nodes = equal_sets(own)
     first = made.join(nodes, (made["doc_id"] == nodes["node"]) & (made["content"] == nodes["content"]), "left_semi").dropDuplicates(["doc_id"])
-    words = first.select("doc_id", F.struct("n_shingles", "low", "high").alias("s"), F.explode("words").alias("word"))
-    buckets = words.groupBy("word").agg(F.count("*").alias("holders")).where("holders > 1").select("word")
-    shared, shared_path = stage(words.join(buckets, "word"), "superminhash")
+    keys = first.select("doc_id", F.col("doc_id").alias("component"), F.struct("n_shingles", "low", "high").alias("s"), F.lit(1).alias("least"), F.explode("words").alias("word"))
+    shared, shared_path = stage(rarest_words(keys, ["doc_id"]).select("word", "doc_id", "s", F.col("common").alias("central")), "superminhash")
     sets, sets_path = stage(shingles_of(docs, shared.select(F.col("doc_id").alias("id")).distinct(), WIDTH), "superminhash")
-    links = bucket_links(spark, shared, _may_link, lambda pairs: similar_pairs(pairs, sets, PERCENT))
+    links = bucket_links(spark, shared, _may_link, sets, PERCENT)
     unstage(spark, shared_path)
     unstage(spark, sets_path)
     return joined_groups(own, nodes, forest(links)).withColumn("kept", F.coalesce(F.col("doc_id") == F.col("component_id"), F.lit(False)))
