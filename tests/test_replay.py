@@ -1,86 +1,93 @@
-"""The closed-form replay equals a literal run-by-run fold."""
+"""The closed-form replay and the release history equal a literal fold that
+deploys run after run."""
 
-import json
 import os
 from collections import Counter
 
 import pytest
 
 from wharf.compare import _norm, duckdb_views
-from wharf.plans.replay_jobs import replay_successful_runs
+from wharf.plans.replay_jobs import deploy_release_history, replay_successful_runs
+
+COLUMNS = ["logical_id", "display_name", "definition", "depends_on", "revision", "commit_id", "committed_at"]
 
 
 def literal_replay(base):
+    """Final rows of every replayed environment, and one row per release."""
     con = duckdb_views(base)
+
     def q(sql):
         return con.execute(sql).fetchall()
 
-    cfg = q("SELECT environment, workspace_id, repository_directory, item_types_in_scope, "
-            "coalesce(publish_skip, false), coalesce(unpublish_skip, true) FROM deploy_config")
-    pub = q("SELECT * FROM published_items")
-    events = q("SELECT DISTINCT repository_directory, item_type, item_key, change_kind, display_name, definition, "
-               "commit_id, committed_at, received_at FROM item_commits WHERE branch = 'main'")
-    commit_time = dict(q("SELECT commit_id, min(committed_at) FROM item_commits GROUP BY 1"))
-    runs = q("SELECT environment, run_id, queued_at, commit_id FROM deploy_runs WHERE status = 'succeeded'")
-    ws_count = Counter(c[1] for c in cfg if c[1] is not None)
-    dirs = {e[0] for e in events}
-    out = []
-    for env, ws, d, scope, pskip, uskip in cfg:
-        if ws is None or d is None or scope is None or ws_count[ws] > 1 or d not in dirs:
+    shared = Counter(w for (w,) in q("SELECT workspace_id FROM deploy_config"))
+    last_time = dict(q("SELECT commit_id, max(committed_at) FROM item_commits GROUP BY 1"))
+    revisions = {(c, k): (lid, dep, rev) for c, k, lid, dep, rev in q("SELECT commit_id, item_key, logical_id, depends_on, revision FROM item_revisions")}
+    events = {}
+    for e in q("SELECT DISTINCT repository_directory, committed_at, received_at, commit_id, item_type, item_key, change_kind, display_name, definition "
+               "FROM item_commits WHERE branch = 'main' ORDER BY 1, 2, 3, 4"):
+        events.setdefault(e[0], []).append(e[1:])
+    rows, releases = [], []
+    for env, ws, folder, scope, skip_publish, skip_unpublish in q(
+        "SELECT environment, workspace_id, repository_directory, item_types_in_scope, coalesce(publish_skip, false), coalesce(unpublish_skip, true) FROM deploy_config"
+    ):
+        if ws is None or folder is None or scope is None or shared[ws] > 1:
             continue
-        current = [dict(zip(["workspace_id", "item_type", "item_key", "logical_id", "display_name", "definition",
-                             "depends_on", "revision", "commit_id", "committed_at"], r)) for r in pub if r[0] == ws]
-        scoped_ids = Counter((r["item_type"], r["item_key"]) for r in current if r["item_type"] in scope)
-        if any(k[1] is None for k in scoped_ids) or any(n > 1 for n in scoped_ids.values()):
+        current = con.execute(f"SELECT item_type, item_key, {', '.join(COLUMNS)} FROM published_items WHERE workspace_id = ?", [ws]).fetchall()
+        inside = [r for r in current if r[0] in scope]
+        state = {r[:2]: r[2:] for r in inside}
+        if len(state) < len(inside):
             continue
-        mine = sorted((r for r in runs if r[0] == env and r[3] in commit_time), key=lambda r: (r[2], r[1]))
-        if not mine:
-            continue
-        logical = {(r["item_type"], r["item_key"]): r["logical_id"] for r in current}
-        state = list(current)
-        for _, _, _, commit in mine:
-            t = commit_time[commit]
-            latest = {}
-            for e in events:
-                if e[0] == d and e[1] in scope and e[7] <= t:
-                    key = (e[1], e[2])
-                    if key not in latest or (e[7], e[8], e[6]) > (latest[key][7], latest[key][8], latest[key][6]):
-                        latest[key] = e
-            source = {k: e for k, e in latest.items() if e[3] != "deleted"}
-            if not pskip:
-                state = [r for r in state if not (r["item_type"] in scope and (r["item_type"], r["item_key"]) in source)]
-                for (ty, key), e in source.items():
-                    try:
-                        doc = json.loads(e[5]) if e[5] else None
-                    except ValueError:
-                        doc = None
-                    state.append({"workspace_id": ws, "item_type": ty, "item_key": key, "logical_id": logical.get((ty, key)),
-                                  "display_name": e[4], "definition": e[5],
-                                  "depends_on": doc.get("binding") if isinstance(doc, dict) else "?",
-                                  "revision": doc.get("revision") if isinstance(doc, dict) else "?",
-                                  "commit_id": e[6], "committed_at": e[7]})
-            if not uskip:
-                state = [r for r in state if r["item_type"] not in scope or (r["item_type"], r["item_key"]) in source]
-        out.extend((env, r) for r in state)
-    return out
+        number = 0
+        for run_id, commit, finished in con.execute(
+            "SELECT run_id, commit_id, finished_at FROM deploy_runs WHERE environment = ? AND status = 'succeeded' ORDER BY queued_at, run_id", [env]
+        ).fetchall():
+            if commit not in last_time:
+                continue
+            source = {}
+            for at, _, made, item_type, key, kind, name, definition in events.get(folder, []):
+                if at <= last_time[commit]:
+                    logical, dep, rev = revisions.get((made, key), (None, None, None))
+                    source[item_type, key] = None if kind == "deleted" else (logical, name, definition, dep, rev, made, at)
+            source = {i: r for i, r in source.items() if r}
+            if not source:
+                continue
+            source = {i: r for i, r in source.items() if i[0] in scope}
+            number += 1
+            only_source, both, only_state = len(source.keys() - state), len(source.keys() & state), len(state.keys() - source)
+            published = (0, 0, only_source + both) if skip_publish else (only_source, both, 0)
+            releases.append((env, number, run_id, commit, finished, *published, *((0, only_state) if skip_unpublish else (only_state, 0))))
+            if not skip_publish:
+                state |= source
+            if not skip_unpublish:
+                state = {i: r for i, r in state.items() if i in source}
+        if number:
+            rows += [(env, ws, *i, *r) for i, r in state.items()] + [(env, ws, *r) for r in current if r[0] not in scope]
+    return rows, releases
+
+
+def normal(rows):
+    return Counter(tuple(_norm(v) for v in row) for row in rows)
 
 
 @pytest.mark.parametrize("folder", ["sf0.01", "odd"])
 def test_replay_matches_literal_fold(spark, data_root, folder):
     base = os.path.join(data_root, folder)
-    cols = ["workspace_id", "item_type", "item_key", "logical_id", "display_name", "definition", "depends_on", "revision", "commit_id", "committed_at"]
-    want = Counter()
-    loose = set()
-    for env, r in literal_replay(base):
-        row = tuple(_norm(v) for v in [env, *[r[c] for c in cols]])
-        if "?" in row:
-            loose.add(row[:3] + row[4:7])
-        else:
-            want[row] += 1
-    got = Counter(tuple(_norm(v) for v in row) for row in replay_successful_runs(spark, base).collect())
-    # Rows rebuilt from malformed definitions: compare all but the two fields read from the JSON.
-    got_loose = {k for k in got if k[:3] + k[4:7] in loose}
-    assert {k[:3] + k[4:7] for k in got_loose} == loose
-    for k in got_loose:
-        del got[k]
-    assert got == want
+    rows, releases = literal_replay(base)
+    assert releases and normal(deploy_release_history(spark, base).collect()) == normal(releases)
+    assert normal(replay_successful_runs(spark, base).collect()) == normal(rows)
+
+
+def test_history_of_every_switch_combination(spark, data_root, tmp_path):
+    """Runs that go back in time, under all four switch combinations."""
+    base = os.path.join(data_root, "sf0.001")
+    con = duckdb_views(base)
+    for name in ("item_commits", "item_revisions", "published_items"):
+        con.execute(f"COPY {name} TO '{tmp_path}/{name}.parquet' (FORMAT parquet)")
+    for i, (publish, unpublish) in enumerate([("false", "false"), ("true", "false"), ("true", "true"), ("false", "true")]):
+        con.execute(f"{'CREATE TABLE made AS' if not i else 'INSERT INTO made'} SELECT * REPLACE ({publish} AS publish_skip, {unpublish} AS unpublish_skip) "
+                    f"FROM deploy_config WHERE hash(environment) % 4 = {i}")
+    con.execute(f"COPY made TO '{tmp_path}/deploy_config.parquet' (FORMAT parquet)")
+    con.execute(f"COPY (SELECT * REPLACE (to_timestamp(hash(run_id) % 1000000)::TIMESTAMP AS queued_at, 'succeeded' AS status) FROM deploy_runs) TO '{tmp_path}/deploy_runs.parquet' (FORMAT parquet)")
+    rows, releases = literal_replay(str(tmp_path))
+    assert normal(deploy_release_history(spark, str(tmp_path)).collect()) == normal(releases)
+    assert normal(replay_successful_runs(spark, str(tmp_path)).collect()) == normal(rows)

@@ -87,6 +87,8 @@ JOBS = {
     "stream_commit_run_matches": st.stream_commit_run_matches,
     "deploy_on_run_stream": st.deploy_on_run_stream,
     "replay_successful_runs": rp.replay_successful_runs,
+    "deploy_release_history": rp.deploy_release_history,
+    "pending_change_impact": gj.pending_change_impact,
     "publish_waves": gj.publish_waves,
 }
 

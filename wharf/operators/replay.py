@@ -29,6 +29,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wharf.functions.columns import utc_day
+from wharf.operators.changefeed import item_sequence, main_events
 from wharf.operators.sequence import ordered_sequence
 from wharf.session import stage
 
@@ -105,3 +106,83 @@ def block_max(df: DataFrame, lo: str, hi: str, table: DataFrame, out: str) -> Da
     a = keyed.join(t1, (keyed[ENV] == t1["_e1"]) & (keyed["_j"] == t1["_j1"]) & (keyed[lo] == t1["_q1"]), "left")
     b = a.join(t2, (a[ENV] == t2["_e2"]) & (a["_j"] == t2["_j2"]) & (a["_p2"] == t2["_q2"]), "left")
     return b.withColumn(out, F.greatest("_m1", "_m2")).drop("_j", "_p2", "_e1", "_j1", "_q1", "_m1", "_e2", "_j2", "_q2", "_m2")
+
+
+LOC = "repository_directory"
+
+
+def membership_flips(commits: DataFrame) -> DataFrame:
+    """The main-branch events by which an item joins its directory (``now``
+    true) or leaves it; along an item's history the two alternate."""
+    seq = item_sequence(main_events(commits), prev=["change_kind"])
+    now = F.col("change_kind") != "deleted"
+    before = F.coalesce(F.col("prev_change_kind") != "deleted", F.lit(False))
+    return seq.where(now != before).select(LOC, "item_type", "item_key", F.col("committed_at").alias("at"), "seq_pos", now.alias("now"))
+
+
+def source_sizes(flips: DataFrame, points: DataFrame) -> DataFrame:
+    """``points`` (directory, t) with ``items``, how many items the directory
+    held at that time: running sums over +1 and -1 per flip."""
+    delta = F.sum(F.when(F.col("now"), 1).otherwise(-1))
+    steps = flips.groupBy(LOC, "at").agg(delta.alias("delta")).select(LOC, "at", F.lit(0).alias("asked"), "delta")
+    asked = points.select(LOC, F.col("t").alias("at"), F.lit(1).alias("asked"), F.lit(0).cast("long").alias("delta")).distinct()
+    seq = ordered_sequence(steps.unionByName(asked), [LOC], ["at", "asked"], F.date_trunc("day", "at"), cumulate=["delta"])
+    return seq.where("asked = 1").select(LOC, F.col("at").alias("t"), F.col("cum_delta").alias("items"))
+
+
+def membership_changes(runs: DataFrame, flips: DataFrame, first_day) -> DataFrame:
+    """Items that a run's source has and the source of the run before has not
+    (``now`` true), or the other way round.
+
+    ``runs``: environment, q, t and prev_t, the time of the run before (null for
+    the first, whose whole source counts as new); ``flips`` carry the environment
+    they are in scope of.  An item's membership differs between two times when an
+    odd number of flips lies between them.  Only flips between the times of
+    successive runs are read, joined by day."""
+    back = F.coalesce(F.col("t") < F.col("prev_t"), F.lit(False))
+    low = F.when(F.col("prev_t").isNotNull(), F.least("t", "prev_t"))
+    spans = runs.select(F.col(ENV).alias("_e"), "q", low.alias("low"), F.greatest("t", "prev_t").alias("high"), back.alias("back"))
+    days = F.sequence(F.coalesce(utc_day("low"), F.least(F.lit(first_day), utc_day("high"))), utc_day("high"))
+    spans = spans.withColumn("day", F.explode(days))
+    inside = (F.col("low").isNull() | (F.col("at") > F.col("low"))) & (F.col("at") <= F.col("high"))
+    met = flips.join(spans, (flips[ENV] == spans["_e"]) & (utc_day(flips["at"]) == spans["day"]) & inside)
+    found = met.groupBy(ENV, "q", "back", "item_type", "item_key").agg(F.count("*").alias("n"), F.max_by("now", "seq_pos").alias("last"))
+    return found.where("n % 2 = 1").select(ENV, "q", "item_type", "item_key", (F.col("last") != F.col("back")).alias("now"))
+
+
+def release_counts(runs: DataFrame, changes: DataFrame, current: DataFrame, settings: DataFrame) -> DataFrame:
+    """Action counts of every run, from the changes between successive sources.
+
+    ``current`` holds the in-scope identities of each workspace before the first
+    run, ``settings`` the switches ``publish`` and ``unpublish``.  What a run finds
+    in the workspace follows from the switches: with both on, the source of the
+    run before; with publishing only, everything that was there or in any source
+    before; with unpublishing only, what was there and in every source so far."""
+    ids = [ENV, "item_type", "item_key"]
+    known = current.select(*ids).distinct().withColumn("held", F.lit(True))
+    marked = changes.join(known, ids, "left").withColumn("held", F.coalesce("held", F.lit(False)))
+    firsts = marked.groupBy(*ids, "held").agg(F.min(F.when(F.col("now"), F.col("q"))).alias("first_in"), F.min(F.when(~F.col("now"), F.col("q"))).alias("first_out"))
+    fresh = firsts.where("not held").select(ENV, F.col("first_in").alias("q"), F.lit("fresh").alias("what"))
+    lost = firsts.where("held and first_in = 1 and first_out is not null").select(ENV, F.col("first_out").alias("q"), F.lit("lost"))
+    what = F.when(F.col("now"), F.when(F.col("held"), "up_held").otherwise("up_new")).otherwise(F.when(F.col("held"), "down_held").otherwise("down_new"))
+    events = marked.select(ENV, "q", what.alias("what")).union(fresh).union(lost)
+    names = ["fresh", "lost", "up_held", "up_new", "down_held", "down_new"]
+    per_run = events.groupBy(ENV, "q").agg(*[F.count_if(F.col("what") == n).alias(n) for n in names])
+    every = runs.join(per_run, [ENV, "q"], "left").fillna(0, names)
+    every = every.withColumn("step", F.expr("up_held + up_new - down_held - down_new")).withColumn("held_step", F.expr("up_held - down_held"))
+    summed = ordered_sequence(every, [ENV], ["q"], F.floor(F.col("q") / 10_000), cumulate=["step", "held_step", "fresh"])
+    sizes = known.groupBy(ENV).agg(F.count("*").alias("c"))
+    j = summed.join(settings.select(ENV, "publish", "unpublish"), ENV).join(sizes, ENV, "left").fillna(0, ["c"])
+    first, size = F.col("q") == 1, F.col("cum_step")
+    new = F.when(~F.col("unpublish"), F.col("fresh")).when(first, F.col("up_new")).otherwise(F.expr("up_held + up_new"))
+    gone = F.when(first, F.col("c") - F.col("up_held")).when(F.col("publish"), F.expr("down_held + down_new")).otherwise(F.col("lost"))
+    stays = F.when(F.col("publish"), F.col("c") + F.col("cum_fresh") - size).otherwise(F.col("c") - F.col("cum_held_step"))
+    zero = F.lit(0)
+    counts = {
+        "created": F.when(F.col("publish"), new).otherwise(zero),
+        "replaced": F.when(F.col("publish"), size - new).otherwise(zero),
+        "skipped": F.when(F.col("publish"), zero).otherwise(size),
+        "removed": F.when(F.col("unpublish"), gone).otherwise(zero),
+        "retained": F.when(F.col("unpublish"), zero).otherwise(stays),
+    }
+    return j.select(ENV, F.col("q").cast("int").alias("release_no"), "run_id", "commit_id", "finished_at", *[c.cast("long").alias(n) for n, c in counts.items()])

@@ -23,10 +23,11 @@ def load(spark: SparkSession, base_dir: str, *names: str) -> list[DataFrame]:
 def code_digest() -> str:
     """Digest of this library's source: outputs written by other code are
     never mistaken for this code's (and streaming progress never resumes a
-    query that has changed)."""
+    query that has changed).  The corpus operators are left out, as no such
+    output depends on them."""
     digest = hashlib.sha1()
     root = pathlib.Path(__file__).resolve().parent.parent
-    for path in sorted(root.rglob("*.py")):
+    for path in sorted(p for p in root.rglob("*.py") if "llm" not in p.relative_to(root).parts):
         digest.update(path.relative_to(root).as_posix().encode())
         digest.update(path.read_bytes())
     return digest.hexdigest()[:12]

@@ -4,8 +4,11 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from wharf.functions.columns import is_listed
 from wharf.operators.graph import LOC, cycles, graph_nodes, resolve_levels, upstream_counts
+from wharf.operators.impact import change_times, dependency_paths, first_changes, snapshot_items
 from wharf.plans.common import load
 from wharf.session import checkpoint_dir
 
@@ -52,3 +55,18 @@ def publish_waves(spark: SparkSession, base_dir: str) -> DataFrame:
     return located.join(levels, [LOC, "item_key"], "left").select(
         "environment", "item_type", "item_key", "action", "wave", F.col("wave").isNull().alias("blocked")
     )
+
+
+def pending_change_impact(spark: SparkSession, base_dir: str) -> DataFrame:
+    """For each environment, the in-scope items that changes made since its last
+    succeeded deploy affect, with the nearest changed key and the steps to it.
+
+    Environments without a directory or scope have no rows; those never deployed
+    successfully count every change."""
+    checkpoint_dir(spark)
+    cfg, runs, commits, repo = load(spark, base_dir, "deploy_config", "deploy_runs", "item_commits", "repo_items")
+    cutoff = runs.where("status = 'succeeded'").groupBy("environment").agg(F.max("queued_at").alias("cutoff"))
+    envs = cfg.where(F.col(LOC).isNotNull() & F.col("item_types_in_scope").isNotNull()).join(cutoff, "environment", "left")
+    items = snapshot_items(repo)
+    scoped = items.join(envs.select("environment", LOC, "item_types_in_scope", "cutoff"), LOC).where(is_listed("item_types_in_scope", "item_type"))
+    return first_changes(scoped.select("environment", LOC, "item_type", "item_key", "cutoff"), dependency_paths(items, change_times(commits)))

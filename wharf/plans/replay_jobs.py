@@ -1,4 +1,5 @@
-"""Replay every environment's succeeded deploy runs against the change feed."""
+"""Replay every environment's succeeded deploy runs against the change feed:
+the states they leave, and the history of releases with their action counts."""
 
 from __future__ import annotations
 
@@ -7,9 +8,20 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from wharf.functions.columns import is_listed, utc_day
-from wharf.operators.changefeed import item_sequence, main_events
-from wharf.operators.fleet import identity_profile, identity_counts
-from wharf.operators.replay import block_max, lookup_rank, rank_intervals, run_positions, sparse_table
+from wharf.operators.changefeed import EVENT_ID, item_sequence, main_events
+from wharf.operators.fleet import identity_counts
+from wharf.operators.replay import (
+    block_max,
+    lookup_rank,
+    membership_changes,
+    membership_flips,
+    rank_intervals,
+    release_counts,
+    run_positions,
+    source_sizes,
+    sparse_table,
+)
+from wharf.operators.sequence import ordered_sequence
 from wharf.operators.settings import resolve_settings
 from wharf.plans.common import load
 from wharf.session import checkpoint_dir, stage
@@ -19,27 +31,54 @@ REPLAY_SCHEMA = T.StructType([T.StructField("environment", T.StringType()), *SCH
 SCOPE = "item_types_in_scope"
 
 
-def replayable_environments(cfg: DataFrame, commits: DataFrame, published: DataFrame) -> DataFrame:
-    """Environments a replay can run for: all settings present, a workspace
-    of their own, a directory with main-branch history, and no null key or
-    repeated identity among their current in-scope rows."""
+def replayable_environments(cfg: DataFrame, published: DataFrame) -> DataFrame:
+    """Environments a replay can run for: all settings present, a workspace of
+    their own, and no repeated identity among their current in-scope rows."""
     settings = resolve_settings(cfg)
     sharing = settings.where(F.col("workspace_id").isNotNull()).groupBy("workspace_id").agg((F.count(F.lit(1)) - 1).alias("shared_with"))
-    current = identity_profile(identity_counts(published, "workspace_id"), settings, "workspace_id", "current")
-    dirs = main_events(commits).select("repository_directory").distinct().withColumn("has_history", F.lit(True))
-    j = (
-        settings.join(sharing, "workspace_id", "left")
-        .join(current, "environment", "left")
-        .join(dirs, "repository_directory", "left")
+    repeated = (
+        identity_counts(published, "workspace_id").where("n > 1")
+        .join(settings.select("environment", "workspace_id", SCOPE), "workspace_id")
+        .where(is_listed(SCOPE, "item_type")).select("environment").distinct()
     )
-    ok = (
-        F.col("workspace_id").isNotNull() & F.col("repository_directory").isNotNull() & F.col(SCOPE).isNotNull()
-        & (F.coalesce("shared_with", F.lit(0)) == 0)
-        & (F.coalesce("null_key_current", F.lit(0)) == 0)
-        & (F.coalesce("repeated_identity_current", F.lit(0)) == 0)
-        & F.coalesce("has_history", F.lit(False))
+    ok = F.col("repository_directory").isNotNull() & F.col(SCOPE).isNotNull() & (F.col("shared_with") == 0)
+    return settings.join(sharing, "workspace_id").where(ok).select(*settings.columns).join(repeated, "environment", "left_anti")
+
+
+def replayable_runs(runs: DataFrame, envs: DataFrame, commits: DataFrame, flips: DataFrame) -> DataFrame:
+    """Succeeded runs that can be rebuilt, with the latest time ``t`` of their
+    commit: those whose commit is in the feed and whose source has items."""
+    commit_time = commits.groupBy("commit_id").agg(F.max("committed_at").alias("t"))
+    known = (
+        runs.where(F.col("status") == "succeeded")
+        .select("environment", "run_id", "queued_at", "commit_id", "finished_at")
+        .join(envs.select("environment", "repository_directory"), "environment")
+        .join(commit_time, "commit_id")
     )
-    return j.where(ok).select(*settings.columns)
+    filled = source_sizes(flips, known.select("repository_directory", "t")).where("items > 0")
+    return known.join(filled.select("repository_directory", "t"), ["repository_directory", "t"], "left_semi")
+
+
+def deploy_release_history(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every release written per environment with its action counts.
+
+    Replays each environment's succeeded runs as ``replay_successful_runs`` does,
+    but counts only: items that join or leave a source between two runs are
+    found once, and all counts are running sums over them."""
+    checkpoint_dir(spark)
+    cfg, commits, runs, pub = load(spark, base_dir, "deploy_config", "item_commits", "deploy_runs", "published_items")
+    envs, _ = stage(replayable_environments(cfg, pub), "history-envs")
+    flips, _ = stage(membership_flips(commits), "history-flips")
+    replayed = replayable_runs(runs, envs, commits, flips)
+    ordered = ordered_sequence(replayed, ["environment"], ["queued_at", "run_id"], F.date_trunc("day", "queued_at"), prev=["t"])
+    ordered, _ = stage(ordered.withColumnRenamed("seq_pos", "q"), "history-runs")
+    scope = envs.select("environment", "repository_directory", SCOPE)
+    scoped = flips.join(scope, "repository_directory").where(is_listed(SCOPE, "item_type")).drop(SCOPE)
+    first_day = flips.agg(F.min(utc_day("at"))).first()[0]
+    changes, _ = stage(membership_changes(ordered, scoped, first_day), "history-changes")
+    current = pub.join(envs.select("environment", "workspace_id", SCOPE), "workspace_id").where(is_listed(SCOPE, "item_type"))
+    switches = envs.select("environment", (~F.col("publish_skip")).alias("publish"), (~F.col("unpublish_skip")).alias("unpublish"))
+    return release_counts(ordered.select("environment", "q", "run_id", "commit_id", "finished_at"), changes, current, switches)
 
 
 def replay_successful_runs(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -47,26 +86,18 @@ def replay_successful_runs(spark: SparkSession, base_dir: str) -> DataFrame:
     succeeded runs in queue order.
 
     Each run deploys, with the environment's switches, the main-branch state
-    of its directory at its commit's time (the earliest committed_at of the
+    of its directory at its commit's time (the latest committed_at of the
     commit), onto the state the previous run left; the first run starts from
-    the published state.  Runs whose commit is missing or unknown to the feed
-    cannot be rebuilt and are left out.  Rebuilt rows take display name,
-    definition, commit and time from the feed, revision and binding
-    (``depends_on``) from the definition, and ``logical_id`` from the
-    published row of the same identity when there is one.
+    the published state.  Runs whose commit is missing or unknown to the feed,
+    or whose source is empty, are left out.  Rebuilt rows take display name,
+    definition, commit and time from the feed, and logical id, binding and
+    revision from ``item_revisions``, null where it has no row.
     """
     checkpoint_dir(spark)
-    cfg, commits, runs, pub = load(spark, base_dir, "deploy_config", "item_commits", "deploy_runs", "published_items")
+    cfg, commits, runs, pub, revisions = load(spark, base_dir, "deploy_config", "item_commits", "deploy_runs", "published_items", "item_revisions")
     # Small (one row per environment) and read four times: compute it once.
-    envs, _ = stage(replayable_environments(cfg, commits, pub), "replay-envs")
-    commit_time = commits.groupBy("commit_id").agg(F.min("committed_at").alias("t"))
-    replayed = (
-        runs.where(F.col("status") == "succeeded")
-        .select("environment", "run_id", "queued_at", "commit_id")
-        .join(envs.select("environment"), "environment")
-        .join(commit_time, "commit_id")
-        .select("environment", "run_id", "queued_at", "t")
-    )
+    envs, _ = stage(replayable_environments(cfg, pub), "replay-envs")
+    replayed = replayable_runs(runs, envs, commits, membership_flips(commits)).select("environment", "run_id", "queued_at", "t")
     positions, _ = stage(run_positions(replayed), "replay-runs")
     totals = positions.groupBy("environment").agg(F.count(F.lit(1)).alias("n"))
     max_n = totals.agg(F.max("n")).first()[0]
@@ -95,8 +126,6 @@ def replay_successful_runs(spark: SparkSession, base_dir: str) -> DataFrame:
     ranked = block_max(ranked, "lo", "hi", table, "last_run")
     payload = F.struct(
         "last_run", "display_name", "definition",
-        F.get_json_object("definition", "$.binding").cast("long").alias("depends_on"),
-        F.get_json_object("definition", "$.revision").cast("int").alias("revision"),
         "commit_id", "committed_at",
     )
     items = ranked.groupBy("environment", "item_type", "item_key").agg(
@@ -124,9 +153,8 @@ def replay_successful_runs(spark: SparkSession, base_dir: str) -> DataFrame:
     )
     rebuilt = merged.where(take_source).select(
         "environment", "workspace_id", "item_type", "item_key",
-        F.col("cur.logical_id").alias("logical_id"),
-        *[F.col(f"src.{c}").alias(c) for c in ("display_name", "definition", "depends_on", "revision", "commit_id", "committed_at")],
-    )
+        *[F.col(f"src.{c}").alias(c) for c in ("display_name", "definition", "commit_id", "committed_at")],
+    ).join(revisions.dropDuplicates(EVENT_ID), EVENT_ID, "left")
     kept = merged.where(~take_source & keep_current).select(
         "environment", "workspace_id", "item_type", "item_key", *[F.col(f"cur.{c}").alias(c) for c in ITEM_COLUMNS[2:]]
     )
