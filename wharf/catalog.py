@@ -88,6 +88,7 @@ JOBS = {
     "deploy_on_run_stream": st.deploy_on_run_stream,
     "replay_successful_runs": rp.replay_successful_runs,
     "deploy_release_history": rp.deploy_release_history,
+    "renamed_items": dj.renamed_items,
     "pending_change_impact": gj.pending_change_impact,
     "publish_waves": gj.publish_waves,
 }

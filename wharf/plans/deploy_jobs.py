@@ -26,8 +26,10 @@ from wharf.operators.fleet import (
     validation_report,
     validity,
 )
+from wharf.operators.renames import renamed
 from wharf.operators.settings import Settings, resolve_environment_settings, resolve_settings
 from wharf.plans.common import load, run_dir
+from wharf.session import checkpoint_dir
 from wharf.sources.release import publish_once
 from wharf.sources.tables import ITEM_COLUMNS, SCHEMAS
 
@@ -659,3 +661,10 @@ g AS (
   FROM j)
 SELECT item_type, item_key, gap, revision_a, revision_b FROM g WHERE gap IS NOT NULL
 """
+
+
+def renamed_items(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Items that a deploy would create anew although the workspace still holds
+    them under an old key, so that they can be moved instead."""
+    checkpoint_dir(spark)
+    return renamed(*load(spark, base_dir, "deploy_config", "repo_items", "published_items"))
