@@ -80,10 +80,10 @@ def bucket_links(spark: SparkSession, members: DataFrame, may_link: Callable[[st
         path = next_path
     apart = members.groupBy("doc_id").agg(F.min("component").alias("component"), F.min("s").alias("s"))
     size = F.size("shingles")
-    words = sets.join(apart, sets["id"] == apart["doc_id"]).select(
-        "doc_id", "component", "s", F.ceil(size * percent / 100).alias("least"), F.explode("shingles").alias("word")
+    words = sets.join(apart.drop("s"), sets["id"] == apart["doc_id"]).select(
+        "doc_id", "component", F.ceil(size * percent / 100).cast("int").alias("least"), F.explode("shingles").alias("word")
     )
-    left, rare_path = stage(rarest_words(words, ["doc_id"]), "buckets")
+    left, rare_path = stage(rarest_words(words, ["doc_id"]).select("doc_id", "word").join(apart, "doc_id"), "buckets")
     right = left.select("word", F.col("doc_id").alias("b"), F.col("component").alias("cb"), F.col("s").alias("y"))
     met = left.withColumnRenamed("s", "x").join(right, "word").where((F.col("doc_id") < F.col("b")) & (F.col("component") != F.col("cb")) & may_link("x", "y"))
     found = confirm(met.select(F.col("doc_id").alias("a"), "b"))
