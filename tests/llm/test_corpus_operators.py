@@ -6,6 +6,7 @@ import itertools
 import os
 import random
 import re
+import time
 
 import duckdb
 import numpy as np
@@ -222,6 +223,13 @@ def test_url_verdicts_follow_rules_then_aliases(spark):
     assert url_filter.judge(frame.limit(0), url_filter.rule_table(spark)).count() == 0
 
 
+def test_unclosed_tags_take_little_time(spark):
+    pages = spark.createDataFrame([(1, "http://a.net/", "<link rel=canonical " * 20_000 + "<meta http-equiv=refresh " * 20_000)], "page_id long, url string, html string")
+    began = time.monotonic()
+    assert url_filter.judge(pages, url_filter.rule_table(spark)).count() == 1
+    assert time.monotonic() - began < 30
+
+
 def test_archives_return_every_payload(spark, tmp_path):
     inner = "WARC/1.1\r\nWARC-Type: response\r\nContent-Length: 3\r\n\r\nabc\r\n\r\nWARC/1.1\r\nrest"
     html = {1: "q" * 300 + "\r\n\r\n" + inner, 2: None, 3: "é" * 80, 4: "é" * 80, 5: "small", 6: "small", 7: "WARC/1.1\r\n" * 3}
@@ -234,6 +242,13 @@ def test_archives_return_every_payload(spark, tmp_path):
     assert warc.archive_pages(pages.limit(0), str(tmp_path / "none")).count() == 0
 
 
+def test_revisits_of_a_page_with_two_payloads(spark, tmp_path):
+    rows = [(1, "u", "a" * 200), (1, "u", "b" * 300), (2, "u", "b" * 300), (3, "u", "a" * 200), (3, "u", "a" * 200)]
+    pages = spark.createDataFrame(rows, "page_id long, url string, html string")
+    found = sorted((r.page_id, r.payload_bytes, r.record_type, r.refers_to) for r in warc.archive_pages(pages, str(tmp_path / "archives")).collect())
+    assert found == [(1, 200, "response", None), (1, 300, "response", None), (2, 300, "revisit", 1), (3, 200, "revisit", 1), (3, 200, "revisit", 1)]
+
+
 def test_fingerprints_compare_edited_texts(docs, no_docs):
     rows = fingerprints.fingerprint_documents(docs.dropDuplicates(["doc_id"])).collect()
     assert len(rows) == len(TEXTS)

@@ -24,9 +24,9 @@ RULES = [
 
 _PARTS = r"(?s)^.*?://([^/?#]*)([^?#]*)"
 _QUERY = r"(?s)^[^?#]*(\?[^#]*)"
-_TAG = r"(?is)<link\b[^>]*\brel\s*=\s*[\"']?canonical\b[^>]*>"
+_TAG = r"(?is)<link\b[^<>]*\brel\s*=\s*[\"']?canonical\b[^<>]*>"
 _HREF = r"(?is)\bhref\s*=\s*[\"']?([^\"'\s>]+)"
-_REFRESH = r"(?is)<meta\b[^>]*\bhttp-equiv\s*=\s*[\"']?refresh\b[^>]*>"
+_REFRESH = r"(?is)<meta\b[^<>]*\bhttp-equiv\s*=\s*[\"']?refresh\b[^<>]*>"
 _AMPERSAND = r"&(?:amp|AMP|#0*38|#[xX]0*26);"
 _TARGET = r"(?is)\burl\s*=\s*[\"']?([^\"'\s>]+)"
 

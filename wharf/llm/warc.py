@@ -97,7 +97,8 @@ _RECORD = "page_id long, record_type string, refers_to long, payload_bytes long,
 def _described(piece: bytes) -> tuple[int, tuple]:
     """Length of the record whose bytes follow a magic, 0 if there is none, and
     its description; the payload's size and digest are null where the record
-    is longer than the piece."""
+    is longer than the piece.  Revisits have the digest of the payload that they
+    stand for, as their head states it."""
     fields = _headers(piece)
     if fields is None:
         return 0, (None,) * 5
@@ -107,6 +108,8 @@ def _described(piece: bytes) -> tuple[int, tuple]:
     if fields["head"] + length > len(piece):
         return total, (*ids, None, None)
     payload = _payload(fields, piece[fields["head"] : fields["head"] + length])
+    if ids[1] == "revisit":
+        return total, (*ids, len(payload), fields.get("warc-payload-digest", "").removeprefix("sha256:"))
     return total, (*ids, len(payload), hashlib.sha256(payload).hexdigest())
 
 
@@ -213,7 +216,9 @@ def archive_pages(pages: DataFrame, path: str) -> DataFrame:
     responses = records.where("record_type = 'response'").select(
         F.col("page_id").alias("refers_to"), F.col("payload_bytes").alias("full_bytes"), F.col("payload_digest").alias("full_digest")
     )
-    revisits = records.where("record_type = 'revisit'").join(responses.dropDuplicates(["refers_to"]), "refers_to")
+    # One page may occur with several payloads, so the digest has to agree, too.
+    same = responses.dropDuplicates(["refers_to", "full_digest"]).withColumnRenamed("refers_to", "response_id")
+    revisits = records.where("record_type = 'revisit'").join(same, (F.col("refers_to") == F.col("response_id")) & (F.col("payload_digest") == F.col("full_digest")))
     columns = ["page_id", "payload_bytes", "payload_digest", "record_type", "refers_to"]
     full = revisits.select("page_id", "full_bytes", "full_digest", "record_type", "refers_to")
     return records.where("record_type = 'response'").select(*columns).union(full)
