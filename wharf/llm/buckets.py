@@ -33,13 +33,14 @@ def rarest_words(words: DataFrame, document: list[str]) -> DataFrame:
     words the rarest ``n - least + 1`` always hold one that is shared; words of a
     passage quoted everywhere are the last to be used.  Words are no longer
     counted as held by others where all holders have one ``component``.
-    ``common`` is the number of words that others hold, too.
+    ``common`` is the number of words that others hold, too, and ``rest`` how many
+    of them follow in this order, the row's own included.
     """
     common = words.groupBy("word").agg(F.count("*").alias("holders"), F.min("component").alias("low"), F.max("component").alias("high"))
     shared = words.join(common.where("low < high").select("word", "holders"), "word")
     one = Window.partitionBy(*document)
     ranked = shared.withColumn("n", F.count("*").over(one)).withColumn("place", F.row_number().over(one.orderBy("holders", "word")))
-    return ranked.where("place <= n - least + 1").withColumnRenamed("n", "common").drop("place", "holders")
+    return ranked.where("place <= n - least + 1").withColumn("rest", F.expr("n - place + 1")).withColumnRenamed("n", "common").drop("place", "holders")
 
 
 def bucket_links(spark: SparkSession, members: DataFrame, may_link: Callable[[str, str], Column], sets: DataFrame, percent: int) -> DataFrame:
@@ -53,7 +54,9 @@ def bucket_links(spark: SparkSession, members: DataFrame, may_link: Callable[[st
     one picked by a hash.  So groups of copies fall together without being
     expanded into pairs; buckets whose members are in one component are done.
     Members that are still apart after the last round meet over the rarest of
-    their shingles.
+    their shingles.  Two sets share no more shingles than follow their first common
+    one, so they only meet where those are enough for the sizes of both: texts that
+    are similar, but below the threshold, seldom do.
     """
     members, path = stage(members.withColumn("component", F.col("doc_id")), "buckets")
     found = spark.createDataFrame([], "a long, b long")
@@ -81,12 +84,15 @@ def bucket_links(spark: SparkSession, members: DataFrame, may_link: Callable[[st
     apart = members.groupBy("doc_id").agg(F.min("component").alias("component"), F.min("s").alias("s"))
     size = F.size("shingles")
     words = sets.join(apart.drop("s"), sets["id"] == apart["doc_id"]).select(
-        "doc_id", "component", F.ceil(size * percent / 100).cast("int").alias("least"), F.explode("shingles").alias("word")
+        "doc_id", "component", size.alias("size"), F.ceil(size * percent / 100).cast("int").alias("least"), F.explode("shingles").alias("word")
     )
-    left, rare_path = stage(rarest_words(words, ["doc_id"]).select("doc_id", "word").join(apart, "doc_id"), "buckets")
-    right = left.select("word", F.col("doc_id").alias("b"), F.col("component").alias("cb"), F.col("s").alias("y"))
-    met = left.withColumnRenamed("s", "x").join(right, "word").where((F.col("doc_id") < F.col("b")) & (F.col("component") != F.col("cb")) & may_link("x", "y"))
-    found = confirm(met.select(F.col("doc_id").alias("a"), "b"))
+    rare = rarest_words(words, ["doc_id"]).select("doc_id", "word", "size", "rest")
+    left, rare_path = stage(rare.join(apart, "doc_id").withColumnRenamed("s", "x"), "buckets")
+    right = left.select("word", *[F.col(c).alias(f"other_{c}") for c in ("doc_id", "component", "size", "rest")], F.col("x").alias("y"))
+    enough = F.least("rest", "other_rest") * (100 + percent) >= (F.col("size") + F.col("other_size")) * percent
+    apart_still = (F.col("doc_id") < F.col("other_doc_id")) & (F.col("component") != F.col("other_component"))
+    met = left.join(right, "word").where(apart_still & enough & may_link("x", "y"))
+    found = confirm(met.select(F.col("doc_id").alias("a"), F.col("other_doc_id").alias("b")))
     unstage(spark, rare_path)
     unstage(spark, path)
     return found
