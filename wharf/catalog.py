@@ -89,6 +89,7 @@ JOBS = {
     "replay_successful_runs": rp.replay_successful_runs,
     "deploy_release_history": rp.deploy_release_history,
     "renamed_items": dj.renamed_items,
+    "merge_workspace_edits": dj.merge_workspace_edits,
     "pending_change_impact": gj.pending_change_impact,
     "publish_waves": gj.publish_waves,
 }

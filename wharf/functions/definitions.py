@@ -34,7 +34,7 @@ DEFINITION_FACTS = T.StructType([
 ])
 
 
-def _reject_constant(name):
+def reject_constant(name):
     raise ValueError(f"not JSON: {name}")
 
 
@@ -45,7 +45,7 @@ def _parse_int(digits: str) -> int:
 
 
 def _loads(text: str):
-    return json.loads(text, parse_constant=_reject_constant, parse_int=_parse_int)
+    return json.loads(text, parse_constant=reject_constant, parse_int=_parse_int)
 
 
 _STRING_OR_BRACKET = re.compile(r'"(?:[^"\\]|\\.)*"|[\[\]{}]', re.S)
@@ -93,7 +93,7 @@ def parse_object(text):
     return value if isinstance(value, dict) else None
 
 
-def _storable(value: str) -> str:
+def storable(value: str) -> str:
     """A string as a column can hold it: half of a surrogate pair, which JSON
     allows, is shown as its escape."""
     return value.encode("utf-8", "backslashreplace").decode()
@@ -118,10 +118,10 @@ def _facts(text):
         for part in parts:
             p = part.get("path") if isinstance(part, dict) else None
             b = part.get("bytes") if isinstance(part, dict) else None
-            paths.append(_storable(p) if isinstance(p, str) else None)
+            paths.append(storable(p) if isinstance(p, str) else None)
             sizes.append(b if _is_int(b) and INT64_MIN <= b <= INT64_MAX else None)
-        return (True, key_is_int, key_value, name_is_str, _storable(name) if name_is_str else None, True, paths, sizes)
-    return (True, key_is_int, key_value, name_is_str, _storable(name) if name_is_str else None, False, None, None)
+        return (True, key_is_int, key_value, name_is_str, storable(name) if name_is_str else None, True, paths, sizes)
+    return (True, key_is_int, key_value, name_is_str, storable(name) if name_is_str else None, False, None, None)
 
 
 @pandas_udf(DEFINITION_FACTS)

@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from wharf.functions.columns import code_points, is_listed
+from wharf.operators.edits import workspace_merges
 from wharf.operators.fleet import (
     FleetDeploy,
     environment_checks,
@@ -668,3 +669,20 @@ def renamed_items(spark: SparkSession, base_dir: str) -> DataFrame:
     them under an old key, so that they can be moved instead."""
     checkpoint_dir(spark)
     return renamed(*load(spark, base_dir, "deploy_config", "repo_items", "published_items"))
+
+
+def merge_workspace_edits(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Changed members of items that were edited in a workspace, in the repository
+    or in both since their common revision, and which of them conflict.
+
+    Below the run folder, ``merged`` holds the merged definition of every item
+    without a conflict, and ``conflicts`` the three values of each conflicting
+    member for review."""
+    tables = ["deploy_config", "published_items", "item_commits", "item_revisions"]
+    out = run_dir(spark, "merge_workspace_edits", base_dir, tables)
+    merges = spark.read.parquet(publish_once(workspace_merges(*load(spark, base_dir, *tables)), f"{out}/merges"))
+    item = ["environment", "item_type", "item_key"]
+    publish_once(merges.where("merged is not null").select(*item, F.col("merged").alias("definition")), f"{out}/merged")
+    changes = merges.select(*item, F.inline(F.arrays_zip("path", "outcome", "base", "workspace", "repository")))
+    publish_once(changes.where("outcome = 'conflict'").drop("outcome"), f"{out}/conflicts")
+    return changes.select(*item, "path", "outcome")
