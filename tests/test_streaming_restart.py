@@ -3,6 +3,8 @@ same input processes nothing new and returns the same table."""
 
 import os
 
+from pyspark.sql import functions as F
+
 from wharf.compare import spark_rows
 from wharf.plans.common import stream_dir
 from wharf.streaming import jobs
@@ -47,3 +49,28 @@ def test_appended_files_are_processed_alone(spark, data_root, tmp_path):
     assert {r.batch for r in stored.select("batch").distinct().collect()} == {0, 1}
     late = tables["item_commits"].where("received_at > date_trunc('hour', committed_at) + interval 3 hours").distinct().count()
     assert spark.read.parquet(f"{out}/dropped/through_batch_1").groupBy().sum("dropped").first()[0] == late
+
+
+def test_new_snapshot_is_deployed_by_later_runs_only(spark, data_root, tmp_path):
+    """Between two starts the snapshot changes; old runs are not repeated, and
+    deploys go on from the states that earlier ones left."""
+    base = os.path.join(data_root, "sf0.001")
+    tables = {n: spark.read.parquet(f"{base}/{n}.parquet") for n in ("deploy_config", "repo_items", "published_items", "deploy_runs")}
+    for name, df in tables.items():
+        if name != "deploy_runs":
+            df.coalesce(1).write.parquet(f"{tmp_path}/{name}.parquet")
+    runs = tables["deploy_runs"].where("status = 'succeeded'").coalesce(1)
+    runs.where("environment != 't000001-test'").write.parquet(f"{tmp_path}/deploy_runs.parquet")
+    first = spark_rows(jobs.deploy_on_run_stream(spark, str(tmp_path)))
+    assert first == spark_rows(jobs.deploy_on_run_stream(spark, base).where("environment != 't000001-test'"))
+
+    renamed = tables["repo_items"].withColumn("display_name", F.lit("renamed"))
+    renamed.coalesce(1).write.mode("overwrite").parquet(f"{tmp_path}/repo_items.parquet")
+    assert spark_rows(jobs.deploy_on_run_stream(spark, str(tmp_path))) == first
+
+    runs.where("environment in ('t000001-test', 't000001-prod')").write.mode("append").parquet(f"{tmp_path}/deploy_runs.parquet")
+    after = jobs.deploy_on_run_stream(spark, str(tmp_path))
+    assert spark_rows(after.where("environment not in ('t000001-test', 't000001-prod')")) == {r: n for r, n in first.items() if r[0] != "t000001-prod"}
+    again = {r.environment for r in after.where("display_name = 'renamed'").select("environment").distinct().collect()}
+    assert again == {"t000001-test", "t000001-prod"}
+    assert after.where("environment = 't000001-prod'").count() == sum(n for r, n in first.items() if r[0] == "t000001-prod")

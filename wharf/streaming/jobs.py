@@ -192,26 +192,39 @@ def deploy_on_run_stream(spark: SparkSession, base_dir: str) -> DataFrame:
     onto the state earlier deploys left; returns every deployed environment's
     final state.
 
-    Validity is judged once from the tables.  Every micro-batch deploys the
-    valid environments it names in one plan (keyed by environment), reading
-    as current state the latest release of an environment already deployed,
-    else the published table, and writes the releases to
-    ``releases/batch=<id>/environment=<name>``.  Runs naming an unknown or
-    invalid environment are counted in ``rejected/batch=<id>``.  Offsets are
-    checkpointed, so a restart neither repeats nor loses a run.
+    Validity is judged once per start from the tables.  Every micro-batch
+    deploys the valid environments it names in one plan (keyed by environment),
+    reading as current state the latest release of an environment already
+    deployed, else the published table, and writes the releases to
+    ``releases/batch=<id>/environment=<name>``.  ``deployed/batch=<id>`` names
+    the environments of a batch, also those whose release is empty.  Runs naming
+    an unknown or invalid environment are counted in ``rejected/batch=<id>``.
+    Progress belongs to the base folder, not to its content: a restart neither
+    repeats nor loses a run, and a new repository snapshot is deployed by the
+    runs that come after it.
     """
     from wharf.operators.fleet import environment_checks, fleet_from_settings, validity
     from wharf.operators.settings import resolve_settings
 
     cfg, repo, pub = load(spark, base_dir, "deploy_config", "repo_items", "published_items")
     tables = ["deploy_config", "repo_items", "published_items"]
-    out = run_dir(spark, "deploy_on_run_stream", base_dir, tables)
-    checks = spark.read.parquet(publish_once(validity(environment_checks(cfg, repo, pub)), f"{out}/checks"))
+    judged_at = run_dir(spark, "deploy_on_run_stream", base_dir, tables)
+    out = stream_dir(spark, "deploy_on_run_stream", base_dir, version=1)
+    checks = spark.read.parquet(publish_once(validity(environment_checks(cfg, repo, pub)), f"{judged_at}/checks"))
     settings_cols = resolve_settings(cfg).columns
     valid = checks.where("valid").select(*settings_cols)
     known = checks.select("environment", "valid")
-    releases = f"{out}/releases"
-    state_cols = ["environment", *SCHEMAS["published_items"].fieldNames()]
+    state_schema = T.StructType([T.StructField("environment", T.StringType()), *SCHEMAS["published_items"].fields])
+    place_schema = T.StructType([state_schema["environment"], state_schema["workspace_id"]])
+
+    def latest_releases(before: int | None = None) -> tuple[DataFrame, DataFrame]:
+        """The rows of each environment's last release, and where it was deployed."""
+        deployed = read_batches(spark, f"{out}/deployed", place_schema)
+        if before is not None:
+            deployed = deployed.where(F.col("batch") < before)
+        last = deployed.groupBy("environment").agg(F.max(F.struct("batch", "workspace_id")).alias("d")).select("environment", "d.*")
+        rows = read_batches(spark, f"{out}/releases", state_schema)
+        return rows.join(last.select("environment", "batch"), ["environment", "batch"]).select(*state_schema.names), last
 
     def deploy_batch(batch: DataFrame, batch_id: int) -> None:
         ok = batch.where(F.col("status") == "succeeded").select("environment", "run_id")
@@ -223,23 +236,14 @@ def deploy_on_run_stream(spark: SparkSession, base_dir: str) -> DataFrame:
         hit = valid.join(ok.select("environment").distinct(), "environment")
         if hit.isEmpty():
             return
-        if path_exists(spark, releases):
-            earlier = spark.read.parquet(releases).where(F.col("batch") < batch_id)
-            last = earlier.groupBy("environment").agg(F.max("batch").alias("batch"))
-            previous = earlier.join(last, ["environment", "batch"]).select(*SCHEMAS["published_items"].fieldNames())
-            fresh = pub.join(previous.select("workspace_id").distinct(), "workspace_id", "left_anti")
-            current = fresh.unionByName(previous)
-        else:
-            current = pub
+        previous, places = latest_releases(before=batch_id)
+        current = pub.join(places.select("workspace_id").distinct(), "workspace_id", "left_anti").unionByName(previous.drop("environment"))
         state = fleet_from_settings(hit, repo, current).state()
-        state.write.mode("overwrite").partitionBy("environment").parquet(f"{releases}/batch={batch_id}")
+        state.write.mode("overwrite").partitionBy("environment").parquet(f"{out}/releases/batch={batch_id}")
+        hit.select(*place_schema.names).write.mode("overwrite").parquet(f"{out}/deployed/batch={batch_id}")
 
     run_until_caught_up(read_stream(spark, base_dir, "deploy_runs"), deploy_batch, f"{out}/checkpoint", mode="append")
-    if not path_exists(spark, releases):
-        return spark.createDataFrame([], T.StructType([T.StructField("environment", T.StringType()), *SCHEMAS["published_items"].fields]))
-    every = spark.read.parquet(releases)
-    last = every.groupBy("environment").agg(F.max("batch").alias("batch"))
-    return every.join(last, ["environment", "batch"]).select(*state_cols)
+    return latest_releases()[0]
 
 
 def _deploy_on_run_stream_sql() -> str:
