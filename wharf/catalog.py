@@ -59,6 +59,7 @@ JOBS = {
     "failure_suspect_commits": rj.failure_suspect_commits,
     "overlapping_runs": rj.overlapping_runs,
     "commit_to_deploy_latency": rj.commit_to_deploy_latency,
+    "commit_wait_curve": rj.commit_wait_curve,
     "stale_environments": rj.stale_environments,
     "incremental_changes_since_last_deploy": rj.incremental_changes_since_last_deploy,
     "latest_source_revision": sj.latest_source_revision,
@@ -136,6 +137,7 @@ REFERENCE_SQL = {
     "failure_suspect_commits": rj.FAILURE_SUSPECT_COMMITS_SQL,
     "overlapping_runs": rj.OVERLAPPING_RUNS_SQL,
     "commit_to_deploy_latency": rj.COMMIT_TO_DEPLOY_LATENCY_SQL,
+    "commit_wait_curve": rj.COMMIT_WAIT_CURVE_SQL,
     "stale_environments": rj.STALE_ENVIRONMENTS_SQL,
     "incremental_changes_since_last_deploy": rj.INCREMENTAL_CHANGES_SINCE_LAST_DEPLOY_SQL,
     "latest_source_revision": sj.LATEST_SOURCE_REVISION_SQL,

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from wharf.functions.columns import is_listed, seconds_between, utc_day
@@ -157,16 +157,15 @@ def overlapping_runs(spark: SparkSession, base_dir: str, bucket_seconds: int = O
     )
 
 
-def commit_to_deploy_latency(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Wait from each main-branch commit to the first succeeded deploy of
-    each environment built from its directory.
+def first_deploys(cfg: DataFrame, c: DataFrame, r: DataFrame) -> DataFrame:
+    """The first succeeded run queued at or after each main-branch commit, for
+    each environment built from its directory; nulls where there is none.
 
     An as-of join without pairs: each succeeded run covers the commit times
     after the previous succeeded run of its environment and up to its own
     queue time, so every commit falls into exactly one run's interval.  The
     intervals are split by day and joined to commits on (environment, day).
     """
-    cfg, c, r = load(spark, base_dir, "deploy_config", "item_commits", "deploy_runs")
     commits = main_events(c).groupBy("commit_id", "repository_directory").agg(F.min("committed_at").alias("t"))
     envs = cfg.where(F.col("repository_directory").isNotNull()).select("environment", "repository_directory")
     wanted = commits.join(envs, "repository_directory")
@@ -190,13 +189,41 @@ def commit_to_deploy_latency(spark: SparkSession, base_dir: str) -> DataFrame:
         & (F.col("w.t") <= F.col("i.hi")),
         "left",
     )
-    return j.select(
-        F.col("w.commit_id").alias("commit_id"),
-        F.col("w.repository_directory").alias("repository_directory"),
-        F.col("w.environment").alias("environment"),
-        F.col("i.run_id").alias("run_id"),
-        seconds_between(F.col("w.t"), F.col("i.finished_at")).alias("latency_seconds"),
-    )
+    return j.select("w.commit_id", "w.repository_directory", "w.environment", "i.run_id", "w.t", "i.finished_at")
+
+
+def commit_to_deploy_latency(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Wait from each main-branch commit to the first succeeded deploy of
+    each environment built from its directory."""
+    found = first_deploys(*load(spark, base_dir, "deploy_config", "item_commits", "deploy_runs"))
+    return found.select("commit_id", "repository_directory", "environment", "run_id", seconds_between("t", "finished_at").alias("latency_seconds"))
+
+
+def waiting_curve(waits: DataFrame) -> DataFrame:
+    """Kaplan-Meier estimate of the share still waiting, per environment.
+
+    ``waits(environment, hours, live)`` holds one row per commit: how long it
+    waited, and whether it then went live or was still waiting when last seen.
+    Commits still waiting count as at risk up to their hour, so slow deploys are
+    not hidden by leaving them out.  Commits are counted per hour first; the
+    running product then sees one row per hour, however many commits there are."""
+    per_hour = waits.groupBy("environment", "hours").agg(F.count_if("live").alias("live"), F.count("*").alias("n"))
+    by_hour = Window.partitionBy("environment").orderBy("hours")
+    at_risk = F.sum("n").over(by_hour.rowsBetween(Window.currentRow, Window.unboundedFollowing))
+    counted = per_hour.withColumn("at_risk", at_risk).where("live > 0")
+    share = F.product(1 - F.col("live") / F.col("at_risk")).over(by_hour.rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    return counted.select("environment", "hours", "live", "at_risk", share.alias("waiting_share"))
+
+
+def commit_wait_curve(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Share of commits that still wait for their deploy after each hour, per
+    environment, commits that were never deployed included."""
+    cfg, commits, runs = load(spark, base_dir, "deploy_config", "item_commits", "deploy_runs")
+    last_seen = runs.agg(F.max("queued_at")).first()[0]
+    until = F.unix_micros(F.coalesce("finished_at", F.lit(last_seen).cast("timestamp")))
+    waits = first_deploys(cfg, commits, runs).withColumn("micros", until - F.unix_micros("t")).where("micros >= 0")
+    hours = F.expr("cast((micros + 3599999999) div 3600000000 as int)")
+    return waiting_curve(waits.select("environment", hours.alias("hours"), F.col("finished_at").isNotNull().alias("live")))
 
 
 def _last_success(runs: DataFrame) -> DataFrame:
@@ -371,6 +398,24 @@ SELECT commit_id, repository_directory, environment, run_id, (epoch_us(finished_
 FROM m WHERE rn = 1
 """
 
+COMMIT_WAIT_CURVE_SQL = """
+WITH c AS (SELECT DISTINCT d.environment, i.commit_id, i.repository_directory,
+                  min(i.committed_at) OVER (PARTITION BY d.environment, i.commit_id, i.repository_directory) AS t
+           FROM item_commits i JOIN deploy_config d USING (repository_directory) WHERE i.branch = 'main'),
+d AS (SELECT c.environment, c.t,
+             (SELECT arg_min(struct_pack(f := r.finished_at), struct_pack(q := r.queued_at, i := r.run_id)) FROM deploy_runs r
+              WHERE r.environment = c.environment AND r.status = 'succeeded' AND r.queued_at >= c.t).f AS finished_at
+      FROM c),
+w AS (SELECT environment, finished_at IS NOT NULL AS live,
+             epoch_us(coalesce(finished_at, (SELECT max(queued_at) FROM deploy_runs))) - epoch_us(t) AS micros
+      FROM d),
+h AS (SELECT environment, live, CAST(ceil(micros / 3.6e9) AS INTEGER) AS hours FROM w WHERE micros >= 0),
+l AS (SELECT environment, hours, count(*) AS live FROM h WHERE live GROUP BY 1, 2),
+a AS (SELECT l.*, (SELECT count(*) FROM h WHERE h.environment = l.environment AND h.hours >= l.hours) AS at_risk FROM l)
+SELECT environment, hours, live, at_risk, product(1 - live / at_risk) OVER (PARTITION BY environment ORDER BY hours) AS waiting_share
+FROM a
+"""
+
 STALE_ENVIRONMENTS_SQL = """
 WITH e AS (SELECT DISTINCT * FROM item_commits WHERE branch = 'main'),
 lc AS (SELECT repository_directory, max(committed_at) AS last_commit_at FROM e GROUP BY 1),
