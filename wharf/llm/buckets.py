@@ -8,7 +8,7 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from wharf.llm.components import connected_components
+from wharf.llm.components import connected_components, forest
 from wharf.session import stage, unstage
 
 #: Rounds in which all members of a bucket meet one of them.
@@ -75,7 +75,7 @@ def bucket_links(spark: SparkSession, members: DataFrame, may_link: Callable[[st
         hubs = members.groupBy("word").agg(hub.alias("h")).select("word", F.col("h.doc_id").alias("b"), F.col("h.component").alias("cb"), F.col("h.s").alias("y"))
         met = members.withColumnRenamed("s", "x").join(hubs, "word").where((F.col("component") != F.col("cb")) & may_link("x", "y"))
         found = confirm(met.select(F.least("doc_id", "b").alias("a"), F.greatest("doc_id", "b").alias("b")))
-        component = connected_components(found).select(F.col("node").alias("doc_id"), F.col("component").alias("joined"))
+        component = connected_components(forest(found)).select(F.col("node").alias("doc_id"), F.col("component").alias("joined"))
         placed = members.join(component, "doc_id", "left").withColumn("component", F.coalesce("joined", "doc_id")).drop("joined")
         mixed = placed.groupBy("word").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low < high").select("word")
         members, next_path = stage(placed.join(mixed, "word"), "buckets")
@@ -111,6 +111,6 @@ def joined_groups(own: DataFrame, nodes: DataFrame, links: DataFrame) -> DataFra
     repeated = own.join(nodes, "content").where("doc_id != node").select(F.col("node").alias("a"), F.col("doc_id").alias("b"))
     several = own.where("n_shingles > 0").groupBy("doc_id").agg(F.min("content").alias("c1"), F.max("content").alias("c2")).where("c1 != c2")
     joined = links.union(repeated.join(several.select(F.col("doc_id").alias("b")), "b", "left_semi").select("a", "b"))
-    groups = connected_components(joined).withColumnRenamed("component", "group")
+    groups = connected_components(forest(joined)).withColumnRenamed("component", "group")
     placed = own.join(nodes, "content", "left").join(groups, "node", "left")
     return placed.select("doc_id", "n_shingles", F.coalesce("group", "node", "doc_id").alias("component_id"))

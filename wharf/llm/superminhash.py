@@ -108,28 +108,6 @@ def _may_link(a: str, b: str) -> Column:
     return (F.least(*sizes) * 100 >= F.greatest(*sizes) * PERCENT) & (differ <= REGISTERS - LEAST_BITS)
 
 
-def forest(links: DataFrame) -> DataFrame:
-    """The links ``(a, b)`` after union-find inside each batch: every node is
-    linked with the least one that it reaches there, and cycles are gone."""
-
-    def batches(incoming: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in incoming:
-            parent: dict[int, int] = {}
-
-            def root(node: int) -> int:
-                while (above := parent.setdefault(node, node)) != node:
-                    parent[node] = node = parent[above]
-                return node
-
-            for a, b in zip(*(c.to_pylist() for c in batch.columns)):
-                low, high = sorted((root(a), root(b)))
-                parent[high] = low
-            pairs = [(root(n), n) for n in list(parent) if root(n) != n]
-            yield pa.RecordBatch.from_arrays([pa.array([p[i] for p in pairs], pa.int64()) for i in range(2)], names=["a", "b"])
-
-    return links.mapInArrow(batches, "a long, b long")
-
-
 def near_duplicates(docs: DataFrame) -> DataFrame:
     """The group of near duplicates that each document belongs to.
 
@@ -152,7 +130,7 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     links = bucket_links(spark, shared, _may_link, sets, PERCENT)
     unstage(spark, shared_path)
     unstage(spark, sets_path)
-    return joined_groups(own, nodes, forest(links)).withColumn("kept", F.coalesce(F.col("doc_id") == F.col("component_id"), F.lit(False)))
+    return joined_groups(own, nodes, links).withColumn("kept", F.coalesce(F.col("doc_id") == F.col("component_id"), F.lit(False)))
 
 
 def document_near_duplicates(spark: SparkSession, sf_dir: str) -> DataFrame:

@@ -78,6 +78,9 @@ def fresh_work_path(spark: SparkSession, *parts: str) -> str:
     return work_path(spark, *parts, uuid.uuid4().hex)
 
 
+#: Whether Spark removes a query's shuffle files as soon as the query has ended.
+FREE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
 
 def stage(df, label: str = "stage"):
     """Write ``df`` as Parquet to a fresh folder below the shared checkpoint
@@ -88,10 +91,19 @@ def stage(df, label: str = "stage"):
     checkpointed frame keeps the size estimate of the plan it came from, and
     in "join, then checkpoint, then join again" loops that estimate is
     squared every round until planning itself stalls.
+
+    The shuffle files of the write go with it.  Otherwise they stay until the
+    driver's garbage collector finds them unused, and a job of many stages
+    holds those of all its stages at once.
     """
     spark = df.sparkSession
     path = fresh_work_path(spark, "staged", label)
-    df.write.parquet(path)
+    before = spark.conf.get(FREE_SHUFFLES, "false")
+    spark.conf.set(FREE_SHUFFLES, "true")
+    try:
+        df.write.parquet(path)
+    finally:
+        spark.conf.set(FREE_SHUFFLES, before)
     return spark.read.parquet(path), path
 
 
