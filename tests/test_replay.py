@@ -7,6 +7,7 @@ from collections import Counter
 import pytest
 
 from wharf.compare import _norm, duckdb_views
+from wharf.operators.changefeed import with_payload
 from wharf.plans.replay_jobs import deploy_release_history, replay_successful_runs
 
 COLUMNS = ["logical_id", "display_name", "definition", "depends_on", "revision", "commit_id", "committed_at"]
@@ -91,3 +92,15 @@ def test_history_of_every_switch_combination(spark, data_root, tmp_path):
     rows, releases = literal_replay(str(tmp_path))
     assert normal(deploy_release_history(spark, str(tmp_path)).collect()) == normal(releases)
     assert normal(replay_successful_runs(spark, str(tmp_path)).collect()) == normal(rows)
+
+
+def test_chosen_versions_get_their_definitions(spark):
+    """Redelivered copies add no rows; another event of the item, or of the
+    commit, lends no definition; a version without a commit keeps its own."""
+    names = "repository_directory string, item_type string, item_key long, committed_at string, commit_id string"
+    events = [("d", "Report", 1, "t1", "a", "one"), ("d", "Report", 1, "t1", "a", "one"), ("d", "Report", 1, "t2", "b", "two"),
+              ("d", "Report", 2, "t1", "a", "other"), ("d", "Report", 3, "t1", None, "bare")]
+    chosen = [("prod", *events[0][:5]), ("test", *events[0][:5]), ("prod", *events[4][:5])]
+    found = with_payload(spark.createDataFrame(chosen, f"environment string, {names}"), spark.createDataFrame(events, f"{names}, definition string"), ["definition"])
+    rows = [(r.environment, r.item_key, r.commit_id, r.definition) for r in found.collect()]
+    assert sorted(rows, key=str) == [("prod", 1, "a", "one"), ("prod", 3, None, "bare"), ("test", 1, "a", "one")]

@@ -58,3 +58,17 @@ def item_sequence(events: DataFrame, prev=(), next_=()) -> DataFrame:
     """Events of each item in event order, copies dropped on the way
     (within an item a commit id names one event; see ``ordered_sequence``)."""
     return ordered_sequence(events, ITEM, EVENT_ORDER, day_bucket(), prev=prev, next_=next_, distinct_by="commit_id")
+
+
+def with_payload(versions: DataFrame, events: DataFrame, payload: list[str]) -> DataFrame:
+    """Add to ``versions`` the ``payload`` columns of the events that made them,
+    found by item, time and commit.
+
+    Long columns such as definitions need not travel through the steps that
+    choose the versions; here only those of chosen versions are sorted, once, as
+    all three steps share one key."""
+    key = [*ITEM, "committed_at", "_made"]
+    made = F.coalesce("commit_id", F.lit(""))
+    asked = versions.withColumn("_made", made)
+    chosen = events.withColumn("_made", made).select(*key, *payload).join(asked.select(*key), key, "left_semi").dropDuplicates(key)
+    return asked.join(chosen, key).drop("_made")

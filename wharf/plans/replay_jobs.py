@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from wharf.functions.columns import is_listed, utc_day
-from wharf.operators.changefeed import EVENT_ID, item_sequence, main_events
+from wharf.operators.changefeed import EVENT_ID, item_sequence, main_events, with_payload
 from wharf.operators.fleet import identity_counts
 from wharf.operators.replay import (
     block_max,
@@ -114,9 +114,10 @@ def replay_successful_runs(spark: SparkSession, base_dir: str) -> DataFrame:
     seq = item_sequence(main_events(commits), next_=["committed_at"])
     versions = seq.where(F.col("change_kind") != "deleted").select(
         "repository_directory", "item_type", "item_key",
-        F.col("committed_at").alias("valid_from"), F.col("next_committed_at").alias("valid_to"),
-        "display_name", "definition", "commit_id", "committed_at",
+        F.col("committed_at").alias("valid_from"), F.col("next_committed_at").alias("valid_to"), "commit_id", "committed_at",
     )
+    # Sequence and look-ups sort the same rows; apart, no task holds both.
+    versions, _ = stage(versions, "replay-versions")
     scoped = versions.join(active.select("environment", "repository_directory", SCOPE), "repository_directory").where(
         is_listed(SCOPE, "item_type")
     )
@@ -124,14 +125,13 @@ def replay_successful_runs(spark: SparkSession, base_dir: str) -> DataFrame:
     ranked = lookup_rank(ranked, "valid_to", intervals, totals, "r_to")
     ranked = ranked.withColumn("lo", F.col("r_from") + 1).withColumn("hi", F.col("r_to"))
     ranked = block_max(ranked, "lo", "hi", table, "last_run")
-    payload = F.struct(
-        "last_run", "display_name", "definition",
-        "commit_id", "committed_at",
-    )
+    version = F.struct("last_run", "commit_id", "committed_at", "repository_directory")
     items = ranked.groupBy("environment", "item_type", "item_key").agg(
         F.sum(F.greatest(F.col("hi") - F.col("lo") + 1, F.lit(0))).alias("present"),
-        F.max(F.when(F.col("last_run").isNotNull(), payload)).alias("src"),
+        F.max(F.when(F.col("last_run").isNotNull(), version)).alias("src"),
     )
+    # Read by the rebuilt and by the kept rows.
+    items, _ = stage(items, "replay-items")
 
     current = pub.join(active.select("environment", "workspace_id", SCOPE), "workspace_id")
     current = current.select(
@@ -140,22 +140,21 @@ def replay_successful_runs(spark: SparkSession, base_dir: str) -> DataFrame:
     )
     inside = current.where("in_scope").drop("in_scope")
     outside = current.where(~F.col("in_scope")).drop("in_scope")
-    merged = inside.join(items, ["environment", "item_type", "item_key"], "full_outer").join(
-        active.select("environment", "workspace_id", "n", "publish", "unpublish"), "environment"
-    )
+    switches = active.select("environment", "workspace_id", "n", "publish", "unpublish")
     pub_on, unpub_on = F.col("publish"), F.col("unpublish")
     take_source = pub_on & F.col("src").isNotNull() & (~unpub_on | (F.col("src.last_run") == F.col("n")))
-    keep_current = F.col("cur").isNotNull() & (
+    keep_current = (
         F.when(pub_on & unpub_on, F.lit(False))
         .when(pub_on, F.col("src").isNull())
         .when(unpub_on, F.coalesce(F.col("present"), F.lit(0)) == F.col("n"))
         .otherwise(F.lit(True))
     )
-    rebuilt = merged.where(take_source).select(
-        "environment", "workspace_id", "item_type", "item_key",
-        *[F.col(f"src.{c}").alias(c) for c in ("display_name", "definition", "commit_id", "committed_at")],
-    ).join(revisions.dropDuplicates(EVENT_ID), EVENT_ID, "left")
-    kept = merged.where(~take_source & keep_current).select(
+    taken = items.join(switches, "environment").where(take_source).select(
+        "environment", "workspace_id", "item_type", "item_key", "src.commit_id", "src.committed_at", "src.repository_directory"
+    ).join(revisions.dropDuplicates(EVENT_ID).select(*EVENT_ID, "logical_id", "depends_on", "revision"), EVENT_ID, "left")
+    rebuilt = with_payload(taken, main_events(commits), ["display_name", "definition"])
+    met = inside.join(items, ["environment", "item_type", "item_key"], "left").join(switches, "environment")
+    kept = met.where(~take_source & keep_current).select(
         "environment", "workspace_id", "item_type", "item_key", *[F.col(f"cur.{c}").alias(c) for c in ITEM_COLUMNS[2:]]
     )
     untouched = outside.join(active.select("environment", "workspace_id"), "environment").select(
