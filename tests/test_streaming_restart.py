@@ -74,3 +74,19 @@ def test_new_snapshot_is_deployed_by_later_runs_only(spark, data_root, tmp_path)
     again = {r.environment for r in after.where("display_name = 'renamed'").select("environment").distinct().collect()}
     assert again == {"t000001-test", "t000001-prod"}
     assert after.where("environment = 't000001-prod'").count() == sum(n for r, n in first.items() if r[0] == "t000001-prod")
+
+
+def test_each_environment_is_written_to_one_file(spark, data_root, tmp_path):
+    """However many tasks hold rows of an environment, its release is one file."""
+    base = os.path.join(data_root, "sf0.001")
+    for name in ("deploy_config", "repo_items", "published_items", "deploy_runs"):
+        spark.read.parquet(f"{base}/{name}.parquet").coalesce(1).write.parquet(f"{tmp_path}/{name}.parquet")
+    many_tasks = "spark.sql.adaptive.coalescePartitions.minPartitionSize"
+    before = spark.conf.get(many_tasks)
+    spark.conf.set(many_tasks, "1b")
+    try:
+        deployed = jobs.deploy_on_run_stream(spark, str(tmp_path)).select("environment").distinct().count()
+    finally:
+        spark.conf.set(many_tasks, before)
+    out = stream_dir(spark, "deploy_on_run_stream", str(tmp_path), 1)
+    assert deployed > 1 and len(spark.read.parquet(f"{out}/releases").inputFiles()) == deployed

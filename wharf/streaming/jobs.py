@@ -238,7 +238,9 @@ def deploy_on_run_stream(spark: SparkSession, base_dir: str) -> DataFrame:
             return
         previous, places = latest_releases(before=batch_id)
         current = pub.join(places.select("workspace_id").distinct(), "workspace_id", "left_anti").unionByName(previous.drop("environment"))
-        state = fleet_from_settings(hit, repo, current).state()
+        # Rows of one environment meet before the write: else every task opens a
+        # file for each environment.  Large environments are still split.
+        state = fleet_from_settings(hit, repo, current).state().hint("rebalance", F.col("environment"))
         state.write.mode("overwrite").partitionBy("environment").parquet(f"{out}/releases/batch={batch_id}")
         hit.select(*place_schema.names).write.mode("overwrite").parquet(f"{out}/deployed/batch={batch_id}")
 
