@@ -13,6 +13,8 @@ from wharf.session import stage, unstage
 
 #: Rounds in which all members of a bucket meet one of them.
 HUB_ROUNDS = 2
+#: Buckets of up to so many members are compared pair by pair after these rounds.
+SMALL = 8
 
 
 def similar_pairs(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
@@ -37,7 +39,7 @@ def rarest_words(words: DataFrame, document: list[str]) -> DataFrame:
     of them follow in this order, the row's own included.
     """
     common = words.groupBy("word").agg(F.count("*").alias("holders"), F.min("component").alias("low"), F.max("component").alias("high"))
-    shared = words.join(common.where("low < high").select("word", "holders"), "word")
+    shared = words.drop("component").join(common.where("low < high").select("word", "holders"), "word")
     one = Window.partitionBy(*document)
     ranked = shared.withColumn("n", F.count("*").over(one)).withColumn("place", F.row_number().over(one.orderBy("holders", "word")))
     return ranked.where("place <= n - least + 1").withColumn("rest", F.expr("n - place + 1")).withColumnRenamed("n", "common").drop("place", "holders")
@@ -53,10 +55,12 @@ def bucket_links(spark: SparkSession, members: DataFrame, may_link: Callable[[st
     in common with others, as the text has that the others are copied from, then
     one picked by a hash.  So groups of copies fall together without being
     expanded into pairs; buckets whose members are in one component are done.
-    Members that are still apart after the last round meet over the rarest of
-    their shingles.  Two sets share no more shingles than follow their first common
-    one, so they only meet where those are enough for the sizes of both: texts that
-    are similar, but below the threshold, seldom do.
+    After the last round the members of small buckets meet each other, which makes
+    at most ``(SMALL - 1) / 2`` pairs per member.  Only documents that are in larger
+    buckets, too, can have a partner left that they met in no small one; these meet
+    over the rarest of their shingles.  Two sets share no more shingles than follow
+    their first common one, so they only meet where those are enough for the sizes
+    of both: texts that are similar, but below the threshold, seldom do.
     """
     members, path = stage(members.withColumn("component", F.col("doc_id")), "buckets")
     found = spark.createDataFrame([], "a long, b long")
@@ -67,6 +71,9 @@ def bucket_links(spark: SparkSession, members: DataFrame, may_link: Callable[[st
         unstage(spark, pairs_path)
         return found.union(links)
 
+    def others(rows: DataFrame) -> DataFrame:
+        return rows.select("word", *[F.col(c).alias(f"other_{c}") for c in rows.columns if c not in ("word", "x")], F.col("x").alias("y"))
+
     for turn in range(HUB_ROUNDS):
         if members.isEmpty():
             return found
@@ -76,23 +83,24 @@ def bucket_links(spark: SparkSession, members: DataFrame, may_link: Callable[[st
         met = members.withColumnRenamed("s", "x").join(hubs, "word").where((F.col("component") != F.col("cb")) & may_link("x", "y"))
         found = confirm(met.select(F.least("doc_id", "b").alias("a"), F.greatest("doc_id", "b").alias("b")))
         component = connected_components(forest(found)).select(F.col("node").alias("doc_id"), F.col("component").alias("joined"))
-        placed = members.join(component, "doc_id", "left").withColumn("component", F.coalesce("joined", "doc_id")).drop("joined")
-        mixed = placed.groupBy("word").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low < high").select("word")
-        members, next_path = stage(placed.join(mixed, "word"), "buckets")
+        placed = members.drop("held").join(component, "doc_id", "left").withColumn("component", F.coalesce("joined", "doc_id")).drop("joined")
+        mixed = placed.groupBy("word").agg(F.count("*").alias("held"), F.min("component").alias("low"), F.max("component").alias("high"))
+        members, next_path = stage(placed.join(mixed.where("low < high").select("word", "held"), "word"), "buckets")
         unstage(spark, path)
         path = next_path
-    apart = members.groupBy("doc_id").agg(F.min("component").alias("component"), F.min("s").alias("s"))
+    apart_still = (F.col("doc_id") < F.col("other_doc_id")) & (F.col("component") != F.col("other_component"))
+    few = members.where(F.col("held") <= SMALL).select("word", "doc_id", "component", F.col("s").alias("x"))
+    near = few.join(others(few), "word").where(apart_still & may_link("x", "y"))
+    apart = members.where(F.col("held") > SMALL).groupBy("doc_id").agg(F.min("component").alias("component"), F.min("s").alias("s"))
     size = F.size("shingles")
     words = sets.join(apart.drop("s"), sets["id"] == apart["doc_id"]).select(
         "doc_id", "component", size.alias("size"), F.ceil(size * percent / 100).cast("int").alias("least"), F.explode("shingles").alias("word")
     )
     rare = rarest_words(words, ["doc_id"]).select("doc_id", "word", "size", "rest")
     left, rare_path = stage(rare.join(apart, "doc_id").withColumnRenamed("s", "x"), "buckets")
-    right = left.select("word", *[F.col(c).alias(f"other_{c}") for c in ("doc_id", "component", "size", "rest")], F.col("x").alias("y"))
     enough = F.least("rest", "other_rest") * (100 + percent) >= (F.col("size") + F.col("other_size")) * percent
-    apart_still = (F.col("doc_id") < F.col("other_doc_id")) & (F.col("component") != F.col("other_component"))
-    met = left.join(right, "word").where(apart_still & enough & may_link("x", "y"))
-    found = confirm(met.select(F.col("doc_id").alias("a"), F.col("other_doc_id").alias("b")))
+    met = left.join(others(left), "word").where(apart_still & enough & may_link("x", "y"))
+    found = confirm(near.select("doc_id", "other_doc_id").union(met.select("doc_id", "other_doc_id")).toDF("a", "b"))
     unstage(spark, rare_path)
     unstage(spark, path)
     return found

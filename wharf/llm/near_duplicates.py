@@ -125,8 +125,22 @@ def _may_link(a: str, b: str) -> Column:
     return (F.least(*sizes) * 100 >= F.greatest(*sizes) * PERCENT) & (apart | (distance <= most))
 
 
+def likely_among(texts: DataFrame, ids: DataFrame) -> DataFrame:
+    """The rows of ``texts`` whose id is in ``ids(id)``, and a few others.
+
+    Each id marks one of 32 places per id in a bitmap (4 bytes per id, 128 MB at
+    most), which goes to all tasks; so the texts are not shuffled."""
+    places = min(32 * max(ids.count(), 1), 1 << 30)
+    place = F.pmod(F.xxhash64("id"), F.lit(places))
+    number, at = F.bitmap_bucket_number(place), F.bitmap_bit_position(place)
+    marks = ids.groupBy(number.alias("number")).agg(F.bitmap_construct_agg(at).alias("marks"))
+    byte = F.conv(F.hex(F.substring("marks", (at / 8).cast("int") + 1, F.lit(1))), 16, 10).cast("int")
+    return texts.join(F.broadcast(marks), number == marks["number"]).where(F.getbit(byte, (at % 8).cast("int")) == 1).select(texts.columns)
+
+
 def shingles_of(docs: DataFrame, ids: DataFrame, width: int = WIDTH) -> DataFrame:
-    """``(id, shingles)`` of the documents whose doc_id is in ``ids(id)``."""
+    """``(id, shingles)`` of the documents whose doc_id is in ``ids(id)``, and of a
+    few others."""
 
     def batches(incoming: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for whole in incoming:
@@ -134,8 +148,8 @@ def shingles_of(docs: DataFrame, ids: DataFrame, width: int = WIDTH) -> DataFram
                 sets = pa.array([s.view(np.int64) for s in shingle_sets(batch.column(1), width)], pa.list_(pa.int64()))
                 yield pa.RecordBatch.from_arrays([batch.column(0), sets], names=["id", "shingles"])
 
-    texts = docs.select(docs["doc_id"].cast("long").alias("id"), docs["text"]).join(ids, "id", "left_semi")
-    return texts.mapInArrow(batches, "id long, shingles array<long>")
+    texts = docs.select(docs["doc_id"].cast("long").alias("id"), docs["text"])
+    return likely_among(texts, ids).mapInArrow(batches, "id long, shingles array<long>")
 
 
 def near_duplicate_groups(docs: DataFrame) -> DataFrame:

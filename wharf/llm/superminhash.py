@@ -120,12 +120,16 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     an empty table gives no rows.
     """
     spark = docs.sparkSession
-    made, _ = stage(signed(docs), "superminhash")
-    own = made.select("doc_id", "n_shingles", "content")
+    made, made_path = stage(signed(docs), "superminhash")
+    own, _ = stage(made.select("doc_id", "n_shingles", "content"), "superminhash")
     nodes = equal_sets(own)
-    first = made.join(nodes, (made["doc_id"] == nodes["node"]) & (made["content"] == nodes["content"]), "left_semi").dropDuplicates(["doc_id"])
-    keys = first.select("doc_id", F.col("doc_id").alias("component"), F.struct("n_shingles", "low", "high").alias("s"), F.lit(1).alias("least"), F.explode("words").alias("word"))
-    shared, shared_path = stage(rarest_words(keys, ["doc_id"]).select("word", "doc_id", "s", F.col("common").alias("central")), "superminhash")
+    one = made.join(nodes, (made["doc_id"] == nodes["node"]) & (made["content"] == nodes["content"]), "left_semi").dropDuplicates(["doc_id"])
+    first, first_path = stage(one.select("doc_id", "words", F.struct("n_shingles", "low", "high").alias("s")), "superminhash")
+    unstage(spark, made_path)
+    keys = first.select("doc_id", F.col("doc_id").alias("component"), F.lit(1).alias("least"), F.explode("words").alias("word"))
+    rare = rarest_words(keys, ["doc_id"]).select("word", "doc_id", F.col("common").alias("central"))
+    shared, shared_path = stage(rare.join(first.select("doc_id", "s"), "doc_id"), "superminhash")
+    unstage(spark, first_path)
     sets, sets_path = stage(shingles_of(docs, shared.select(F.col("doc_id").alias("id")).distinct(), WIDTH), "superminhash")
     links = bucket_links(spark, shared, _may_link, sets, PERCENT)
     unstage(spark, shared_path)
