@@ -163,19 +163,23 @@ def near_duplicate_groups(docs: DataFrame) -> DataFrame:
     columns are left out.
     """
     spark = docs.sparkSession
-    made, _ = stage(sketches(docs), "near_duplicates")
-    own = made.where("own").select("doc_id", "n_shingles", "content")
+    made, made_path = stage(sketches(docs), "near_duplicates")
+    own, _ = stage(made.where("own").select("doc_id", "n_shingles", "content"), "near_duplicates")
     nodes = equal_sets(own)
+    one = made.where("band is not null").join(nodes, (made["doc_id"] == nodes["node"]) & (made["content"] == nodes["content"]), "left_semi")
+    first, first_path = stage(one.drop("own", "content"), "near_duplicates")
+    unstage(spark, made_path)
+    every = first.select("doc_id", F.col("doc_id").alias("component"), "band", "least", F.explode("words").alias("word"))
+    rare = rarest_words(every, ["doc_id", "band"]).select("word", "doc_id", "band", "common")
     fields = ["band", "members", "n_shingles", *[f"p{i}" for i in range(PARITY)]]
-    first = made.where("band is not null").join(nodes, (made["doc_id"] == nodes["node"]) & (made["content"] == nodes["content"]), "left_semi")
-    every = first.select("doc_id", F.col("doc_id").alias("component"), "band", "least", F.size("words").alias("total"), F.explode("words").alias("word"))
-    words, words_path = stage(rarest_words(every, ["doc_id", "band"]), "near_duplicates")
-    bits = first.select("doc_id", "band", F.struct(*fields).alias("s")).dropDuplicates(["doc_id", "band"])
-    sets, sets_path = stage(shingles_of(docs, words.select(F.col("doc_id").alias("id")).distinct()), "near_duplicates")
-    links = bucket_links(spark, words.join(bits, ["doc_id", "band"]).select("word", "doc_id", "s", (F.col("common") / F.col("total")).alias("central")), _may_link, sets, PERCENT)
-    unstage(spark, words_path)
+    bits = first.select("doc_id", "band", F.size("words").alias("total"), F.struct(*fields).alias("s")).dropDuplicates(["doc_id", "band"])
+    central = (F.col("common") / F.col("total")).alias("central")
+    shared, shared_path = stage(rare.join(bits, ["doc_id", "band"]).select("word", "doc_id", "s", central), "near_duplicates")
+    unstage(spark, first_path)
+    sets, sets_path = stage(shingles_of(docs, shared.select(F.col("doc_id").alias("id")).distinct()), "near_duplicates")
+    links = bucket_links(spark, shared, _may_link, sets, PERCENT)
+    unstage(spark, shared_path)
     unstage(spark, sets_path)
-
     return joined_groups(own, nodes, links)
 
 
