@@ -40,7 +40,7 @@ class ByteBpe:
         ranks = {base64.b64decode(t): int(r) for t, r in map(bytes.split, filter(None, rank_lines.splitlines()))}
         self._codec = tiktoken.Encoding("ranks", pat_str=PATTERN, mergeable_ranks=ranks, special_tokens={})
         self._pieces = Remembered(self._encode_piece)
-        self._lengths = Remembered(lambda piece: len(self._encode_piece(piece)))
+        self._lengths = Remembered(self._count_piece)
 
     def _encode_piece(self, piece: str) -> np.ndarray:
         space = _LEADING_SPACE.match(piece).end()
@@ -52,12 +52,18 @@ class ByteBpe:
         run = np.array(self._codec._core_bpe.encode_single_piece(piece[:end].encode()), "<u4")
         return np.concatenate([run, self._encode_piece(piece[end:])]) if end < len(piece) else run
 
+    def _count_piece(self, piece: str) -> int:
+        if piece.isascii() and piece[piece[0] == " " :].isalpha():
+            # One match of the split pattern, so it needs no splitting.
+            return len(self._codec._core_bpe.encode_single_piece(piece.encode()))
+        return len(self._codec.encode_ordinary(piece) if len(piece) <= _LONG_RUN else self._encode_piece(piece))
+
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """Token ids of all texts back to back, and each text's range in them."""
         which, distinct, bounds = cut(texts)
         if not distinct:
             return np.empty(0, "<u4"), bounds
-        coded = [self._pieces[p] for p in distinct]
+        coded = self._pieces.values_of(distinct)
         sizes = np.fromiter(map(len, coded), np.int64, len(coded))
         begins = np.cumsum(sizes) - sizes
         piece_sizes = sizes[which]

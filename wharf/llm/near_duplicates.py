@@ -62,32 +62,47 @@ def _bands(size: int) -> list[int]:
     return sorted({own, larger} | ({-1} if smaller == -1 else set()))
 
 
-def sketch(shingles: np.ndarray, band: int) -> tuple[int, int, np.ndarray, np.ndarray]:
-    """``(members, least, words, parity)`` of a sorted set of shingle hashes: its
-    parity bits, how many shingles they cover, the sketch words of the band as
-    join keys, and how many of them any linked document shares."""
-
-    def thinned(halvings: int) -> np.ndarray:
-        used = shingles[: np.searchsorted(shingles, np.uint64(1 << (64 - halvings)))] if halvings > 0 else shingles
-        return mix(used ^ np.uint64(0x5DEECE66D))
-
-    codes = thinned(band - FULL_BANDS)
-    members, parity = len(codes), np.zeros(PARITY, np.uint64)
-    np.bitwise_xor.at(parity, (codes >> np.uint64(6)) % np.uint64(PARITY), np.uint64(1) << (codes % np.uint64(64)))
-    if band < 0:
-        return members, -(-len(codes) * PERCENT // 100), codes, parity
-    codes, words = thinned(band), np.zeros(WORDS, np.uint64)
-    np.bitwise_xor.at(words, (codes >> np.uint64(32)) % np.uint64(WORDS), codes)
+def sketch(sets: list[np.ndarray]) -> list[pa.Array]:
+    """For sets of shingle hashes, one row per set and band: the number of the
+    set, its band, how many shingles its parity bits cover, how many sketch words
+    any linked document shares, these words as join keys, and the parity bits.
+
+    All rows are computed together, as most sets are small.  A set without
+    shingles has one row without a band."""
+    bands = [_bands(len(s)) if len(s) else [-2] for s in sets]
+    number = np.repeat(np.arange(len(sets)), [len(b) for b in bands])
+    band = np.array([b for several in bands for b in several], np.int64)
+    rows, most = len(band), np.uint64(2**64 - 1)
+
+    shingles = np.concatenate([sets[i] for i in number])
+    row = np.repeat(np.arange(rows), [len(sets[i]) for i in number])
+    used = shingles <= (most >> np.maximum(band - FULL_BANDS, 0).astype(np.uint64))[row]
+    shingles, row = shingles[used], row[used]
+    codes, members = mix(shingles ^ np.uint64(0x5DEECE66D)), np.bincount(row, minlength=rows)
+    parity = np.zeros(rows * PARITY, np.uint64)
+    np.bitwise_xor.at(parity, row * PARITY + ((codes >> np.uint64(6)) % np.uint64(PARITY)).astype(np.int64), np.uint64(1) << (codes % np.uint64(64)))
+
+    tiny = band[row] < 0
+    used = ~tiny & (shingles <= (most >> np.maximum(band, 0).astype(np.uint64))[row])
+    size, words = np.bincount(row[used], minlength=rows), np.zeros(rows * WORDS, np.uint64)
+    np.bitwise_xor.at(words, row[used] * WORDS + ((codes[used] >> np.uint64(32)) % np.uint64(WORDS)).astype(np.int64), codes[used])
     filled = np.flatnonzero(words)
+    place, of = (filled % WORDS).astype(np.uint64), filled // WORDS
+    keys = np.concatenate([codes[tiny], mix(words[filled] + (1000 * (band[of] + 1)).astype(np.uint64) + place)])
+    of = np.concatenate([row[tiny], of])
+    n_keys = np.bincount(of, minlength=rows)
     # A linked set differs in at most a third as many shingles as this one has.
-    differ = len(codes) * (100 / PERCENT - 1)
-    if band > 0:
-        differ += 4 * differ**0.5
-        kept = WORDS * np.exp(-differ / WORDS) * (1 - np.exp(-max(len(codes) - differ, 0) / WORDS))
-        least = max(1, int(kept - 4 * kept**0.5), len(filled) - int(differ))
-    else:
-        least = max(1, len(filled) - int(differ))
-    return members, least, mix(words[filled] + np.uint64(1000 * (band + 1)) + filled.astype(np.uint64)), parity
+    differ = size * (100 / PERCENT - 1)
+    differ += np.where(band > 0, 4 * differ**0.5, 0)
+    kept = WORDS * np.exp(-differ / WORDS) * (1 - np.exp(-np.maximum(size - differ, 0) / WORDS))
+    least = np.maximum(1, n_keys - differ.astype(np.int64))
+    least = np.where(band > 0, np.maximum(least, (kept - 4 * kept**0.5).astype(np.int64)), least)
+    least = np.where(band < 0, -(-members * PERCENT // 100), least)
+
+    lists = pa.ListArray.from_arrays(pa.array(np.append(0, np.cumsum(n_keys)), pa.int32()), pa.array(keys[np.argsort(of, kind="stable")].view(np.int64)))
+    bits = parity.view(np.int64).reshape(rows, PARITY)
+    numbers = [pa.array(x, pa.int32()) for x in (members, least)]
+    return [pa.array(number), pa.array(band.astype(np.int32), mask=band == -2), *numbers, lists, *[pa.array(bits[:, i].copy()) for i in range(PARITY)]]
 
 
 def sketches(docs: DataFrame) -> DataFrame:
@@ -96,16 +111,14 @@ def sketches(docs: DataFrame) -> DataFrame:
     def batches(incoming: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for whole in incoming:
             for batch in by_size(whole):
-                rows = []
-                for doc_id, shingles in zip(batch.column(0).to_pylist(), shingle_sets(batch.column(1))):
-                    content = hashlib.blake2b(shingles.tobytes(), digest_size=16).digest()
-                    for i, band in enumerate(_bands(len(shingles)) if len(shingles) else [None]):
-                        size, least, words, parity = sketch(shingles, band) if band is not None else (0, 0, shingles, np.zeros(PARITY, np.uint64))
-                        rows.append((doc_id, i == 0, len(shingles), content, band, size, least, words.view(np.int64), *parity.view(np.int64).tolist()))
-                yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*rows), types)], names=names)
+                sets = shingle_sets(batch.column(1))
+                number, *columns = sketch(sets)
+                own = np.diff(number.to_numpy(), prepend=-1) > 0
+                content = pa.array([hashlib.blake2b(s.tobytes(), digest_size=16).digest() for s in sets], pa.binary())
+                size = pa.array([len(s) for s in sets], pa.int64())
+                yield pa.RecordBatch.from_arrays([batch.column(0).take(number), pa.array(own), size.take(number), content.take(number), *columns], names=names)
 
     names = [part.split()[0] for part in _SKETCH.split(", ")]
-    types = [pa.int64(), pa.bool_(), pa.int64(), pa.binary(), pa.int32(), pa.int32(), pa.int32(), pa.list_(pa.int64()), *[pa.int64()] * PARITY]
     return docs.select(docs["doc_id"].cast("long").alias("doc_id"), docs["text"]).mapInArrow(batches, _SKETCH)
 
 

@@ -102,10 +102,13 @@ def pack_documents(docs: DataFrame, ranks_path: str, capacity: int = 2048, group
     (after lower-casing A to Z) form a duplicate cluster.  Only ids, lengths,
     sources and digests are kept of the texts.
 
-    With ``groups`` from ``near_duplicate_groups``, similar texts form a cluster
-    too.  Texts without words and rows without doc_id have no such group; of
-    them, copies still form clusters."""
+    With the ``groups`` that ``near_duplicate_groups`` finds in ``docs``, similar
+    texts form a cluster too.  Texts without words and rows without doc_id have no
+    such group; of them, copies still form clusters, and only they are digested."""
     cluster = F.md5(ascii_lower(F.coalesce(docs["text"], F.lit(""))))
+    if groups is not None:
+        grouped = docs["doc_id"].isNotNull() & F.coalesce(docs["text"], F.lit("")).rlike(r"[^\x20\x09-\x0D]")
+        cluster = F.when(~grouped, cluster)
     named = docs.select(F.struct(docs["doc_id"], docs["source"], cluster.alias("cluster")).alias("item"), docs["text"])
     sized = token_lengths(named, ranks_path, id_column="item")
     items = sized.select("item.*", "n_tokens")

@@ -56,7 +56,7 @@ def cut(texts: pa.Array) -> tuple[np.ndarray, list[str], np.ndarray]:
     edges = pa.py_buffer(np.append(starts, len(data)).astype(np.int64))
     found = pa.LargeStringArray.from_buffers(len(starts), edges, pa.py_buffer(np.ascontiguousarray(data)))
     coded = pc.dictionary_encode(found)
-    return coded.indices.to_numpy(), coded.dictionary.to_pylist(), bounds
+    return coded.indices.to_numpy(), coded.dictionary.to_numpy(zero_copy_only=False).tolist(), bounds
 
 
 class Remembered(dict):
@@ -78,11 +78,19 @@ class Remembered(dict):
             self[piece] = value
         return value
 
+    def values_of(self, pieces: list[str]) -> list:
+        """The values of many pieces, most of which are remembered."""
+        found = list(map(self.get, pieces))
+        for at, value in enumerate(found):
+            if value is None:
+                found[at] = self[pieces[at]]
+        return found
+
 
 def totals(texts: pa.Array, amounts: Remembered) -> np.ndarray:
     """For each text, the sum of the amounts of its pieces."""
     which, distinct, bounds = cut(texts)
     if not distinct:
         return np.zeros(len(texts), np.int64)
-    each = np.fromiter((amounts[p] for p in distinct), np.int64, len(distinct))
+    each = np.array(amounts.values_of(distinct), np.int64)
     return np.diff(np.concatenate([[0], np.cumsum(each[which])])[bounds])

@@ -89,9 +89,18 @@ def shingle_hashes(words: np.ndarray, text_no: np.ndarray, n_texts: int, width:
     return mix(out), bounds
 
 
+def _distinct(hashes: np.ndarray) -> np.ndarray:
+    """The sorted distinct hashes; for sets as small as a text's, sorting is
+    several times faster than ``np.unique``."""
+    ordered = np.sort(hashes)
+    new = np.ones(len(ordered), bool)
+    new[1:] = ordered[1:] != ordered[:-1]
+    return ordered[new]
+
+
 def shingle_sets(texts: pa.Array, width: int = WIDTH) -> list[np.ndarray]:
     """The sorted distinct shingle hashes of every text."""
     data, offsets = text_buffers(texts)
     words, _, text_no = word_hashes(data, offsets)
     hashes, bounds = shingle_hashes(words, text_no, len(texts), width)
-    return [np.unique(hashes[a:b]) for a, b in zip(bounds[:-1], bounds[1:])]
+    return [_distinct(hashes[a:b]) for a, b in zip(bounds[:-1], bounds[1:])]
